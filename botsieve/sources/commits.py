@@ -1,0 +1,75 @@
+"""Output that changes over time, on plain files.
+
+Nothing is overwritten or deleted. A writer fills a new subfolder and then commits it by adding
+one small numbered file. Readers follow those files alone, so a job that dies half-way leaves
+the previous state intact.
+"""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from botsieve.sources.folders import list_names, read_json, write_json
+
+
+@dataclass(frozen=True)
+class Commit:
+    """A committed subfolder, and what its writer noted about it."""
+
+    number: int
+    path: str
+    notes: dict[str, Any]
+
+
+class CommitFolder:
+    """A folder of numbered commits, for one writer at a time."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self.root = root
+
+    def numbers(self) -> list[int]:
+        """The committed numbers, lowest first."""
+        names = list_names(self._spark, f"{self.root}/_commits")
+        return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
+
+    def get(self, number: int) -> Commit:
+        """The commit with this number."""
+        record = read_json(self._spark, self._record_path(number))
+        return Commit(number, f"{self.root}/{record['folder']}", record["notes"])
+
+    def all(self) -> list[Commit]:
+        """Every commit, lowest number first."""
+        return [self.get(number) for number in self.numbers()]
+
+    def latest(self) -> Commit:
+        """The commit with the highest number."""
+        numbers = self.numbers()
+        if not numbers:
+            raise FileNotFoundError(f"nothing is committed in {self.root}")
+        return self.get(numbers[-1])
+
+    def stage(self, number: int | None = None, **notes: Any) -> Commit:
+        """A new subfolder to write to, by default for the next number."""
+        if number is None:
+            number = max(self.numbers(), default=-1) + 1
+        return Commit(number, f"{self.root}/{number:08d}-{uuid.uuid4().hex[:12]}", notes)
+
+    def commit(self, staged: Commit) -> None:
+        """Make a staged subfolder visible. Fails if its number was committed meanwhile."""
+        record = {"folder": staged.path.rsplit("/", 1)[1], "notes": staged.notes}
+        write_json(self._spark, self._record_path(staged.number), record)
+
+    @contextmanager
+    def writing(self, number: int | None = None, **notes: Any) -> Iterator[str]:
+        """Give a path to write to, and commit it unless the block fails."""
+        staged = self.stage(number, **notes)
+        yield staged.path
+        self.commit(staged)
+
+    def _record_path(self, number: int) -> str:
+        return f"{self.root}/_commits/{number:08d}.json"

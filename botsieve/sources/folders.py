@@ -1,0 +1,91 @@
+"""Folders on the cluster's shared storage: checkpoints, run outputs and small files."""
+
+import json
+import re
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_LOCAL_MASTER = re.compile(r"local(\[.*\])?")
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """This session's folder below ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    in_use = context.getCheckpointDir()
+    if configured:
+        if in_use is None or not in_use.startswith(_qualified(spark, configured)):
+            context.setCheckpointDir(configured)
+    elif in_use is None:
+        if not _LOCAL_MASTER.fullmatch(context.master):
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="botsieve-"))
+    return context.getCheckpointDir()
+
+
+def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
+    """``output_dir`` if given, else a new folder on shared storage."""
+    return output_dir or f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once and keep them on shared storage, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, sorted; none if the folder is not there."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a small new JSON file, which readers see whole or not at all."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    _, draft = _locate(spark, f"{location.getParent().toString()}/_draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(json.dumps(value, indent=1).encode())
+    finally:
+        stream.close()
+    if not file_system.rename(draft, location):
+        raise FileExistsError(path)
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a file written by :func:`write_json`."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system and path, so that every scheme that Spark reads works here too."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,0 +1,101 @@
+"""A stored Parquet table with one row per key that takes inserts, updates and deletes."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructType
+
+from botsieve.sources.commits import Commit, CommitFolder
+
+CHANGE_KIND = "change_kind"
+INSERT = "insert"
+UPDATE = "update"
+DELETE = "delete"
+KEEP = "keep"
+
+
+class KeyedTable:
+    """A full snapshot followed by change sets, which are applied when the table is read.
+
+    A merge writes only its changes, so it costs what changed and not what is stored. After
+    ``max_change_sets`` of them, the table is folded into a new snapshot.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | str,
+        key: str,
+        max_change_sets: int = 16,
+    ):
+        self._spark = spark
+        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._max_change_sets = max_change_sets
+        self.key = key
+        self.commits = CommitFolder(spark, root)
+
+    def exists(self) -> bool:
+        """Whether anything was ever stored."""
+        return bool(self.commits.numbers())
+
+    def read(self) -> DataFrame:
+        """The table as committed now. Later commits do not affect the returned DataFrame."""
+        snapshots, change_sets = self._live_commits()
+        snapshot = self._spark.read.schema(self._schema).parquet(*(c.path for c in snapshots))
+        if not change_sets:
+            return snapshot
+        merged = self._overlay(snapshot, self._read_changes(change_sets))
+        return merged.where(F.col(CHANGE_KIND) != DELETE).drop(CHANGE_KIND)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        with self.commits.writing(is_snapshot=True) as path:
+            rows.select(*self._schema.names).write.parquet(path)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Store ``rows``, one per key, in place of any stored rows with their keys."""
+        self._commit_changes(rows.withColumn(CHANGE_KIND, F.lit(UPDATE)))
+
+    def merge(self, changes: DataFrame) -> DataFrame:
+        """Apply ``changes``: rows of the table, one per key, each with its ``change_kind``.
+
+        Returns the changes together with all untouched rows, whose kind is ``keep``.
+        """
+        before = self.read()
+        return self._overlay(before, self._commit_changes(changes))
+
+    def _commit_changes(self, changes: DataFrame) -> DataFrame:
+        staged = self.commits.stage(is_snapshot=False)
+        number = F.lit(staged.number).cast("bigint").alias("commit_no")
+        changes.select(*self._schema.names, CHANGE_KIND, number).write.parquet(staged.path)
+        written = self._read_changes([staged])
+        if not written.isEmpty():
+            self.commits.commit(staged)
+            if len(self._live_commits()[1]) > self._max_change_sets:
+                self.replace(self.read())
+        return written
+
+    def _live_commits(self) -> tuple[list[Commit], list[Commit]]:
+        """The latest snapshot, if there is one, and the change sets after it."""
+        change_sets = []
+        for commit in map(self.commits.get, reversed(self.commits.numbers())):
+            if commit.notes["is_snapshot"]:
+                return [commit], change_sets
+            change_sets.append(commit)
+        return [], change_sets
+
+    def _read_changes(self, change_sets: list[Commit]) -> DataFrame:
+        """Each key's last change."""
+        schema = StructType(list(self._schema))
+        schema.add(CHANGE_KIND, StringType()).add("commit_no", LongType())
+        changes = self._spark.read.schema(schema).parquet(*(c.path for c in change_sets))
+        if len(change_sets) > 1:
+            others = (name for name in schema.names if name != self.key)
+            changes = changes.groupBy(self.key).agg(
+                *(F.max_by(name, "commit_no").alias(name) for name in others)
+            )
+        return changes.select(*self._schema.names, CHANGE_KIND)
+
+    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        untouched = rows.join(changes.select(self.key), self.key, "left_anti")
+        return changes.unionByName(untouched.withColumn(CHANGE_KIND, F.lit(KEEP)))

@@ -1,0 +1,96 @@
+"""Streams of collected posts, which may come late, twice and in any order."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from botsieve.domain import TRAINING_DEPTH
+from botsieve.functions.lancaster import Lexicon
+from botsieve.functions.text import squeeze
+from botsieve.operators.timeline import (
+    clean_texts,
+    distinct_posts,
+    keep_newest,
+    post_facts,
+    summarize,
+    timelines,
+    with_similarity,
+)
+from botsieve.sources.folders import checkpoint
+from botsieve.sources.keyed_table import KeyedTable
+from botsieve.sources.lexicon import read_lexicon
+from botsieve.streaming.runner import FILES_PER_BATCH, append_once, read_deliveries, run_stream
+
+TIMELINE_TABLE = """
+    account_id bigint, n_posts bigint, newest_post_id bigint, oldest_post_id bigint,
+    retweets double, with_url double, with_mention double, avg_cosine double, tweet_text string,
+    timeline array<struct<
+        post_id: bigint, created_at: timestamp_ntz, is_repost: boolean, has_url: boolean,
+        has_mention: boolean, is_english: boolean, text: string>>
+"""
+_REMEMBERED = ("post_id", "created_at", "is_repost", "has_url", "has_mention", "is_english", "text")
+
+
+def stream_clean_posts(
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+) -> DataFrame:
+    """Append each delivered post once, cleaned, to the table ``clean_posts``.
+
+    The stream remembers post ids, and nothing else of a post.
+    """
+    posts = read_deliveries(spark, inbox, "posts", files_per_batch)
+    facts = clean_texts(distinct_posts(post_facts(posts)))
+    cleaned = facts.withColumn("english_text", squeeze("text")).drop("is_english", "text")
+    return append_once(cleaned, output_dir, "clean_posts", every)
+
+
+def stream_timeline_features(
+    spark: SparkSession,
+    data_dir: str,
+    inbox: str,
+    output_dir: str,
+    depth: int = TRAINING_DEPTH,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep each account's rates, text and similarity up to date in the table ``timelines``."""
+    lexicon = read_lexicon(spark, data_dir)
+    table = KeyedTable(spark, f"{output_dir}/timelines", TIMELINE_TABLE, "account_id")
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        table.upsert(advance_timelines(table.read(), batch, lexicon, depth))
+
+    posts = read_deliveries(spark, inbox, "posts", files_per_batch)
+    run_stream(spark, posts.writeStream.foreachBatch(apply), output_dir, every)
+    return table.read().drop("timeline")
+
+
+def advance_timelines(
+    stored: DataFrame, posts: DataFrame, lexicon: Lexicon, depth: int
+) -> DataFrame:
+    """The new rows of the accounts whose timelines a batch of posts changes.
+
+    A row holds its own timeline, which is all the memory there is, so features and memory are
+    committed together and a replayed batch changes nothing. Per-key stream state would hand all
+    of a busy account's batch to one task; here the batch is cut to ``depth`` posts first.
+    """
+    arrived = checkpoint(timelines(posts, depth).drop("recency"))
+    touched = stored.join(arrived.select("account_id").distinct(), "account_id")
+    remembered = touched.select("account_id", F.inline("timeline"), F.lit(False).alias("is_new"))
+    candidates = (
+        remembered.unionByName(arrived.withColumn("is_new", F.lit(True)))
+        .repartition("account_id")
+        .groupBy("account_id", *_REMEMBERED)
+        .agg(F.bool_and("is_new").alias("is_new"))
+    )
+    more = [
+        F.min_by("post_id", "recency").alias("newest_post_id"),
+        F.max_by("post_id", "recency").alias("oldest_post_id"),
+        F.collect_list(F.struct(*_REMEMBERED)).alias("timeline"),
+        F.bool_or("is_new").alias("has_changed"),
+    ]
+    summary = summarize(keep_newest(candidates, depth), more=more)
+    return with_similarity(summary.where("has_changed"), lexicon)

@@ -1,0 +1,36 @@
+"""The stream of profile lookups."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from botsieve.operators.profiles import latest_lookups, succeeded
+from botsieve.sources.keyed_table import KeyedTable
+from botsieve.streaming.runner import FILES_PER_BATCH, read_deliveries, run_stream
+
+_SHOWN = ("screen_name", "followers_count", "friends_count", "listed_count", "statuses_count")
+
+
+def stream_profile_status(
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep each account's latest lookup result up to date in the table ``profile_status``.
+
+    The stream's state holds one lookup per account, so a late, older one loses to it, and a batch
+    writes its own accounts without reading the table.
+    """
+    lookups = read_deliveries(spark, inbox, "account_profiles", files_per_batch)
+    latest = latest_lookups(lookups.select("account_id", "fetched_at", "lookup_error", *_SHOWN))
+    status = latest.select(
+        "account_id", "fetched_at", succeeded().alias("is_current"), "lookup_error", *_SHOWN
+    )
+    table = KeyedTable(spark, f"{output_dir}/profile_status", status.schema, "account_id")
+
+    def apply(changed: DataFrame, _batch_id: int) -> None:
+        table.upsert(changed)
+
+    writer = status.writeStream.outputMode("update").foreachBatch(apply)
+    run_stream(spark, writer, output_dir, every)
+    return table.read()

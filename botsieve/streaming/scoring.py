@@ -1,0 +1,75 @@
+"""Streams that are scored as they come: account rows and check requests."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from botsieve.domain import AS_OF, LABEL, ONLINE_DEPTH
+from botsieve.models.account_model import AccountModel
+from botsieve.models.node_forest import read_site_forest
+from botsieve.operators.accounts import feature_rows
+from botsieve.operators.requests import answer, distinct_requests, name_directory
+from botsieve.operators.timeline import timelines
+from botsieve.operators.training_rows import typed_lines
+from botsieve.sources.folders import checkpoint
+from botsieve.sources.keyed_table import KeyedTable
+from botsieve.sources.lexicon import read_lexicon
+from botsieve.sources.tables import read_table
+from botsieve.streaming.runner import FILES_PER_BATCH, append_batches, read_deliveries
+
+SCORED_LINES = "line_no bigint, id bigint, scored boolean, p_human double, verdict string"
+SCORED_NAMES = "name_key string, account_id bigint, p_human double"
+ANSWERS = """
+    request_id bigint, requested_at timestamp_ntz, account_id bigint, p_human double, verdict string
+"""
+
+
+def stream_score_account_rows(
+    spark: SparkSession,
+    model_dir: str,
+    inbox: str,
+    output_dir: str,
+    as_of: date = AS_OF,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+) -> DataFrame:
+    """Score delivered training-file lines with a saved model, into the table ``scored_lines``."""
+    model = AccountModel.load(spark, model_dir)
+
+    def score(lines: DataFrame) -> DataFrame:
+        scored = model.score(typed_lines(lines, as_of))
+        return scored.withColumn("scored", scored.p_human.isNotNull())
+
+    lines = read_deliveries(spark, inbox, "account_rows", files_per_batch).drop(LABEL)
+    return append_batches(lines, score, SCORED_LINES, output_dir, "scored_lines", every)
+
+
+def stream_account_check(
+    spark: SparkSession,
+    data_dir: str,
+    inbox: str,
+    output_dir: str,
+    rescore: bool = False,
+    as_of: date = AS_OF,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+) -> DataFrame:
+    """Answer each delivered check request once, into the table ``answers``.
+
+    At the first start, and at any start with ``rescore``, the shipped forest scores all current
+    names into the table ``scored_names``. A batch is then one lookup and never reads the posts.
+    """
+    names = KeyedTable(spark, f"{output_dir}/scored_names", SCORED_NAMES, "name_key")
+    if rescore or not names.exists():
+        profiles = name_directory(read_table(spark, data_dir, "account_profiles"))
+        timeline = timelines(read_table(spark, data_dir, "posts"), ONLINE_DEPTH)
+        rows = feature_rows(profiles, timeline, read_lexicon(spark, data_dir), as_of)
+        names.replace(read_site_forest(spark, data_dir).score(rows))
+    scored_names = names.read()
+
+    def respond(requests: DataFrame) -> DataFrame:
+        # The lookup reads its rows twice, but a stateful batch should be computed only once.
+        return answer(checkpoint(requests), scored_names)
+
+    requests = distinct_requests(read_deliveries(spark, inbox, "check_requests", files_per_batch))
+    return append_batches(requests, respond, ANSWERS, output_dir, "answers", every)
