@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 # Java patterns, in which \s is codes 9-13 and 32, and \w is ASCII letters, digits and "_".
 NON_ASCII = r"\P{ASCII}+"
-LOOSE_SPACE = r"\s{2,}|[\t-\r]"
+# Any run of white space but a single blank.
+LOOSE_SPACE = r"\s(?:\s+|(?<! ))"
 LINK_OR_MENTION = r"(?:@|htt://|https?://|www)\S+"
 UNICODE_WORD = r"[\p{L}\p{N}]+"
 PUNCTUATION_OR_LINE_FEED = r"[^\w \t\x0B\f\r]"

@@ -15,8 +15,7 @@ from botsieve.models.families import FAMILIES, Family, Setting, predict
 from botsieve.models.preprocessing import Preprocessing, fit_preprocessing
 from botsieve.models.split import Split
 from botsieve.operators.training_rows import has_all_numbers
-from botsieve.sources.commits import CommitFolder
-from botsieve.sources.folders import checkpoint
+from botsieve.storage.commits import CommitFolder
 
 # The columns behind each feature set, in the order of its vector.
 INPUTS = {"numeric": (*FLAGS, *NUMBERS), "text": TEXTS, "combined": (*FLAGS, *NUMBERS, *TEXTS)}
@@ -85,5 +84,5 @@ def train_model(
     split.require_train_rows()
     kind = family.input_for(feature_set)
     preprocessing, train = fit_preprocessing(kind, split.train, stop_words, seed)
-    classifier = family.fit(checkpoint(train.select(LABEL, kind)), kind, setting, seed)
-    return AccountModel(feature_set, family, preprocessing, classifier)
+    train = split.arranged(train.select("id", LABEL, kind), family.rows_per_task)
+    return AccountModel(feature_set, family, preprocessing, family.fit(train, kind, setting, seed))

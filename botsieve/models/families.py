@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from botsieve.domain import HUMAN, LABEL, LABELS, SEED
 from botsieve.models.preprocessing import COMBINED, INDEXED, MINMAX, STANDARDIZED, TEXT
+from botsieve.models.split import ROWS_PER_HEAVY_TASK, ROWS_PER_LIGHT_TASK
 
 Setting = Mapping[str, Any]
 
@@ -37,6 +38,7 @@ class Family:
     fixed: Setting
     numeric_input: str
     grid: Mapping[str, tuple]
+    rows_per_task: int
 
     def settings(self) -> dict[int, Setting]:
         """The grid's settings by ``setting_no`` from 1. The last parameter varies fastest."""
@@ -73,6 +75,7 @@ LOGISTIC = Family(
     fixed={"maxIter": 100},
     numeric_input=STANDARDIZED,
     grid={"penalty": (0.0, 0.05, 0.1), "l1_share": (0.0, 0.5, 1.0)},
+    rows_per_task=ROWS_PER_LIGHT_TASK,
 )
 TREE = Family(
     "tree",
@@ -81,6 +84,7 @@ TREE = Family(
     fixed={"maxDepth": 5, "impurity": "gini", "maxBins": 32},
     numeric_input=INDEXED,
     grid={"max_depth": (3, 5, 8), "impurity": ("gini", "entropy")},
+    rows_per_task=ROWS_PER_HEAVY_TASK,
 )
 FOREST = Family(
     "forest",
@@ -89,6 +93,7 @@ FOREST = Family(
     fixed={**TREE.fixed, "numTrees": 20, "featureSubsetStrategy": "sqrt"},
     numeric_input=INDEXED,
     grid={"max_depth": (3, 5, 8), "n_trees": (10, 50, 100)},
+    rows_per_task=ROWS_PER_HEAVY_TASK,
 )
 FM = Family(
     "fm",
@@ -97,6 +102,7 @@ FM = Family(
     fixed={"factorSize": 8, "stepSize": 1.0, "maxIter": 100},
     numeric_input=MINMAX,
     grid={"step_size": (0.001, 0.002, 0.005, 0.01)},
+    rows_per_task=ROWS_PER_HEAVY_TASK,
 )
 FAMILIES = {family.name: family for family in (LOGISTIC, TREE, FOREST, FM)}
 
@@ -104,6 +110,11 @@ FAMILIES = {family.name: family for family in (LOGISTIC, TREE, FOREST, FM)}
 SITE_SETTING = {"max_depth": 8, "n_trees": 100}
 
 
+def effective(setting: Setting) -> Setting:
+    """A setting without what has no effect on the fit: the mix of a penalty that is zero."""
+    return {**setting, "l1_share": 0.0} if setting.get("penalty") == 0 else setting
+
+
 def predict(classifier: Model, rows: DataFrame) -> DataFrame:
     """Add ``p_human`` to rows that have the classifier's feature vector."""
     return classifier.transform(rows).withColumn("p_human", vector_to_array("probability")[1])

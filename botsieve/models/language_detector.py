@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from botsieve.domain import UNDETERMINED
 from botsieve.functions.text import ascii_words, or_empty
-from botsieve.sources.commits import CommitFolder
 from botsieve.sources.tables import collect_bounded
+from botsieve.storage.commits import CommitFolder
 
 # The model has one weight per language and hash bucket, whatever the size of the corpus.
 HASH_BUCKETS = 1 << 16
@@ -21,7 +21,7 @@ _SMOOTHING = 0.1
 
 @dataclass(frozen=True)
 class LanguageDetector:
-    """Multinomial naive Bayes over the hashed words of a text and their first and last letters."""
+    """Multinomial naive Bayes over the hashed words of a text."""
 
     pipeline: PipelineModel
 
@@ -64,7 +64,4 @@ def _is_readable(cleaned: str) -> Column:
 
 
 def _terms(cleaned: str) -> Column:
-    """Words identify a language best; their ends still do where a word is new."""
-    text = or_empty(cleaned)
-    ends = F.regexp_extract_all(text, F.lit(r"\b[a-z]{3}\B|\B[a-z]{3}\b"), 0)
-    return F.concat(ascii_words(text), ends)
+    return ascii_words(or_empty(cleaned))

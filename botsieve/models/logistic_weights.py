@@ -12,10 +12,10 @@ from botsieve.domain import HUMAN, LABEL, LABELS
 from botsieve.models.families import LOGISTIC, Setting
 from botsieve.models.preprocessing import STANDARDIZED, fit_preprocessing
 from botsieve.models.split import Split
-from botsieve.sources.folders import checkpoint
 from botsieve.sources.tables import small_table
+from botsieve.storage.folders import checkpoint
 
-_TO_CONVERGENCE = {"maxIter": 1000, "tol": 1e-12}
+_TO_CONVERGENCE = {"maxIter": 1000, "tol": 1e-9}
 _SCHEMA = """
     setting_no int, penalty double, l1_share double, n_train bigint,
     objective double, intercept double, weights array<double>

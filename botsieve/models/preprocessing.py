@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from botsieve.domain import FLAGS, LABEL, NUMBERS, SEED, TEXTS
 from botsieve.models.text_vectors import VECTOR_COLUMNS, TextVectors, fit_text_vectors
 from botsieve.operators.tokens import TOKEN_COLUMNS
-from botsieve.sources.folders import checkpoint, exists
+from botsieve.storage.folders import checkpoint, exists
 
 # The kinds of feature vector. Each is also the name of the column that holds it.
 INDEXED = "indexed_features"

@@ -16,8 +16,8 @@ from botsieve.models.search import area_rank, search
 from botsieve.models.split import Split, split_rows
 from botsieve.operators.curves import areas
 from botsieve.operators.keyed import union_all
-from botsieve.sources.folders import checkpoint
 from botsieve.sources.tables import small_table
+from botsieve.storage.folders import checkpoint
 
 CANDIDATE = ("feature_set", "classifier")
 _COMPARISON = """
@@ -100,12 +100,17 @@ def _text_candidates(
 ) -> list[_Candidate]:
     """The text and combined candidates. They share word vectors and both feature tables."""
     preprocessing, train = fit_preprocessing(COMBINED, split.train, stop_words, seed)
-    train = checkpoint(train.select(LABEL, TEXT, COMBINED))
-    test = checkpoint(preprocessing.transform(split.test).select("id", LABEL, TEXT, COMBINED))
+    columns = ("id", LABEL, TEXT, COMBINED)
+    test = checkpoint(preprocessing.transform(split.test).select(*columns))
+    layouts = {
+        rows_per_task: split.arranged(train.select(*columns), rows_per_task)
+        for rows_per_task in {family.rows_per_task for family in families}
+    }
 
     def candidate(choice: tuple[str, Family]) -> _Candidate:
         feature_set, family = choice
-        classifier = family.fit(train, family.input_for(feature_set), seed=seed)
+        kind = family.input_for(feature_set)
+        classifier = family.fit(layouts[family.rows_per_task], kind, seed=seed)
         model = AccountModel(feature_set, family, preprocessing, classifier)
         return model, _stored_predictions(model, predict(classifier, test))
 

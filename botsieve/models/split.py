@@ -1,17 +1,18 @@
 """Prepared rows, laid out for training."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from botsieve.domain import TEXTS
 from botsieve.operators.training_rows import is_train
-from botsieve.sources.folders import checkpoint
+from botsieve.storage.folders import checkpoint
 
-# Train rows per task, at least and at most. Rows with text are about fifteen times as wide.
-NUMERIC_ROWS_PER_TASK = (15_000, 2_000_000)
-TEXT_ROWS_PER_TASK = (1_500, 100_000)
+# The fewest train rows worth a task when a pass does much with each row, and when it does little.
+ROWS_PER_HEAVY_TASK = 750
+ROWS_PER_LIGHT_TASK = 15_000
+MAX_ROWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -33,21 +34,25 @@ class Split:
         if self.n_train == 0:
             raise ValueError("no labelled and complete account falls into the train split")
 
+    def arranged(self, train: DataFrame, rows_per_task: int) -> DataFrame:
+        """Store a table of the train accounts for a learner's many passes.
+
+        Seeded learners still draw their samples by partition and position. So the rows are
+        partitioned and sorted by id alone: the same train rows give the same model, whatever the
+        order of the input and whatever the test rows are.
+        """
+        tasks = task_count(train.sparkSession, self.n_train, rows_per_task, MAX_ROWS_PER_TASK)
+        return checkpoint(train.repartition(tasks, "id").sortWithinPartitions("id"))
 
-def split_rows(prepared: DataFrame, with_texts: bool = False) -> Split:
-    """Store prepared rows for the many passes that training makes.
 
-    Seeded learners still draw their samples by partition and position. So the train rows are
-    partitioned and sorted by id alone: the same train rows give the same model, whatever the
-    order of the input and whatever the test rows are.
-    """
+def split_rows(prepared: DataFrame, with_texts: bool = False) -> Split:
+    """Store and count prepared rows, by default without their bulky texts."""
     stored = checkpoint(prepared if with_texts else prepared.drop(*TEXTS))
     sizes = dict(stored.groupBy("fold").count().collect())
     n_test = sizes.pop(None, 0)
-    per_task = TEXT_ROWS_PER_TASK if with_texts else NUMERIC_ROWS_PER_TASK
-    tasks = task_count(prepared.sparkSession, sum(sizes.values()), *per_task)
-    train = stored.where(is_train()).repartition(tasks, "id").sortWithinPartitions("id")
-    return Split(checkpoint(train), stored.where(~is_train()), sizes, n_test)
+    split = Split(stored.where(is_train()), stored.where(~is_train()), sizes, n_test)
+    rows_per_task = ROWS_PER_HEAVY_TASK if with_texts else ROWS_PER_LIGHT_TASK
+    return replace(split, train=split.arranged(split.train, rows_per_task))
 
 
 def task_count(spark: SparkSession, size: int, least_per_task: int, most_per_task: int) -> int:

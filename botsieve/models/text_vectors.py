@@ -9,7 +9,7 @@ from botsieve.concurrency import map_concurrently
 from botsieve.domain import SEED, TEXTS
 from botsieve.models.word_vectors import WordVectors, fit_word_vectors
 from botsieve.operators.tokens import TOKEN_COLUMNS, with_tokens
-from botsieve.sources.folders import checkpoint, read_json, write_json
+from botsieve.storage.folders import checkpoint, read_json, write_json
 
 # The vector column of each text column.
 VECTOR_COLUMNS = {text: f"{text}_vector" for text in TEXTS}

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from botsieve.domain import SEED
 from botsieve.models.split import task_count
 from botsieve.operators.tokens import word_counts
-from botsieve.sources.folders import checkpoint, exists
 from botsieve.sources.tables import small_table
+from botsieve.storage.folders import checkpoint, exists
 
 DIMENSIONS = 100
 WINDOW = 5

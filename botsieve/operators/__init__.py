@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing about paths."""
+"""The transformations that jobs are made of, from DataFrames to DataFrames."""

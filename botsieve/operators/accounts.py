@@ -6,14 +6,24 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.domain import AS_OF, DATASET_COLUMNS, ENGLISH, TRAINING_DEPTH
+from botsieve.domain import AS_OF, DATASET_COLUMNS, ENGLISH, SHARES, TRAINING_DEPTH
 from botsieve.functions.lancaster import Lexicon
 from botsieve.functions.values import age_days, timestamp_text
 from botsieve.operators.keyed import lookup
 from botsieve.operators.language import keep_guessed_english
 from botsieve.operators.profiles import current_profiles, profile_features
-from botsieve.operators.timeline import NO_POSTS, timeline_features, timelines
-from botsieve.sources.folders import checkpoint
+from botsieve.operators.timeline import summarize, timelines, with_post_text, with_similarity
+from botsieve.storage.folders import checkpoint
+
+# A built dataset before it is written as text: the list entry, then the training file's columns.
+DATASET_SCHEMA = """
+    entry_no bigint, id bigint, account_type string, screen_name string,
+    follower_count int, friends_count int, listed_count int, statuses_count int,
+    geo_enabled string, verified string, created_at string, has_extended_profile string,
+    default_profile string, default_profile_image string,
+    retweets double, with_url double, with_mention double, avg_cosine double,
+    description string, tweet_text string
+"""
 
 # Adds a language ``guess`` to rows, given the name of their cleaned text column.
 LanguageGuesser = Callable[[DataFrame, str], DataFrame]
@@ -24,29 +34,22 @@ def feature_rows(
     timeline: DataFrame,
     lexicon: Lexicon,
     as_of: date = AS_OF,
-    by: Sequence[str] = ("account_id",),
+    per: Sequence[str] = (),
 ) -> DataFrame:
-    """Add all model inputs to profiles, one per account. Accounts without posts get zero rates."""
-    return (
+    """Add all model inputs to profiles, one per account. Accounts without posts get zero rates.
+
+    ``per`` names columns that tell apart several timelines of one account.
+    """
+    summary = summarize(timeline, per).select("account_id", *per, *SHARES, "texts")
+    # Joined before the similarity is measured, while Spark still knows the partitioning.
+    rows = (
         profile_features(profiles)
         .withColumn("age_days", age_days(F.col("created_at"), as_of))
-        .join(timeline_features(timeline, lexicon, by), list(by), "left")
-        .fillna(NO_POSTS)
+        .join(summary, "account_id", "left")
+        .fillna(0.0, SHARES)
+        .withColumn("texts", F.coalesce("texts", F.array()))
     )
-
-
-def feature_rows_at_depths(
-    profiles: DataFrame,
-    timeline: DataFrame,
-    depths: Sequence[int],
-    lexicon: Lexicon,
-    as_of: date = AS_OF,
-) -> DataFrame:
-    """One feature row per profile and ``depth``, all from one timeline of the greatest depth."""
-    depth = F.explode(F.lit(list(depths)))
-    cut = timeline.withColumn("depth", depth).where(F.col("recency") <= F.col("depth"))
-    by = ("account_id", "depth")
-    return feature_rows(profiles.withColumn("depth", depth), cut, lexicon, as_of, by)
+    return with_post_text(with_similarity(rows, lexicon)).drop("texts", "n_pairs")
 
 
 def labelled_profiles(labels: DataFrame, lookups: DataFrame) -> DataFrame:

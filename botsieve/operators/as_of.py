@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from botsieve.domain import SHARES
 from botsieve.functions.values import age_days, share
-from botsieve.operators.keyed import lookup
+from botsieve.operators.keyed import lookup, narrow
 from botsieve.operators.profiles import without_failed
 from botsieve.operators.running import running_totals
 from botsieve.operators.timeline import distinct_posts, post_facts, share_marks
-from botsieve.sources.folders import checkpoint
+from botsieve.storage.folders import checkpoint
 
 # Kinds of events. At equal times requests come last, so they see what happened at that moment.
 _POST, _LOOKUP, _REQUEST = range(3)
@@ -24,6 +24,8 @@ def features_as_of(
     per account with running counts. The timeline at a request is then its counts minus those
     ``depth`` posts earlier, so the work is linear however busy or popular an account is.
     """
+    requests = checkpoint(requests.select("request_id", "requested_at", "account_id"))
+    posts = narrow(posts, requests.select("account_id").distinct(), "account_id")
     history = checkpoint(_history(requests, lookups, posts))
     kind = F.col("kind")
     profiles = history.where(kind == _LOOKUP).select(

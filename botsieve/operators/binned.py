@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from botsieve.domain import LABEL
 from botsieve.operators.curves import areas_under, label_aggregates, with_rates
 from botsieve.operators.keyed import fits_broadcast, lookup
-from botsieve.sources.folders import checkpoint
+from botsieve.storage.folders import checkpoint
 
 # A model's edges take about 4 kB.
 BROADCAST_MODELS = 10_000

@@ -59,7 +59,8 @@ def areas_under(points: DataFrame, by: Sequence[str], *more: Column) -> DataFram
     n_human, n_bot = F.sum(humans), F.sum(bots)
     # Pairs are counted in decimals: exact in any order, and more than 64 bits can hold.
     twice_won_pairs = F.sum(bots.cast("decimal(18, 0)") * (2 * true_pos - humans)).cast("double")
-    precision_before = F.try_divide(true_pos - humans, true_pos + F.col("false_pos") - humans - bots)
+    humans_above, bots_above = true_pos - humans, F.col("false_pos") - bots
+    precision_before = F.try_divide(humans_above, humans_above + bots_above)
     mean_precision = (F.coalesce(precision_before, "precision") + F.col("precision")) / 2
     return points.groupBy(*by).agg(
         n_human.alias("n_human"),

@@ -42,6 +42,22 @@ def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
     return rows.count() <= (BROADCAST_ROWS if limit is None else limit)
 
 
+def narrow(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop rows whose key is not in the stored table ``wanted``, if that takes no shuffle.
+
+    If the keys do not fit a broadcast, ``rows`` itself is returned, so use this only ahead of a
+    join that drops those rows anyway.
+    """
+    keys = wanted.select(key)
+    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+
+
+def matching(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Of a table with one row per key, exactly the rows whose key is in the stored ``wanted``."""
+    keys = wanted.select(key)
+    return table.join(F.broadcast(keys) if fits_broadcast(keys) else keys, key, "left_semi")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: str, how: str = "left"
 ) -> DataFrame:

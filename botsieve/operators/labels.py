@@ -23,9 +23,9 @@ def is_labelled() -> Column:
 
 
 def parse_label_lines(lines: DataFrame) -> DataFrame:
-    """Add ``id_text``, ``account_id``, ``account_type`` and ``status`` to Latin-1 ``id,label`` lines.
+    """Parse Latin-1 ``id,label`` lines into ``id_text``, ``account_id`` and ``account_type``.
 
-    The status is the first of ``empty``, ``bad_quotes``, ``bad_id``, ``bad_label`` and ``ok``
+    ``status`` is the first of ``empty``, ``bad_quotes``, ``bad_id``, ``bad_label`` and ``ok``
     that applies.
     """
     record = F.regexp_replace(or_empty(F.decode("raw_line", "ISO-8859-1")), r"\r\z", "")
@@ -60,7 +60,7 @@ def delivered_labels(parsed_lines: DataFrame) -> DataFrame:
 
 def lookup_status(entries: DataFrame, lookups: DataFrame) -> DataFrame:
     """For each list entry, whether its account was ``found``, or why not."""
-    latest = latest_lookups(lookups.select("account_id", "fetched_at", "lookup_error", "screen_name"))
+    latest = latest_lookups(lookups)
     status = (
         F.when(F.col("account_id").isNull(), "no_id")
         .when(F.col("fetched_at").isNull(), "never_fetched")

@@ -1,11 +1,15 @@
 """Language detection by counting stop words."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.domain import ENGLISH
 from botsieve.functions.text import ascii_words, only_words
-from botsieve.sources.lexicon import StopWords
+
+# The stop words of each language.
+StopWords = Mapping[str, frozenset[str]]
 
 
 def guess_language(rows: DataFrame, cleaned: str, stop_words: StopWords) -> DataFrame:
@@ -29,6 +33,6 @@ def guess_language(rows: DataFrame, cleaned: str, stop_words: StopWords) -> Data
 
 
 def keep_guessed_english(guessed: DataFrame) -> DataFrame:
-    """In post facts with a ``guess``, let only the originals guessed to be English count as such."""
+    """In post facts with a ``guess``, count as English only the originals guessed to be so."""
     is_english = F.col("is_english") & F.col("guess").eqNullSafe(ENGLISH)
     return guessed.withColumn("is_english", is_english).drop("guess", "hits")

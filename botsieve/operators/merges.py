@@ -1,6 +1,7 @@
 """Merging deliveries into stored tables. Merging the same delivery twice changes nothing.
 
 Each function returns the whole table after the merge, with the ``change_kind`` of every row.
+Delivered labels and posts are read several times, so pass them checkpointed.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 from botsieve.domain import LABEL, TRAINING_DEPTH
 from botsieve.functions.lancaster import Lexicon
 from botsieve.operators.accounts import account_dataset
-from botsieve.operators.keyed import lookup
+from botsieve.operators.keyed import lookup, matching
 from botsieve.operators.profiles import latest_lookups
-from botsieve.sources.folders import checkpoint
-from botsieve.sources.keyed_table import CHANGE_KIND, DELETE, INSERT, UPDATE, KeyedTable
+from botsieve.storage.folders import checkpoint
+from botsieve.storage.keyed_table import CHANGE_KIND, DELETE, INSERT, UPDATE, KeyedTable
 
 
 def merge_labels(table: KeyedTable, delivered: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def merge_lookups(table: KeyedTable, lookups: DataFrame) -> DataFrame:
     Without one, an older success that arrives late would bring the account back.
     """
     is_newer = F.col("fetched_at") > F.col("stored.fetched_at")
-    return table.merge(_changes(table, latest_lookups(lookups), update_if=is_newer))
+    return table.merge(_changes(table, checkpoint(latest_lookups(lookups)), update_if=is_newer))
 
 
 def refresh_dataset(
@@ -61,7 +62,7 @@ def refresh_dataset(
     accounts = touched.select("account_id").distinct()
     entries = checkpoint(lookup(labels, accounts, ["account_id"], "entry_no", how="inner"))
     rebuilt = account_dataset(entries, lookups, posts, lexicon, depth)
-    stored = table.read().join(entries.select(table.key), table.key, "left_semi")
+    stored = matching(table.read(), entries, table.key)
 
     both = _packed(rebuilt, table.key, "rebuilt").join(
         _packed(stored, table.key, "stored"), table.key, "full"
@@ -74,8 +75,12 @@ def refresh_dataset(
 
 
 def _changes(table: KeyedTable, incoming: DataFrame, update_if: Column) -> DataFrame:
-    """The incoming rows that insert or update, each beside the struct ``stored`` that it meets."""
-    met = incoming.join(_packed(table.read(), table.key, "stored"), table.key, "left")
+    """The incoming rows that insert or update, each beside the struct ``stored`` that it meets.
+
+    A small delivery filters the scan of the table, which is then not shuffled.
+    """
+    stored = matching(table.read(), incoming, table.key)
+    met = incoming.join(_packed(stored, table.key, "stored"), table.key, "left")
     kind = F.when(F.col("stored")[table.key].isNull(), INSERT).when(update_if, UPDATE)
     return met.withColumn(CHANGE_KIND, kind).where(F.col(CHANGE_KIND).isNotNull())
 

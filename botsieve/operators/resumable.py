@@ -7,17 +7,16 @@ from pyspark.sql.types import StructType
 from botsieve.concurrency import map_concurrently
 from botsieve.domain import TRAINING_DEPTH
 from botsieve.functions.lancaster import Lexicon
-from botsieve.operators.accounts import dataset_rows, feature_rows, labelled_profiles
-from botsieve.operators.timeline import (
-    clean_texts,
-    distinct_posts,
-    keep_newest,
-    narrow_to_accounts,
-    post_facts,
+from botsieve.operators.accounts import (
+    DATASET_SCHEMA,
+    dataset_rows,
+    feature_rows,
+    labelled_profiles,
 )
-from botsieve.sources import schemas
-from botsieve.sources.commits import Commit, CommitFolder
-from botsieve.sources.folders import checkpoint
+from botsieve.operators.keyed import narrow
+from botsieve.operators.timeline import clean_texts, distinct_posts, keep_newest, post_facts
+from botsieve.storage.commits import Commit, CommitFolder
+from botsieve.storage.folders import checkpoint
 
 
 class DatasetBuild:
@@ -45,7 +44,7 @@ class DatasetBuild:
         if self._inputs.numbers():
             return
         profiles = checkpoint(labelled_profiles(labels, lookups))
-        facts = narrow_to_accounts(post_facts(posts), profiles)
+        facts = narrow(post_facts(posts), profiles, "account_id")
         tables = {"labels": labels, "profiles": profiles, "facts": facts}
         layout = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         batch_no = F.pmod(F.xxhash64("account_id"), batches)
@@ -87,5 +86,5 @@ class DatasetBuild:
 
     def read(self) -> DataFrame:
         """The committed rows, each with the ``run_no`` that committed it."""
-        reader = self._spark.read.schema(f"{schemas.DATASET}, run_no int")
+        reader = self._spark.read.schema(f"{DATASET_SCHEMA}, run_no int")
         return reader.parquet(*(commit.path for commit in self._batches.all()))

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsieve.sources.folders import checkpoint
+from botsieve.storage.folders import checkpoint
 
 
 def running_totals(

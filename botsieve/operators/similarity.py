@@ -45,7 +45,7 @@ def history_similarity(facts: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def most_alike_pairs(timeline: DataFrame, lexicon: Lexicon, count: int) -> DataFrame:
-    """Each timeline's ``count`` most alike pairs of English posts. Other pairs never become rows."""
+    """Each timeline's ``count`` most alike pairs of English posts. No other pair becomes a row."""
     by_id = F.sort_array(F.collect_list(F.struct("post_id", "text")))
     accounts = timeline.where("is_english").groupBy("account_id").agg(by_id.alias("posts"))
     pairs = accounts.select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from botsieve.domain import LABEL
 from botsieve.operators.keyed import fits_broadcast, lookup, with_all_keys
 from botsieve.operators.running import number_rows
-from botsieve.sources.folders import checkpoint
+from botsieve.storage.folders import checkpoint
 
 MISSING_CODE = -1
 _SKETCH_ACCURACY = 10_000
@@ -17,7 +17,7 @@ _SKETCH_ACCURACY = 10_000
 def category_numbers(
     rows: DataFrame, columns: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """Per ``column_name`` and non-null ``category``: ``n_rows``, and ``index_no`` from 0 in order."""
+    """Per ``column_name`` and non-null ``category``: ``n_rows``, and ``index_no`` from 0."""
     counts = (
         rows.unpivot([], list(columns), "column_name", "category")
         .where(F.col("category").isNotNull())

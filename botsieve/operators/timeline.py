@@ -5,14 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsieve.domain import ENGLISH, RATES
+from botsieve.domain import ENGLISH
 from botsieve.functions.lancaster import Lexicon
 from botsieve.functions.stem_sets import mean_cosine
 from botsieve.functions.text import clean_post, squeeze
-from botsieve.operators.keyed import fits_broadcast
-
-# The features of an account without posts.
-NO_POSTS = {**dict.fromkeys(RATES, 0.0), "tweet_text": ""}
+from botsieve.operators.keyed import narrow
 
 
 def distinct_posts(posts: DataFrame) -> DataFrame:
@@ -64,17 +61,6 @@ def clean_texts(facts: DataFrame) -> DataFrame:
     return facts.withColumn("text", F.when(F.col("is_english"), clean_post("text")))
 
 
-def narrow_to_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Drop other accounts' rows during the scan, if the stored ``accounts`` fit a broadcast.
-
-    Otherwise ``rows`` is returned as it is, since a shuffled join would meet the hot accounts.
-    """
-    wanted = accounts.select("account_id")
-    if not fits_broadcast(wanted):
-        return rows
-    return rows.join(F.broadcast(wanted), "account_id", "left_semi")
-
-
 def timelines(posts: DataFrame, depth: int, accounts: DataFrame | None = None) -> DataFrame:
     """The facts of each account's newest posts. Only the texts that make the cut are cleaned.
 
@@ -82,7 +68,7 @@ def timelines(posts: DataFrame, depth: int, accounts: DataFrame | None = None) -
     filter the scan. Many are joined after the cut, where no account is hot any more.
     """
     facts = post_facts(posts)
-    narrowed = facts if accounts is None else narrow_to_accounts(facts, accounts)
+    narrowed = facts if accounts is None else narrow(facts, accounts, "account_id")
     cut = keep_newest(distinct_posts(narrowed), depth)
     if accounts is not None and narrowed is facts:
         # An inner join, because Catalyst would push a semi join below the cut.
@@ -111,28 +97,27 @@ def share_aggregates(count_all: bool = False) -> list[Column]:
 
 
 def summarize(
-    timeline: DataFrame, by: Sequence[str] = ("account_id",), more: Sequence[Column] = ()
+    timeline: DataFrame, per: Sequence[str] = (), more: Sequence[Column] = ()
 ) -> DataFrame:
-    """One row per timeline: its shares, its cleaned ``texts`` newest first, and ``tweet_text``."""
+    """One row per account: its shares, and its cleaned English ``texts``, newest first.
+
+    The list is no longer than the timeline is deep, and the rows are already grouped by account.
+    """
     entry = F.when(F.col("is_english"), F.struct("recency", "text"))
-    texts = F.sort_array(F.collect_list(entry))["text"]
-    summary = timeline.groupBy(*by).agg(*share_aggregates(), texts.alias("texts"), *more)
-    return summary.withColumns(
-        {"n_texts": F.size("texts").cast("bigint"), "tweet_text": squeeze(F.array_join("texts", " "))}
-    )
+    texts = F.sort_array(F.collect_list(entry))["text"].alias("texts")
+    n_texts = F.count_if("is_english").alias("n_texts")
+    return timeline.groupBy("account_id", *per).agg(*share_aggregates(), n_texts, texts, *more)
 
 
-def with_similarity(summary: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Replace the ``texts`` of summarised timelines by ``n_pairs`` and ``avg_cosine``."""
-    measured = summary.withColumn("likeness", mean_cosine("texts", lexicon))
-    return measured.select("*", "likeness.*").drop("likeness", "texts")
+def with_post_text(summary: DataFrame) -> DataFrame:
+    """Add ``tweet_text``, the ``texts`` of a summarised timeline as one."""
+    return summary.withColumn("tweet_text", squeeze(F.array_join("texts", " ")))
 
 
-def timeline_features(
-    timeline: DataFrame, lexicon: Lexicon, by: Sequence[str] = ("account_id",)
-) -> DataFrame:
-    """The four rates and ``tweet_text`` of each timeline, without a further shuffle."""
-    return with_similarity(summarize(timeline, by), lexicon).select(*by, *NO_POSTS)
+def with_similarity(summary: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Add ``n_pairs`` and ``avg_cosine`` for the ``texts`` of a summarised timeline."""
+    measured = summary.withColumn("likeness", mean_cosine("texts", lexicon))
+    return measured.select(*summary.columns, "likeness.*")
 
 
 def _has_any(entries: str) -> Column:

@@ -45,28 +45,27 @@ def word_counts(rows: DataFrame, words: Column | str, name: str = "word") -> Dat
     return entries.groupBy(name).agg(F.count("*").alias("n_uses"))
 
 
-def token_uses(rows: DataFrame, *keep: str) -> DataFrame:
-    """One row per account, ``text_field`` and ``token``, with the account's ``uses`` of it."""
-    fields = (
-        F.struct(F.lit(text).alias("text_field"), F.col(tokens).alias("tokens"))
+def label_token_counts(accounts: DataFrame) -> DataFrame:
+    """Per field and token, its uses by each label and the accounts of each label that use it.
+
+    An account's list is exploded once as it is and once without repeats. So both figures are
+    plain counts that add up inside each task, and no pair of account and token is shuffled.
+    """
+    lists = (
+        F.struct(
+            F.lit(text).alias("text_field"), F.lit(figure).alias("figure"), entries.alias("tokens")
+        )
         for text, tokens in TOKEN_COLUMNS.items()
+        for figure, entries in {"uses": F.col(tokens), "accounts": F.array_distinct(tokens)}.items()
     )
-    return (
-        rows.select("id", *keep, F.inline(F.array(*fields)))
-        .select("id", *keep, "text_field", F.explode("tokens").alias("token"))
-        .groupBy("id", *keep, "text_field", "token")
-        .agg(F.count("*").alias("uses"))
+    counts = (
+        F.count_if((F.col(LABEL) == label) & (F.col("figure") == figure)).alias(f"{label}_{figure}")
+        for figure in ("uses", "accounts")
+        for label in LABELS
     )
-
-
-def label_token_counts(rows: DataFrame) -> DataFrame:
-    """Per field and token, its uses by each label and the accounts of each label that use it."""
-    uses_by = {label: F.when(F.col(LABEL) == label, F.col("uses")) for label in LABELS}
     return (
-        token_uses(rows, LABEL)
+        accounts.select(LABEL, F.inline(F.array(*lists)))
+        .select(LABEL, "text_field", "figure", F.explode("tokens").alias("token"))
         .groupBy("text_field", "token")
-        .agg(
-            *(F.zeroifnull(F.sum(uses)).alias(f"{label}_uses") for label, uses in uses_by.items()),
-            *(F.count(uses).alias(f"{label}_accounts") for label, uses in uses_by.items()),
-        )
+        .agg(*counts)
     )

@@ -17,18 +17,23 @@ from botsieve.domain import (
 )
 from botsieve.functions.values import before
 from botsieve.models.language_detector import LanguageDetector
-from botsieve.operators.accounts import LanguageGuesser, account_dataset, feature_rows
+from botsieve.operators.accounts import (
+    DATASET_SCHEMA,
+    LanguageGuesser,
+    account_dataset,
+    feature_rows,
+)
 from botsieve.operators.language import guess_language
 from botsieve.operators.merges import refresh_dataset
 from botsieve.operators.profiles import current_profiles
 from botsieve.operators.resumable import DatasetBuild
 from botsieve.operators.timeline import timelines
-from botsieve.sources import schemas
+from botsieve.plans.languages import DETECTOR, learned_language_guess
 from botsieve.sources.csv_files import read_label_list, write_training_file
-from botsieve.sources.folders import output_folder
-from botsieve.sources.keyed_table import CHANGE_KIND, KeyedTable
 from botsieve.sources.lexicon import read_lexicon, read_stop_words
 from botsieve.sources.tables import read_table, write_table
+from botsieve.storage.folders import output_folder
+from botsieve.storage.keyed_table import CHANGE_KIND, KeyedTable
 
 TRAINING_FILE = "training_file"
 
@@ -67,6 +72,19 @@ def build_dataset_detected_language(
     return _build(spark, data_dir, output_dir, label_list, depth, guesser)
 
 
+def build_dataset_learned_language(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Learn a language detector from the tagged posts, and build the training file with it.
+
+    Unlike stop words, it also recognises short posts that have none.
+    """
+    folder = output_folder(spark, output_dir)
+    learned_language_guess(spark, data_dir, folder)
+    detector_dir = f"{folder}/{DETECTOR}"
+    return build_dataset_detected_language(spark, data_dir, folder, detector_dir=detector_dir)
+
+
 def build_dataset_in_batches(
     spark: SparkSession,
     data_dir: str,
@@ -98,7 +116,7 @@ def refresh_account_dataset(
     what arrived earlier. Returns every row, deleted ones too, with its ``change_kind``.
     """
     root = f"{output_folder(spark, output_dir)}/training_table"
-    table = KeyedTable(spark, root, schemas.DATASET, "entry_no")
+    table = KeyedTable(spark, root, DATASET_SCHEMA, "entry_no")
     labels, lookups, posts = _crawl(spark, data_dir)
     lexicon = read_lexicon(spark, data_dir)
     old_lookup, old_post = before("fetched_at", cutoff), before("received_at", cutoff)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from botsieve.operators import curves
 from botsieve.operators.binned import approximate_areas
 from botsieve.operators.labels import is_labelled
-from botsieve.sources.folders import output_folder
 from botsieve.sources.tables import read_table, write_table
+from botsieve.storage.folders import output_folder
 
 _MODEL = "model_name"
 

@@ -21,9 +21,9 @@ from botsieve.models.split import split_rows
 from botsieve.operators.keyed import union_all
 from botsieve.operators.statistics import category_numbers
 from botsieve.operators.training_rows import is_train, prepared_rows
-from botsieve.sources.folders import checkpoint, output_folder
 from botsieve.sources.lexicon import read_english_stop_words
 from botsieve.sources.tables import read_table, write_table
+from botsieve.storage.folders import checkpoint, output_folder
 
 
 def category_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,9 +10,9 @@ from botsieve.operators.merges import merge_labels, merge_posts
 from botsieve.operators.responses import POLLED_COLUMNS, latest_polled_posts, parse_responses
 from botsieve.operators.timeline import distinct_posts
 from botsieve.sources import schemas
-from botsieve.sources.folders import checkpoint, output_folder
-from botsieve.sources.keyed_table import CHANGE_KIND, KeyedTable
-from botsieve.sources.tables import read_table, write_table
+from botsieve.sources.tables import read_spread, read_table, write_table
+from botsieve.storage.folders import checkpoint, output_folder
+from botsieve.storage.keyed_table import CHANGE_KIND, KeyedTable
 
 
 def ingest_label_lists(
@@ -66,7 +66,7 @@ def ingest_timeline_responses(
     The posts go to ``polled_posts``; unusable answers and elements to ``rejected_responses``.
     """
     folder = output_folder(spark, output_dir)
-    parsed = checkpoint(parse_responses(read_table(spark, data_dir, "timeline_responses")))
+    parsed = checkpoint(parse_responses(read_spread(spark, data_dir, "timeline_responses")))
     is_usable = F.col("problem").isNull()
     usable = parsed.where(is_usable).select(*POLLED_COLUMNS)
     rejected = parsed.where(~is_usable).select("response_id", "item_no", "problem", "raw_json")
@@ -89,5 +89,6 @@ def merge_post_archive(
     archive = KeyedTable(spark, root, schemas.POSTS, "post_id")
     if not archive.exists():
         archive.replace(distinct_posts(read_table(spark, data_dir, "posts")))
-    parsed = checkpoint(parse_responses(read_table(spark, data_dir, "timeline_responses")))
-    return merge_posts(archive, latest_polled_posts(parsed)).drop("received_at", "entities")
+    parsed = checkpoint(parse_responses(read_spread(spark, data_dir, "timeline_responses")))
+    polled = checkpoint(latest_polled_posts(parsed))
+    return merge_posts(archive, polled).drop("received_at", "entities")

@@ -8,10 +8,11 @@ from botsieve.functions.text import clean_post
 from botsieve.models.language_detector import fit_language_detector
 from botsieve.operators.language import guess_language
 from botsieve.operators.timeline import distinct_posts, is_repost
-from botsieve.sources.folders import checkpoint, output_folder
 from botsieve.sources.lexicon import read_stop_words
 from botsieve.sources.tables import read_table
+from botsieve.storage.folders import checkpoint, output_folder
 
+DETECTOR = "language_detector"
 # One post in this many is kept from the learner, so that its guesses can be judged.
 HOLD_OUT_EVERY = 5
 
@@ -43,7 +44,7 @@ def learned_language_guess(
     posts = _cleaned(read_table(spark, data_dir, "posts"))
     posts = checkpoint(posts.select("post_id", "lang", held_out, "cleaned"))
     detector = fit_language_detector(posts.where(~F.col("held_out")), "cleaned")
-    detector.save(spark, f"{output_folder(spark, output_dir)}/language_detector")
+    detector.save(spark, f"{output_folder(spark, output_dir)}/{DETECTOR}")
     return detector.guess(posts, "cleaned").drop("cleaned")
 
 

@@ -16,12 +16,13 @@ from botsieve.operators.timeline import (
     share_aggregates,
     summarize,
     timelines,
+    with_post_text,
     with_similarity,
 )
 from botsieve.operators.tokens import word_counts
-from botsieve.sources.folders import output_folder
 from botsieve.sources.lexicon import read_lexicon, read_stem_rules
 from botsieve.sources.tables import read_table, write_table
+from botsieve.storage.folders import output_folder
 
 
 def latest_posts(spark: SparkSession, data_dir: str, depth: int = TRAINING_DEPTH) -> DataFrame:
@@ -58,7 +59,7 @@ def lifetime_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_post_text(spark: SparkSession, data_dir: str, depth: int = TRAINING_DEPTH) -> DataFrame:
     """Join the English originals of each timeline into one cleaned text, newest first."""
     timeline = timelines(read_table(spark, data_dir, "posts"), depth)
-    return summarize(timeline).select("account_id", "n_texts", "tweet_text")
+    return with_post_text(summarize(timeline)).select("account_id", "n_texts", "tweet_text")
 
 
 def clean_post_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,9 @@ from botsieve.operators.labels import lookup_status
 from botsieve.operators.merges import merge_lookups
 from botsieve.operators.requests import distinct_requests, name_directory, resolve
 from botsieve.sources import schemas
-from botsieve.sources.folders import output_folder
-from botsieve.sources.keyed_table import KeyedTable
 from botsieve.sources.tables import read_table
+from botsieve.storage.folders import output_folder
+from botsieve.storage.keyed_table import KeyedTable
 
 
 def current_profiles(

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from botsieve.domain import AS_OF, LABEL, LABELS, ONLINE_DEPTH, RATES, TRAINING_DEPTH, UNKNOWN
 from botsieve.functions.values import verdict
 from botsieve.models.node_forest import read_site_forest
-from botsieve.operators.accounts import feature_rows, feature_rows_at_depths
+from botsieve.operators.accounts import feature_rows
 from botsieve.operators.keyed import first_per_key, with_all_keys
 from botsieve.operators.labels import is_labelled
 from botsieve.operators.profiles import current_profiles
 from botsieve.operators.timeline import distinct_posts, timelines
 from botsieve.operators.training_rows import typed_lines
-from botsieve.sources.folders import checkpoint, output_folder
-from botsieve.sources.keyed_table import KeyedTable
 from botsieve.sources.lexicon import read_lexicon
 from botsieve.sources.tables import read_table, write_table
+from botsieve.storage.folders import checkpoint, output_folder
+from botsieve.storage.keyed_table import KeyedTable
 
 
 def score_account_rows(
@@ -89,8 +89,12 @@ def timeline_depth_effect(
     sizes = distinct_posts(posts).groupBy("account_id").agg(F.count("*").alias("n_posts"))
     profiles = current_profiles(read_table(spark, data_dir, "account_profiles"))
     accounts = checkpoint(profiles.join(sizes.where(F.col("n_posts") > shallow), "account_id"))
-    timeline = timelines(posts, deep, accounts)
-    rows = feature_rows_at_depths(accounts, timeline, depths, read_lexicon(spark, data_dir), as_of)
+    both_cuts = (
+        timelines(posts, deep, accounts)
+        .withColumn("depth", F.explode(F.lit(list(depths))))
+        .where(F.col("recency") <= F.col("depth"))
+    )
+    rows = feature_rows(accounts, both_cuts, read_lexicon(spark, data_dir), as_of, per=["depth"])
     side_by_side = (
         F.max(F.when(F.col("depth") == depth, F.col(name))).alias(f"{name}_{depth}")
         for name in (*RATES, "p_human")

@@ -13,16 +13,16 @@ from botsieve.models.word_vectors import vocabulary
 from botsieve.operators.keyed import union_all
 from botsieve.operators.tokens import TOKEN_COLUMNS, label_token_counts, with_tokens, word_counts
 from botsieve.operators.training_rows import prepared_rows
-from botsieve.sources.folders import checkpoint, output_folder
 from botsieve.sources.lexicon import read_english_stop_words
-from botsieve.sources.tables import read_table, write_table
+from botsieve.sources.tables import read_spread, read_table, write_table
+from botsieve.storage.folders import checkpoint, output_folder
 
 
 def porter_stem_vocabulary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the word-to-stem dictionary of the training texts under Porter's algorithm."""
-    lines = read_table(spark, data_dir, "account_rows")
+    lines = read_spread(spark, data_dir, "account_rows")
     words = word_counts(lines, unicode_words(F.concat_ws(" ", *TEXTS)))
     dictionary = words.select("word", porter_stems(F.array("word"))[0].alias("stem"), "n_uses")
     return write_table(dictionary, f"{output_folder(spark, output_dir)}/porter_stems")
@@ -30,7 +30,7 @@ def porter_stem_vocabulary(
 
 def stemmed_account_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise and stem the description and the post text of each line."""
-    lines = read_table(spark, data_dir, "account_rows")
+    lines = read_spread(spark, data_dir, "account_rows")
     return lines.select("line_no", "id", *(stem_text(text).alias(text) for text in TEXTS))
 
 
@@ -38,7 +38,7 @@ def account_text_tokens(
     spark: SparkSession, data_dir: str, stop_words_first: bool = False
 ) -> DataFrame:
     """Split both texts of each line into the stemmed tokens that word vectors learn from."""
-    lines = read_table(spark, data_dir, "account_rows")
+    lines = read_spread(spark, data_dir, "account_rows")
     tokenized = with_tokens(lines, read_english_stop_words(spark, data_dir), stop_words_first)
     return tokenized.select("line_no", "id", *TOKEN_COLUMNS.values())
 

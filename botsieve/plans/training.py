@@ -7,6 +7,7 @@ from botsieve.concurrency import run_concurrently
 from botsieve.domain import LABEL
 from botsieve.models.account_model import AccountModel, train_model
 from botsieve.models.families import FM, FOREST, LOGISTIC, SITE_SETTING, TREE, Family
+from botsieve.models.forest_export import fit_exportable_forest, node_table
 from botsieve.models.selection import (
     CANDIDATE,
     held_out_predictions,
@@ -17,9 +18,9 @@ from botsieve.models.split import split_rows
 from botsieve.operators.training_rows import prepared_rows
 from botsieve.plans.datasets import TRAINING_FILE, build_account_dataset
 from botsieve.sources.csv_files import read_account_lines, read_training_file
-from botsieve.sources.folders import output_folder
 from botsieve.sources.lexicon import read_english_stop_words
 from botsieve.sources.tables import read_table, write_table
+from botsieve.storage.folders import output_folder
 
 MODEL = "model"
 
@@ -82,6 +83,15 @@ def model_save_reload(
     )
 
 
+def export_site_forest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train a forest with the site's setting and write it as ``forest_nodes``, ready to ship."""
+    split = split_rows(prepared_rows(read_table(spark, data_dir, "account_rows")))
+    nodes = node_table(spark, fit_exportable_forest(split))
+    return write_table(nodes, f"{output_folder(spark, output_dir)}/forest_nodes.parquet")
+
+
 def combined_logistic_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -15,8 +15,8 @@ from botsieve.operators.training_rows import (
 )
 from botsieve.sources import schemas
 from botsieve.sources.csv_files import read_account_lines, read_csv, write_csv
-from botsieve.sources.folders import output_folder
 from botsieve.sources.tables import read_table, write_table
+from botsieve.storage.folders import output_folder
 
 
 def account_csv_roundtrip(

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 
 from botsieve.concurrency import map_concurrently, run_concurrently
 from botsieve.domain import LABEL
-from botsieve.models.families import FM, FOREST, LOGISTIC, TREE, Family
+from botsieve.models.families import FAMILIES, FM, FOREST, LOGISTIC, TREE, Family
 from botsieve.models.logistic_weights import converged_weights
-from botsieve.models.search import Trial, search
+from botsieve.models.search import Trial, search, validation_scores
 from botsieve.models.selection import held_out_predictions, prediction_areas
 from botsieve.models.split import Split, split_rows
 from botsieve.operators.curves import curve_points
 from botsieve.operators.keyed import lookup
 from botsieve.operators.training_rows import prepared_rows
 from botsieve.plans.training import MODEL
-from botsieve.sources.folders import checkpoint, output_folder
 from botsieve.sources.tables import read_table, small_table, write_table
+from botsieve.storage.folders import checkpoint, output_folder
 
 _REPORT = """
     setting_no int, fold int, {setting_columns}, n_fit bigint, n_valid bigint,
@@ -60,6 +60,25 @@ def numeric_fm_search(
     return _search_report(spark, data_dir, output_dir, FM, "step_size double", keep_folds)
 
 
+def log_validation_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, classifier: str = "tree"
+) -> DataFrame:
+    """Log a search's out-of-fold predictions as ``model_scores``, for the evaluation jobs.
+
+    ``classifier`` is ``logistic``, ``tree``, ``forest`` or ``fm``. Each setting is one model.
+    """
+    trials = search(_split(spark, data_dir), FAMILIES[classifier]).trials
+    logged = validation_scores(trials).select(
+        F.col("id").alias("account_id"),
+        F.format_string(f"{classifier}_setting_%d", "setting_no").alias("model_name"),
+        "fold",
+        LABEL,
+        "score",
+    )
+    path = f"{output_folder(spark, output_dir)}/model_scores.parquet"
+    return write_table(logged.hint("rebalance"), path)
+
+
 def numeric_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the penalised logistic settings to convergence, to see which inputs keep their weight."""
     return converged_weights(_split(spark, data_dir))

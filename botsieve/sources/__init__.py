@@ -1 +1 @@
-"""Reading and writing: declared schemas, CSV files, committed folders and keyed tables."""
+"""Reading and writing the input tables and the CSV formats, with declared schemas."""

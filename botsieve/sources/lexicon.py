@@ -1,19 +1,17 @@
 """Stop words and stem rules: two fixed lists that are built into the expressions using them."""
 
 from collections import defaultdict
-from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 from botsieve.domain import ENGLISH
 from botsieve.functions.lancaster import Lexicon, SuffixRule
+from botsieve.operators.language import StopWords
 from botsieve.sources.tables import collect_bounded, read_table
 
 MAX_STOP_WORDS = 100_000
 MAX_STEM_RULES = 10_000
 
-StopWords = Mapping[str, frozenset[str]]
-
 
 def read_stop_words(spark: SparkSession, data_dir: str) -> StopWords:
     """The stop words of each language."""

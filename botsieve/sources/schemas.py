@@ -1,4 +1,4 @@
-"""The declared schemas of the tables, as DDL. Nothing is ever inferred."""
+"""The declared schemas of the input tables, as DDL. Nothing is ever inferred."""
 
 from botsieve.domain import DATASET_COLUMNS
 
@@ -33,16 +33,6 @@ TRAINING_FILE = ", ".join(
 
 ACCOUNT_ROWS = f"line_no bigint, {TRAINING_FILE}"
 
-# A built dataset before it is written as text: the list entry, then the training file's columns.
-DATASET = """
-    entry_no bigint, id bigint, account_type string, screen_name string,
-    follower_count int, friends_count int, listed_count int, statuses_count int,
-    geo_enabled string, verified string, created_at string, has_extended_profile string,
-    default_profile string, default_profile_image string,
-    retweets double, with_url double, with_mention double, avg_cosine double,
-    description string, tweet_text string
-"""
-
 MODEL_SCORES = "account_id bigint, model_name string, fold int, account_type string, score double"
 
 STOP_WORDS = "word string, lang string"

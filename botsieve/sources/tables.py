@@ -25,6 +25,15 @@ def read_table(
     return table
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table for costly work on each row, where its first column is unique.
+
+    A table of fewer files than cores may scan in a single task, so it is spread out first.
+    """
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return table if len(table.inputFiles()) >= cores else table.repartition(cores, table.columns[0])
+
+
 def require_columns(present: Sequence[str], needed: Sequence[str], source: str) -> None:
     """Fail with the names of the needed columns that a source lacks."""
     missing = [name for name in needed if name not in present]

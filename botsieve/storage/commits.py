@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from botsieve.sources.folders import list_names, read_json, write_json
+from botsieve.storage.folders import list_names, read_json, write_json
 
 
 @dataclass(frozen=True)

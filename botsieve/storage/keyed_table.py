@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from botsieve.sources.commits import Commit, CommitFolder
+from botsieve.storage.commits import Commit, CommitFolder
 
 CHANGE_KIND = "change_kind"
 INSERT = "insert"

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from botsieve.domain import TRAINING_DEPTH
 from botsieve.functions.lancaster import Lexicon
 from botsieve.functions.text import squeeze
+from botsieve.operators.keyed import matching
 from botsieve.operators.timeline import (
     clean_texts,
     distinct_posts,
@@ -13,11 +14,12 @@ from botsieve.operators.timeline import (
     post_facts,
     summarize,
     timelines,
+    with_post_text,
     with_similarity,
 )
-from botsieve.sources.folders import checkpoint
-from botsieve.sources.keyed_table import KeyedTable
 from botsieve.sources.lexicon import read_lexicon
+from botsieve.storage.folders import checkpoint
+from botsieve.storage.keyed_table import KeyedTable
 from botsieve.streaming.runner import FILES_PER_BATCH, append_once, read_deliveries, run_stream
 
 TIMELINE_TABLE = """
@@ -77,11 +79,12 @@ def advance_timelines(
     committed together and a replayed batch changes nothing. Per-key stream state would hand all
     of a busy account's batch to one task; here the batch is cut to ``depth`` posts first.
     """
-    arrived = checkpoint(timelines(posts, depth).drop("recency"))
-    touched = stored.join(arrived.select("account_id").distinct(), "account_id")
+    arrived = checkpoint(timelines(posts, depth))
+    accounts = arrived.where(F.col("recency") == 1).select("account_id")
+    touched = matching(stored, accounts, "account_id")
     remembered = touched.select("account_id", F.inline("timeline"), F.lit(False).alias("is_new"))
     candidates = (
-        remembered.unionByName(arrived.withColumn("is_new", F.lit(True)))
+        remembered.unionByName(arrived.drop("recency").withColumn("is_new", F.lit(True)))
         .repartition("account_id")
         .groupBy("account_id", *_REMEMBERED)
         .agg(F.bool_and("is_new").alias("is_new"))
@@ -93,4 +96,4 @@ def advance_timelines(
         F.bool_or("is_new").alias("has_changed"),
     ]
     summary = summarize(keep_newest(candidates, depth), more=more)
-    return with_similarity(summary.where("has_changed"), lexicon)
+    return with_post_text(with_similarity(summary.where("has_changed"), lexicon))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from botsieve.operators.profiles import latest_lookups, succeeded
-from botsieve.sources.keyed_table import KeyedTable
+from botsieve.storage.keyed_table import KeyedTable
 from botsieve.streaming.runner import FILES_PER_BATCH, read_deliveries, run_stream
 
 _SHOWN = ("screen_name", "followers_count", "friends_count", "listed_count", "statuses_count")

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from botsieve.sources import schemas
-from botsieve.sources.commits import CommitFolder
+from botsieve.storage.commits import CommitFolder
 
 FILES_PER_BATCH = 1000
 

@@ -11,10 +11,10 @@ from botsieve.operators.accounts import feature_rows
 from botsieve.operators.requests import answer, distinct_requests, name_directory
 from botsieve.operators.timeline import timelines
 from botsieve.operators.training_rows import typed_lines
-from botsieve.sources.folders import checkpoint
-from botsieve.sources.keyed_table import KeyedTable
 from botsieve.sources.lexicon import read_lexicon
 from botsieve.sources.tables import read_table
+from botsieve.storage.folders import checkpoint
+from botsieve.storage.keyed_table import KeyedTable
 from botsieve.streaming.runner import FILES_PER_BATCH, append_batches, read_deliveries
 
 SCORED_LINES = "line_no bigint, id bigint, scored boolean, p_human double, verdict string"
