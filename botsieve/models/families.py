@@ -1,11 +1,12 @@
 """The four families of classifiers, their fixed parameters and their search grids."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import product
 from typing import Any
 
-from pyspark.ml import Model, classification
+from pyspark.ml import Estimator, Model, classification
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ class Family:
     numeric_input: str
     grid: Mapping[str, tuple]
     rows_per_task: int
+    fitter: Callable[[Estimator, DataFrame], Model]
 
     def settings(self) -> dict[int, Setting]:
         """The grid's settings by ``setting_no`` from 1. The last parameter varies fastest."""
@@ -61,11 +63,27 @@ class Family:
         estimator = self.estimator(featuresCol=features, **{**self.fixed, **tuned})
         if estimator.hasParam("seed"):
             estimator.setSeed(seed)
-        if estimator.hasParam("maxBins"):
-            estimator.setMaxBins(max(estimator.getMaxBins(), _most_categories(train, features)))
         classes = {"ml_attr": {"type": "nominal", "vals": list(LABELS)}}
         label = (F.col(LABEL) == HUMAN).cast("double").alias("label", metadata=classes)
-        return estimator.fit(train.select(features, label))
+        return self.fitter(estimator, train.select(features, label))
+
+
+def _fit_logistic(estimator: classification.LogisticRegression, examples: DataFrame) -> Model:
+    """Given one label only, the binomial form always answers class 1. The other form is right."""
+    model = estimator.fit(examples)
+    if math.isinf(model.intercept):
+        return estimator.setFamily("multinomial").fit(examples)
+    return model
+
+
+def _fit_trees(estimator: Estimator, examples: DataFrame) -> Model:
+    """Trees need a bin, and a row, for each value of a categorical input."""
+    features = estimator.getFeaturesCol()
+    inputs = examples.schema[features].metadata.get("ml_attr", {}).get("attrs", {})
+    categories = max((len(flag["vals"]) for flag in inputs.get("nominal", [])), default=0)
+    if len(examples.select("label").head(categories)) < categories:
+        examples = examples.withMetadata(features, {})
+    return estimator.setMaxBins(max(estimator.getMaxBins(), categories)).fit(examples)
 
 
 LOGISTIC = Family(
@@ -76,6 +94,7 @@ LOGISTIC = Family(
     numeric_input=STANDARDIZED,
     grid={"penalty": (0.0, 0.05, 0.1), "l1_share": (0.0, 0.5, 1.0)},
     rows_per_task=ROWS_PER_LIGHT_TASK,
+    fitter=_fit_logistic,
 )
 TREE = Family(
     "tree",
@@ -85,6 +104,7 @@ TREE = Family(
     numeric_input=INDEXED,
     grid={"max_depth": (3, 5, 8), "impurity": ("gini", "entropy")},
     rows_per_task=ROWS_PER_HEAVY_TASK,
+    fitter=_fit_trees,
 )
 FOREST = Family(
     "forest",
@@ -94,6 +114,7 @@ FOREST = Family(
     numeric_input=INDEXED,
     grid={"max_depth": (3, 5, 8), "n_trees": (10, 50, 100)},
     rows_per_task=ROWS_PER_HEAVY_TASK,
+    fitter=_fit_trees,
 )
 FM = Family(
     "fm",
@@ -103,6 +124,7 @@ FM = Family(
     numeric_input=MINMAX,
     grid={"step_size": (0.001, 0.002, 0.005, 0.01)},
     rows_per_task=ROWS_PER_HEAVY_TASK,
+    fitter=Estimator.fit,
 )
 FAMILIES = {family.name: family for family in (LOGISTIC, TREE, FOREST, FM)}
 
@@ -118,9 +140,3 @@ def effective(setting: Setting) -> Setting:
 def predict(classifier: Model, rows: DataFrame) -> DataFrame:
     """Add ``p_human`` to rows that have the classifier's feature vector."""
     return classifier.transform(rows).withColumn("p_human", vector_to_array("probability")[1])
-
-
-def _most_categories(train: DataFrame, features: str) -> int:
-    """Trees need a bin for every value of a categorical input, however dirty a flag is."""
-    inputs = train.schema[features].metadata.get("ml_attr", {}).get("attrs", {})
-    return max((len(flag["vals"]) for flag in inputs.get("nominal", [])), default=0)

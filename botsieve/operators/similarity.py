@@ -51,8 +51,8 @@ def most_alike_pairs(timeline: DataFrame, lexicon: Lexicon, count: int) -> DataF
     pairs = accounts.select(
         "account_id",
         F.col("posts.post_id").alias("post_ids"),
-        F.posexplode_outer(closest_pairs("posts.text", lexicon, count)).alias("place", "pair"),
-    ).where(F.col("place").isNotNull())
+        F.posexplode(closest_pairs("posts.text", lexicon, count)).alias("place", "pair"),
+    )
     pair = F.col("pair")
     return pairs.select(
         "account_id",

@@ -40,8 +40,7 @@ def with_tokens(
 
 def word_counts(rows: DataFrame, words: Column | str, name: str = "word") -> DataFrame:
     """Each distinct entry of an array column, and ``n_uses``. Tasks count before the shuffle."""
-    # A plain explode makes Catalyst add a filter on the array's size, which computes it twice.
-    entries = rows.select(F.explode_outer(words).alias(name)).where(F.col(name).isNotNull())
+    entries = rows.select(F.explode(words).alias(name))
     return entries.groupBy(name).agg(F.count("*").alias("n_uses"))
 
 

@@ -88,7 +88,11 @@ def rejected_lines(lines: DataFrame, as_of: date = AS_OF) -> DataFrame:
     """The lines that :func:`prepared_rows` leaves out, unchanged, with a ``reason``."""
     firsts = first_lines(typed_lines(lines, as_of))
     firsts = firsts.select("line_no", "n_lines", _fault().alias("fault"))
-    reason = F.when(F.col("n_lines").isNull(), "repeated_id").otherwise(F.col("fault"))
+    reason = (
+        F.when(F.col("id").isNull(), "bad_id")
+        .when(F.col("n_lines").isNull(), "repeated_id")
+        .otherwise(F.col("fault"))
+    )
     judged = lines.join(firsts, "line_no", "left").select(*lines.columns, reason.alias("reason"))
     return judged.where(F.col("reason").isNotNull())
 

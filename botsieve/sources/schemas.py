@@ -26,13 +26,11 @@ TIMELINE_RESPONSES = """
 
 CHECK_REQUESTS = "request_id bigint, requested_at timestamp_ntz, typed_name string"
 
-# The training file is all text but for the account id.
-TRAINING_FILE = ", ".join(
-    f"{name} {'bigint' if name == 'id' else 'string'}" for name in DATASET_COLUMNS
+# The lines of the training file, all text but for their number and the account id.
+ACCOUNT_ROWS = "line_no bigint, id bigint, " + ", ".join(
+    f"{name} string" for name in DATASET_COLUMNS if name != "id"
 )
 
-ACCOUNT_ROWS = f"line_no bigint, {TRAINING_FILE}"
-
 MODEL_SCORES = "account_id bigint, model_name string, fold int, account_type string, score double"
 
 STOP_WORDS = "word string, lang string"

@@ -6,6 +6,7 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -51,6 +52,13 @@ def by_key(rows: DataFrame, key: str, value: str | None = None) -> dict:
     return keyed
 
 
+def pairwise_roc_area(predictions: DataFrame, score: str = "p_human") -> float:
+    """The share of all human-bot pairs that the scores put in order; ties count one half."""
+    rows = predictions.select("account_type", score).collect()
+    humans, bots = ([row[1] for row in rows if row[0] == label] for label in ("human", "bot"))
+    return float(np.sign(np.subtract.outer(humans, bots)).mean() + 1) / 2
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
