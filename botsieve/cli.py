@@ -9,13 +9,13 @@ from typing import get_args
 from pyspark.sql import DataFrame
 
 from botsieve.plans import (
-    checks,
     datasets,
     evaluation,
     exploration,
     features,
     ingestion,
     languages,
+    name_checks,
     posts,
     profiles,
     scoring,
@@ -42,7 +42,7 @@ JOB_MODULES = (
     tuning,
     evaluation,
     scoring,
-    checks,
+    name_checks,
     post_streams,
     profile_streams,
     scoring_streams,

@@ -27,7 +27,7 @@ STANDARDIZED = "numeric_features"
 TEXT = "text_features"
 COMBINED = "combined_features"
 
-# A fitted index travels with every task. A flag with more values than this is a damaged file.
+# A fitted index travels with every task. Flags with more values than this mean a damaged file.
 MAX_FLAG_VALUES = 10_000
 
 _INDEXES = [f"{flag}_index" for flag in FLAGS]
@@ -62,11 +62,11 @@ def fit_preprocessing(
     kind: str, train: DataFrame, stop_words: Collection[str] = (), seed: int = SEED
 ) -> tuple[Preprocessing, DataFrame]:
     """Fit one kind of feature vector on stored rows. Also returns those rows transformed."""
-    flags = () if kind == TEXT else FLAGS
-    n_rows, *n_values = train.agg(F.count("*"), *map(F.approx_count_distinct, flags)).first()
-    if max(n_values, default=0) > MAX_FLAG_VALUES:
-        raise ValueError(f"a flag has over {MAX_FLAG_VALUES} values; have columns shifted?")
-    if n_rows == 0:
+    flags = train.select(F.explode(F.array(*FLAGS)).alias("value"))
+    n_flags, n_values = flags.agg(F.count("*"), F.approx_count_distinct("value", 0.1)).first()
+    if n_values > MAX_FLAG_VALUES:
+        raise ValueError(f"the flags have over {MAX_FLAG_VALUES} values; have columns shifted?")
+    if n_flags == 0:
         preprocessing, _ = fit_preprocessing(kind, _blank_row(train.sparkSession), stop_words, seed)
         return preprocessing, preprocessing.transform(train)
 

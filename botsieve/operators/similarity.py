@@ -7,6 +7,10 @@ from botsieve.functions.lancaster import Lexicon
 from botsieve.functions.stem_sets import closest_pairs, stem_set
 from botsieve.functions.values import share
 
+# Three billion posts have more pairs than 64 bits can count. The mean is still right then, and
+# n_pairs is null.
+_WIDE = "decimal(18, 0)"
+
 
 def history_similarity(facts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Each account's mean cosine over all ordered pairs of its different English texts.
@@ -32,14 +36,15 @@ def history_similarity(facts: DataFrame, lexicon: Lexicon) -> DataFrame:
         (F.sum(weight) * F.sum(weight) - F.sum(weight * weight)).alias("overlap"),
         F.sum(copies).alias("n_texts"),
         F.count_if(copies > 0).alias("n_distinct_texts"),
-        F.sum(copies * copies).alias("equal_pairs"),
+        F.sum(F.when(copies > 1, copies.cast(_WIDE) * (copies - 1))).alias("equal_pairs"),
     )
 
-    n_pairs = F.sum("n_texts") * F.sum("n_texts") - F.sum("equal_pairs")
+    n_texts = F.sum("n_texts")
+    n_pairs = n_texts.cast(_WIDE) * (n_texts - 1) - F.zeroifnull(F.sum("equal_pairs"))
     return stems.groupBy("account_id").agg(
-        F.sum("n_texts").alias("n_texts"),
+        n_texts.alias("n_texts"),
         F.sum("n_distinct_texts").alias("n_distinct_texts"),
-        n_pairs.alias("n_pairs"),
+        n_pairs.try_cast("bigint").alias("n_pairs"),
         F.least(share(F.zeroifnull(F.sum("overlap")), n_pairs), F.lit(1.0)).alias("avg_cosine"),
     )
 

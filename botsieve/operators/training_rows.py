@@ -30,8 +30,9 @@ from botsieve.functions.values import (
     parse_rate,
     parse_timestamp,
 )
-from botsieve.operators.keyed import first_per_key, with_all_keys
+from botsieve.operators.keyed import first_per_key, narrow, with_all_keys
 from botsieve.operators.labels import is_labelled
+from botsieve.storage.folders import checkpoint
 
 _VALUE_CLASSES = ("n_missing", "n_malformed", "n_out_of_range", "n_valid")
 
@@ -93,8 +94,9 @@ def rejected_lines(lines: DataFrame, as_of: date = AS_OF) -> DataFrame:
         .when(F.col("n_lines").isNull(), "repeated_id")
         .otherwise(F.col("fault"))
     )
-    judged = lines.join(firsts, "line_no", "left").select(*lines.columns, reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    judged = lines.join(firsts, "line_no", "left").select("line_no", reason.alias("reason"))
+    reasons = checkpoint(judged.where(F.col("reason").isNotNull()))
+    return narrow(lines, reasons, "line_no").join(reasons, "line_no")
 
 
 def is_train() -> Column:

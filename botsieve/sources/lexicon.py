@@ -4,6 +4,7 @@ from collections import defaultdict
 
 from pyspark.sql import SparkSession
 
+from botsieve.concurrency import map_concurrently
 from botsieve.domain import ENGLISH
 from botsieve.functions.lancaster import Lexicon, SuffixRule
 from botsieve.operators.language import StopWords
@@ -36,4 +37,5 @@ def read_stem_rules(spark: SparkSession, data_dir: str) -> tuple[SuffixRule, ...
 
 def read_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     """The English stop words together with the stem rules."""
-    return Lexicon(read_english_stop_words(spark, data_dir), read_stem_rules(spark, data_dir))
+    readers = read_english_stop_words, read_stem_rules
+    return Lexicon(*map_concurrently(spark, lambda read: read(spark, data_dir), readers))

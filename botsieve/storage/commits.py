@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from botsieve.storage.folders import list_names, read_json, write_json
+from botsieve.storage.folders import exists, list_names, read_json, write_json
 
 
 @dataclass(frozen=True)
@@ -37,6 +37,10 @@ class CommitFolder:
         names = list_names(self._spark, f"{self.root}/_commits")
         return sorted(int(name.removesuffix(".json")) for name in names if name.endswith(".json"))
 
+    def has(self, number: int) -> bool:
+        """Whether this number is committed."""
+        return exists(self._spark, self._record_path(number))
+
     def get(self, number: int) -> Commit:
         """The commit with this number."""
         record = read_json(self._spark, self._record_path(number))

@@ -12,8 +12,14 @@ from botsieve.storage.commits import CommitFolder
 
 FILES_PER_BATCH = 1000
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No row is too late for these jobs, so no watermark frees their state. It is kept on disk, and a
+# batch checkpoints only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def read_deliveries(
@@ -66,7 +72,7 @@ def append_batches(
     results = CommitFolder(spark, f"{folder}/{table}")
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in results.numbers():
+        if results.has(batch_id):
             # The stream's state must still see the rows of a batch whose result is kept.
             batch.write.format("noop").mode("append").save()
             return
@@ -79,16 +85,12 @@ def append_batches(
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with RocksDB state, unless the session has chosen a store.
-
-    No row is too late for these jobs, so no watermark frees their state. It must not have to
-    fit the executors' memory.
-    """
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ON_DISK)
+    """Lend the state settings to a stream that starts now, where the session has no own."""
+    lent = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in lent:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in lent:
+            spark.conf.unset(name)

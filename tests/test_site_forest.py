@@ -7,7 +7,7 @@ from botsieve.models.forest_export import fit_exportable_forest, node_table, wit
 from botsieve.models.node_forest import NodeForest, read_site_forest
 from botsieve.models.split import split_rows
 from botsieve.operators.training_rows import prepared_rows, typed_lines
-from botsieve.plans.checks import site_account_check
+from botsieve.plans.name_checks import site_account_check
 from botsieve.plans.scoring import score_current_accounts
 from botsieve.plans.training import export_site_forest
 from botsieve.sources.tables import read_table

@@ -11,7 +11,7 @@ from botsieve.models.families import TREE
 from botsieve.models.split import split_rows
 from botsieve.operators.training_rows import prepared_rows, typed_lines
 from botsieve.plans import posts
-from botsieve.plans.checks import site_account_check
+from botsieve.plans.name_checks import site_account_check
 from botsieve.plans.profiles import current_profiles
 from botsieve.sources.tables import read_table
 from botsieve.storage.keyed_table import KeyedTable

@@ -14,7 +14,7 @@ from botsieve.models.search import search
 from botsieve.models.selection import held_out_predictions
 from botsieve.models.split import split_rows
 from botsieve.operators.training_rows import is_train, prepared_rows, typed_lines
-from botsieve.plans import checks, evaluation, training, tuning
+from botsieve.plans import evaluation, name_checks, training, tuning
 from botsieve.plans.features import standardized_features
 from botsieve.plans.profiles import resolve_check_requests
 from botsieve.sources.tables import read_table
@@ -195,7 +195,7 @@ def assert_good_answers(spark, answers, data_dir):
     answers = answers.checkpoint()
     key = ["request_id", "account_id"]
     assert_same_rows(answers.select(key), resolve_check_requests(spark, data_dir).select(key))
-    shipped = checks.site_account_check(spark, data_dir)
+    shipped = name_checks.site_account_check(spark, data_dir)
     assert by_key(answers, "request_id", "scored") == {
         row.request_id: row.verdict != "unknown" for row in shipped.collect()
     }
@@ -206,7 +206,7 @@ def assert_good_answers(spark, answers, data_dir):
 
 
 def test_checks_with_the_retrained_forest(spark, medium_dir):
-    assert_good_answers(spark, checks.retrained_site_check(spark, medium_dir), medium_dir)
+    assert_good_answers(spark, name_checks.retrained_site_check(spark, medium_dir), medium_dir)
 
 
 @pytest.mark.slow
@@ -227,6 +227,6 @@ def test_the_comparison_saves_its_winner_for_the_checks(spark, medium_dir, tmp_p
     alone = training.combined_logistic_scores(spark, medium_dir)
     assert_same_rows(predictions("combined", "logistic"), alone)
 
-    answers = checks.best_model_account_check(spark, medium_dir, model_dir=f"{tmp_path}/model")
+    answers = name_checks.best_model_account_check(spark, medium_dir, model_dir=f"{tmp_path}/model")
     assert answers.select("feature_set", "classifier").first() == best[:2]
     assert_good_answers(spark, answers, medium_dir)
