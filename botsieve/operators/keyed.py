@@ -66,7 +66,7 @@ def lookup(
     A key's rows are spread over as many salts as there are shuffle partitions, by the hash of
     ``spread_by``. A table row is copied only for the salts that ask for it, so rare keys cost
     nothing extra. Adaptive skew handling cannot stand in for this: it does not apply when the
-    table comes straight from an aggregation on the key.
+    table comes straight from an aggregation on the key. The keys of ``rows`` are read twice.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))

@@ -11,6 +11,8 @@ from botsieve.sources import schemas
 from botsieve.storage.commits import CommitFolder
 
 FILES_PER_BATCH = 1000
+# By default Spark skips a file that is a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
 
 # No row is too late for these jobs, so no watermark frees their state. It is kept on disk, and a
 # batch checkpoints only what it changed.
@@ -28,7 +30,7 @@ def read_deliveries(
     """The Parquet files that arrive anywhere below ``inbox``, in the table's declared schema."""
     return (
         spark.readStream.schema(schemas.TABLES[table])
-        .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE, recursiveFileLookup=True)
         .parquet(inbox)
     )
 

@@ -92,9 +92,9 @@ def odd_text(random: Random) -> str | None:
     return random.choice([text] * 8 + [None, "the red ponies", "the  red ponies"])
 
 
-def odd_tables() -> dict[str, list[dict]]:
-    """The rows of all growing tables and of a forest, always the same."""
-    random = Random(7)
+def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
+    """The rows of all growing tables and of a forest."""
+    random = Random(seed)
     bodies = [json.dumps(POLLED_ITEMS), " [ ] ", *BAD_BODIES, _ONE_POST.replace("edited", "later")]
     names = ["user1", " @USER2\t", "@@user3", "twin", "É", "é", "", "@", None, "user9", "user11"]
     labels = ["bot", "human"] * 3 + ["Bot", " bot", "", None]

@@ -2,11 +2,13 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from botsieve.cli import jobs
+from botsieve.concurrency import map_concurrently
 from botsieve.plans import sql
-from tests.rows import node
+from tests.rows import node, write_tables
 from tests.support import assert_same_rows, run_sql
 
 JOBS = jobs()
@@ -30,28 +32,25 @@ FIXED_REPORTS = {
 }
 
 
-def assert_matches_statement(spark, name: str, data_dir: str) -> None:
-    expected = run_sql(sql.statement(name), data_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory) -> str:
+    rows = {"forest_nodes": [node(0, 1, 0.5)], "stop_words": [], "stem_rules": []}
+    return write_tables(tmp_path_factory.mktemp("empty"), rows)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert_matches_statement(spark, name, odd_dir)
+def test_on_odd_sample_and_empty_tables(spark, odd_dir, small_dir, empty_dir, name):
+    def run(data_dir: str) -> pa.Table:
+        return JOBS[name](spark, data_dir).toArrow()
 
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, small_dir, name):
-    assert_matches_statement(spark, name, small_dir)
+    folders = [odd_dir, small_dir, empty_dir]
+    *results, on_empty = map_concurrently(spark, run, folders)
+    for data_dir, result in zip(folders, results):
+        assert result.num_rows > 0
+        assert_same_rows(result, run_sql(sql.statement(name), data_dir))
+    assert on_empty.num_rows == FIXED_REPORTS.get(name, 0)
 
 
 @pytest.mark.parametrize("name", SIZE_AWARE)
 def test_on_the_paths_of_large_tables(spark, odd_dir, as_if_large, name):
-    assert_matches_statement(spark, name, odd_dir)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, tables, name):
-    result = JOBS[name](spark, tables(forest_nodes=[node(0, 1, 0.5)], stop_words=[], stem_rules=[]))
-    assert len(result.collect()) == FIXED_REPORTS.get(name, 0)
+    assert_same_rows(JOBS[name](spark, odd_dir), run_sql(sql.statement(name), odd_dir))

@@ -1,5 +1,8 @@
 """Streams give the answers of the batch jobs, whatever the deliveries, stops and replays."""
 
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 
@@ -16,7 +19,7 @@ from botsieve.plans.profiles import current_profiles
 from botsieve.sources.tables import read_table
 from botsieve.storage.keyed_table import KeyedTable
 from botsieve.streaming import post_streams, profile_streams, scoring_streams
-from tests.rows import LEXICON, frame, post
+from tests.rows import LEXICON, day, frame, post
 from tests.support import assert_same_rows, by_key
 
 
@@ -24,14 +27,16 @@ def stream_roughly(job, data_dir: str, table: str, folder: Path, overlap: int =
     """Deliver a table in three overlapping files, with a crash after the first.
 
     The crash comes between writing a batch's output and noting that it is done, so the restart
-    has to run that batch again.
+    has to run that batch again. Each file is dated a month before the previous one.
     """
     rows, inbox = pq.read_table(f"{data_dir}/{table}.parquet"), folder / "inbox"
     size = len(rows) // 3 + 1
     run = partial(job, inbox=str(inbox), output_dir=f"{folder}/out", files_per_batch=1)
     inbox.mkdir()
     for number in range(3):
-        pq.write_table(rows.slice(number * size, size + overlap), inbox / f"{number}.parquet")
+        path, written_at = inbox / f"{number}.parquet", day(-30 * number).timestamp()
+        pq.write_table(rows.slice(number * size, size + overlap), path)
+        os.utime(path, (written_at, written_at))
         if number == 0:
             run()
             for note in (folder / "out/progress/commits").iterdir():
@@ -48,6 +53,25 @@ def test_clean_posts(spark, odd_dir, tmp_path):
     assert "RocksDB" in (tmp_path / "out/progress/offsets/0").read_text()
 
 
+def test_a_stream_with_an_interval_waits_for_more_until_it_is_stopped(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = partial(post_streams.stream_clean_posts, spark, str(inbox), f"{tmp_path}/out")
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(job, every="1 second")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                frame(spark, "posts", [post(1)]).write.parquet(f"{tmp_path}/draft")
+                (tmp_path / "draft").rename(inbox / "later")
+                while query.isActive and not any(p.numInputRows for p in query.recentProgress):
+                    time.sleep(0.1)
+            finally:
+                query.stop()
+    assert by_key(running.result(), "post_id", "english_text") == {1: "the post"}
+
+
 def test_timeline_features(spark, odd_dir, tmp_path):
     job = partial(post_streams.stream_timeline_features, spark, odd_dir)
     streamed = stream_roughly(job, odd_dir, "posts", tmp_path)
