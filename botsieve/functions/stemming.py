@@ -5,7 +5,7 @@ its dictionary is stemmed, behind a per-task cache. Joining a stem table instead
 every word of the corpus twice, on keys as skewed as word frequencies are.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import pyarrow as pa
@@ -26,7 +26,7 @@ cloudpickle.register_pickle_by_value(porter)
 cloudpickle.register_pickle_by_value(lancaster)
 
 
-def porter_stems_udf():
+def porter_stems_udf() -> Callable[[Column | str], Column]:
     """The function behind :func:`porter_stems`, in the form that SQL registration needs."""
 
     def stem_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

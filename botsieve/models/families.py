@@ -86,6 +86,7 @@ def _fit_trees(estimator: Estimator, examples: DataFrame) -> Model:
     return estimator.setMaxBins(max(estimator.getMaxBins(), categories)).fit(examples)
 
 
+# The fixed parameters and the search grid of each family.
 LOGISTIC = Family(
     "logistic",
     classification.LogisticRegression,

@@ -55,7 +55,7 @@ def select_model(
     seed: int = SEED,
 ) -> Selection:
     """The highest test ROC area wins; of equal ones, the earlier feature set and family."""
-    spark, prepared = prepared.sparkSession, checkpoint(prepared)
+    spark = prepared.sparkSession
     numeric_split, text_split = run_concurrently(
         spark, lambda: split_rows(prepared), lambda: split_rows(prepared, with_texts=True)
     )

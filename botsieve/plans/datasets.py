@@ -17,17 +17,11 @@ from botsieve.domain import (
 )
 from botsieve.functions.values import before
 from botsieve.models.language_detector import LanguageDetector
-from botsieve.operators.accounts import (
-    DATASET_SCHEMA,
-    LanguageGuesser,
-    account_dataset,
-    feature_rows,
-)
+from botsieve.operators.accounts import DATASET_SCHEMA, LanguageGuesser, account_dataset
 from botsieve.operators.language import guess_language
 from botsieve.operators.merges import refresh_dataset
-from botsieve.operators.profiles import current_profiles
 from botsieve.operators.resumable import DatasetBuild
-from botsieve.operators.timeline import timelines
+from botsieve.plans.inputs import features_of_all, read_current_profiles
 from botsieve.plans.languages import DETECTOR, learned_language_guess
 from botsieve.sources.csv_files import read_label_list, write_training_file
 from botsieve.sources.lexicon import read_lexicon, read_stop_words
@@ -133,9 +127,7 @@ def online_feature_rows(
     spark: SparkSession, data_dir: str, depth: int = ONLINE_DEPTH, as_of: date = AS_OF
 ) -> DataFrame:
     """Compute the model inputs of every current account, labelled or not."""
-    profiles = current_profiles(read_table(spark, data_dir, "account_profiles"))
-    timeline = timelines(read_table(spark, data_dir, "posts"), depth)
-    rows = feature_rows(profiles, timeline, read_lexicon(spark, data_dir), as_of)
+    rows = features_of_all(read_current_profiles(spark, data_dir), data_dir, depth, as_of)
     return rows.select("account_id", *NUMBERS, *FLAGS, *TEXTS)
 
 

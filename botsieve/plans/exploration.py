@@ -16,7 +16,8 @@ from botsieve.operators.statistics import (
     feature_values,
     quantile_edges,
 )
-from botsieve.operators.training_rows import first_lines, prepared_rows, typed_lines
+from botsieve.operators.training_rows import first_lines, typed_lines
+from botsieve.plans.inputs import read_prepared
 from botsieve.sources.tables import read_table
 
 _CATEGORIES = (LABEL, *FLAGS)
@@ -40,7 +41,7 @@ def split_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the size and class balance of the train and test rows and of each fold."""
     subsets = F.array_compact(F.array("split", F.concat(F.lit("fold_"), "fold")))
     counts = (
-        _prepared(spark, data_dir)
+        read_prepared(spark, data_dir)
         .select(LABEL, F.explode(subsets).alias("subset"))
         .groupBy("subset")
         .agg(*label_aggregates())
@@ -87,20 +88,16 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_quantiles(spark: SparkSession, data_dir: str, bins: int = 32) -> DataFrame:
     """Approximate the distribution of each number, for bots and for humans, by bin edges."""
-    return quantile_edges(_prepared(spark, data_dir), NUMBERS, bins)
+    return quantile_edges(read_prepared(spark, data_dir), NUMBERS, bins)
 
 
 def feature_roc_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how well each number alone tells humans from bots, as a baseline for models."""
-    measured = areas(feature_values(_prepared(spark, data_dir), NUMBERS, "score"), ["feature"])
+    measured = areas(feature_values(read_prepared(spark, data_dir), NUMBERS, "score"), ["feature"])
     complete = with_all_keys(measured, feature=NUMBERS).fillna(0, ["n_human", "n_bot"])
     return complete.select("feature", "n_human", "n_bot", "roc_area")
 
 
-def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepared_rows(read_table(spark, data_dir, "account_rows"))
-
-
 def _coded_accounts(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     accounts = first_lines(typed_lines(read_table(spark, data_dir, "account_rows")))
     labelled = accounts.where(is_labelled()).select("id", *_CATEGORIES, *more)

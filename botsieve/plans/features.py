@@ -17,18 +17,18 @@ from botsieve.models.preprocessing import (
     fit_preprocessing,
     index_labels,
 )
-from botsieve.models.split import split_rows
 from botsieve.operators.keyed import union_all
 from botsieve.operators.statistics import category_numbers
-from botsieve.operators.training_rows import is_train, prepared_rows
+from botsieve.operators.training_rows import is_train
+from botsieve.plans.inputs import read_prepared, read_split
 from botsieve.sources.lexicon import read_english_stop_words
-from botsieve.sources.tables import read_table, write_table
+from botsieve.sources.tables import write_table
 from botsieve.storage.folders import checkpoint, output_folder
 
 
 def category_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Number the values of the label and of each flag by train frequency, as ``category_index``."""
-    train = _prepared(spark, data_dir).where(is_train())
+    train = read_prepared(spark, data_dir).where(is_train())
     index = category_numbers(train, [LABEL, *FLAGS], [F.desc("n_rows"), "category"])
     return write_table(index, f"{output_folder(spark, output_dir)}/category_index")
 
@@ -69,7 +69,7 @@ def combined_feature_vectors(
     What was fitted goes to ``preprocessing``, and the rows to ``features``, partitioned by split.
     """
     folder = output_folder(spark, output_dir)
-    split = split_rows(_prepared(spark, data_dir), with_texts=True)
+    split = read_split(spark, data_dir, with_texts=True)
     stop_words = read_english_stop_words(spark, data_dir)
     preprocessing, train = fit_preprocessing(COMBINED, split.train, stop_words)
     vectors = [vector_to_array(kind).alias(kind) for kind in (STANDARDIZED, TEXT)]
@@ -85,12 +85,8 @@ def combined_feature_vectors(
     return features
 
 
-def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepared_rows(read_table(spark, data_dir, "account_rows"))
-
-
 def _encoded(spark: SparkSession, data_dir: str, kind: str) -> tuple[Preprocessing, DataFrame]:
     """The fitted preprocessing, and all prepared rows with its vector as the array ``features``."""
-    rows = checkpoint(_prepared(spark, data_dir).drop(*TEXTS))
+    rows = checkpoint(read_prepared(spark, data_dir).drop(*TEXTS))
     fitted, _ = fit_preprocessing(kind, rows.where(is_train()))
     return fitted, fitted.transform(rows).withColumn("features", vector_to_array(kind))

@@ -9,11 +9,12 @@ from botsieve.domain import AS_OF, CUTOFF, ONLINE_DEPTH
 from botsieve.functions.sql import register_functions
 from botsieve.functions.text import clean_description
 from botsieve.functions.values import before
-from botsieve.operators import profiles
 from botsieve.operators.as_of import features_as_of
 from botsieve.operators.labels import lookup_status
 from botsieve.operators.merges import merge_lookups
+from botsieve.operators.profiles import without_failed
 from botsieve.operators.requests import distinct_requests, name_directory, resolve
+from botsieve.plans.inputs import read_current_profiles
 from botsieve.sources import schemas
 from botsieve.sources.tables import read_table
 from botsieve.storage.folders import output_folder
@@ -35,12 +36,12 @@ def current_profiles(
     if not table.exists():
         merge_lookups(table, lookups.where(is_old))
     merge_lookups(table, lookups.where(~is_old))
-    return profiles.without_failed(table.read())
+    return without_failed(table.read())
 
 
 def clean_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip emoji, links and mentions from the description of every current profile."""
-    current = profiles.current_profiles(read_table(spark, data_dir, "account_profiles"))
+    current = read_current_profiles(spark, data_dir)
     return current.select("account_id", clean_description("description").alias("description"))
 
 
@@ -55,7 +56,7 @@ def sql_account_features(spark: SparkSession, data_dir: str, as_of: date = AS_OF
         FROM {current}
         """,
         args={"as_of": as_of},
-        current=profiles.current_profiles(read_table(spark, data_dir, "account_profiles")),
+        current=read_current_profiles(spark, data_dir),
     )
 
 

@@ -11,9 +11,9 @@ from botsieve.models.node_forest import read_site_forest
 from botsieve.operators.accounts import feature_rows
 from botsieve.operators.keyed import first_per_key, with_all_keys
 from botsieve.operators.labels import is_labelled
-from botsieve.operators.profiles import current_profiles
 from botsieve.operators.timeline import distinct_posts, timelines
 from botsieve.operators.training_rows import typed_lines
+from botsieve.plans.inputs import features_of_all, features_of_some, read_current_profiles
 from botsieve.sources.lexicon import read_lexicon
 from botsieve.sources.tables import read_table, write_table
 from botsieve.storage.folders import checkpoint, output_folder
@@ -38,9 +38,7 @@ def score_current_accounts(
     as_of: date = AS_OF,
 ) -> DataFrame:
     """Give every current account a verdict. Each sweep replaces the table ``verdicts`` at once."""
-    profiles = current_profiles(read_table(spark, data_dir, "account_profiles"))
-    timeline = timelines(read_table(spark, data_dir, "posts"), depth)
-    rows = feature_rows(profiles, timeline, read_lexicon(spark, data_dir), as_of)
+    rows = features_of_all(read_current_profiles(spark, data_dir), data_dir, depth, as_of)
     scored = read_site_forest(spark, data_dir).score(rows)
     sweep = scored.select("account_id", "screen_name", "p_human", "verdict")
     root = f"{output_folder(spark, output_dir)}/verdicts"
@@ -53,10 +51,8 @@ def shipped_model_audit(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     """Test the shipped forest against freshly crawled labels: verdicts by true label."""
     entries = read_table(spark, data_dir, "account_labels")
     labels = first_per_key(entries, "account_id", ["entry_no"]).where(is_labelled())
-    profiles = current_profiles(read_table(spark, data_dir, "account_profiles"))
-    accounts = checkpoint(profiles.join(labels, "account_id"))
-    timeline = timelines(read_table(spark, data_dir, "posts"), TRAINING_DEPTH, accounts)
-    rows = feature_rows(accounts, timeline, read_lexicon(spark, data_dir), as_of)
+    accounts = read_current_profiles(spark, data_dir).join(labels, "account_id")
+    rows = features_of_some(accounts, data_dir, TRAINING_DEPTH, as_of)
     cells = (
         read_site_forest(spark, data_dir)
         .score(rows)
@@ -87,7 +83,7 @@ def timeline_depth_effect(
     """
     posts, depths = read_table(spark, data_dir, "posts"), (shallow, deep)
     sizes = distinct_posts(posts).groupBy("account_id").agg(F.count("*").alias("n_posts"))
-    profiles = current_profiles(read_table(spark, data_dir, "account_profiles"))
+    profiles = read_current_profiles(spark, data_dir)
     accounts = checkpoint(profiles.join(sizes.where(F.col("n_posts") > shallow), "account_id"))
     both_cuts = (
         timelines(posts, deep, accounts)

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from botsieve.domain import TEXTS
 from botsieve.functions.stemming import porter_stems, stem_text
 from botsieve.functions.text import unicode_words
-from botsieve.models.split import Split, split_rows
+from botsieve.models.split import Split
 from botsieve.models.text_vectors import TextVectors, fit_text_vectors
 from botsieve.models.word_vectors import vocabulary
 from botsieve.operators.keyed import union_all
 from botsieve.operators.tokens import TOKEN_COLUMNS, label_token_counts, with_tokens, word_counts
-from botsieve.operators.training_rows import prepared_rows
+from botsieve.plans.inputs import read_prepared, read_split
 from botsieve.sources.lexicon import read_english_stop_words
-from botsieve.sources.tables import read_spread, read_table, write_table
+from botsieve.sources.tables import read_spread, write_table
 from botsieve.storage.folders import checkpoint, output_folder
 
 
@@ -45,7 +45,7 @@ def account_text_tokens(
 
 def token_counts_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often, and by how many bots and humans, each token is used."""
-    prepared = prepared_rows(read_table(spark, data_dir, "account_rows"))
+    prepared = read_prepared(spark, data_dir)
     return label_token_counts(with_tokens(prepared, read_english_stop_words(spark, data_dir)))
 
 
@@ -88,7 +88,7 @@ def account_text_vectors(
 def _fit_and_save(
     spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> tuple[Split, TextVectors, DataFrame]:
-    split = split_rows(prepared_rows(read_table(spark, data_dir, "account_rows")), with_texts=True)
+    split = read_split(spark, data_dir, with_texts=True)
     model, train = fit_text_vectors(split.train, read_english_stop_words(spark, data_dir))
     model.save(spark, f"{output_folder(spark, output_dir)}/text_vectors")
     return split, model, train

@@ -17,9 +17,10 @@ from botsieve.models.selection import (
 from botsieve.models.split import split_rows
 from botsieve.operators.training_rows import prepared_rows
 from botsieve.plans.datasets import TRAINING_FILE, build_account_dataset
+from botsieve.plans.inputs import read_split
 from botsieve.sources.csv_files import read_account_lines, read_training_file
 from botsieve.sources.lexicon import read_english_stop_words
-from botsieve.sources.tables import read_table, write_table
+from botsieve.sources.tables import write_table
 from botsieve.storage.folders import output_folder
 
 MODEL = "model"
@@ -72,7 +73,7 @@ def model_save_reload(
 ) -> DataFrame:
     """Save the site's forest as ``model``, and score the test rows with it and with its copy."""
     folder = f"{output_folder(spark, output_dir)}/{MODEL}"
-    split = split_rows(prepared_rows(read_table(spark, data_dir, "account_rows")))
+    split = read_split(spark, data_dir)
     model = train_model(split, "numeric", FOREST, SITE_SETTING)
     model.save(spark, folder)
     reloaded = AccountModel.load(spark, folder).score(split.test.drop(LABEL))
@@ -87,7 +88,7 @@ def export_site_forest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train a forest with the site's setting and write it as ``forest_nodes``, ready to ship."""
-    split = split_rows(prepared_rows(read_table(spark, data_dir, "account_rows")))
+    split = read_split(spark, data_dir)
     nodes = node_table(spark, fit_exportable_forest(split))
     return write_table(nodes, f"{output_folder(spark, output_dir)}/forest_nodes.parquet")
 
@@ -151,7 +152,7 @@ def text_fm_scores(
 def _held_out_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None, feature_set: str, family: Family
 ) -> DataFrame:
-    split = split_rows(prepared_rows(read_table(spark, data_dir, "account_rows")), with_texts=True)
+    split = read_split(spark, data_dir, with_texts=True)
     stop_words = read_english_stop_words(spark, data_dir)
     model = train_model(split, feature_set, family, stop_words=stop_words)
     return _write_with_areas(held_out_predictions(model, split), output_folder(spark, output_dir))

@@ -1,4 +1,4 @@
-"""Jobs that export, type, check and prepare the training file."""
+"""Jobs that import, export, type, check and prepare the training file."""
 
 from datetime import date
 
@@ -14,11 +14,16 @@ from botsieve.operators.training_rows import (
     validation_report,
 )
 from botsieve.sources import schemas
-from botsieve.sources.csv_files import read_account_lines, read_csv, write_csv
+from botsieve.sources.csv_files import read_account_lines, read_csv, read_training_file, write_csv
 from botsieve.sources.tables import read_table, write_table
 from botsieve.storage.folders import output_folder
 
 
+def import_training_file(spark: SparkSession, data_dir: str, training_file: str) -> DataFrame:
+    """Store a CSV training file as the table ``account_rows`` of an input folder without one."""
+    return write_table(read_training_file(spark, training_file), f"{data_dir}/account_rows.parquet")
+
+
 def account_csv_roundtrip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -14,12 +14,11 @@ from botsieve.models.families import FAMILIES, FM, FOREST, LOGISTIC, TREE, Famil
 from botsieve.models.logistic_weights import converged_weights
 from botsieve.models.search import Trial, search, validation_scores
 from botsieve.models.selection import held_out_predictions, prediction_areas
-from botsieve.models.split import Split, split_rows
 from botsieve.operators.curves import curve_points
 from botsieve.operators.keyed import lookup
-from botsieve.operators.training_rows import prepared_rows
+from botsieve.plans.inputs import read_split
 from botsieve.plans.training import MODEL
-from botsieve.sources.tables import read_table, small_table, write_table
+from botsieve.sources.tables import small_table, write_table
 from botsieve.storage.folders import checkpoint, output_folder
 
 _REPORT = """
@@ -67,7 +66,7 @@ def log_validation_scores(
 
     ``classifier`` is ``logistic``, ``tree``, ``forest`` or ``fm``. Each setting is one model.
     """
-    trials = search(_split(spark, data_dir), FAMILIES[classifier]).trials
+    trials = search(read_split(spark, data_dir), FAMILIES[classifier]).trials
     logged = validation_scores(trials).select(
         F.col("id").alias("account_id"),
         F.format_string(f"{classifier}_setting_%d", "setting_no").alias("model_name"),
@@ -81,12 +80,12 @@ def log_validation_scores(
 
 def numeric_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the penalised logistic settings to convergence, to see which inputs keep their weight."""
-    return converged_weights(_split(spark, data_dir))
+    return converged_weights(read_split(spark, data_dir))
 
 
 def logistic_training_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each train row its point on the curves of the tuned logistic model."""
-    split = _split(spark, data_dir)
+    split = read_split(spark, data_dir)
     scored = search(split, LOGISTIC).model.score(split.train)
     scores = checkpoint(scored.select("id", LABEL, F.col("p_human").alias("score")))
     rates = ("fpr", "recall", "precision", "f_measure")
@@ -96,10 +95,6 @@ def logistic_training_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("id", LABEL, "threshold", *rates)
 
 
-def _split(spark: SparkSession, data_dir: str) -> Split:
-    return split_rows(prepared_rows(read_table(spark, data_dir, "account_rows")))
-
-
 def _search_report(
     spark: SparkSession,
     data_dir: str,
@@ -108,7 +103,7 @@ def _search_report(
     setting_columns: str,
     keep_folds: bool,
 ) -> DataFrame:
-    folder, split = output_folder(spark, output_dir), _split(spark, data_dir)
+    folder, split = output_folder(spark, output_dir), read_split(spark, data_dir)
     result = search(split, family, keep_folds)
 
     def test() -> dict[str, float | None]:

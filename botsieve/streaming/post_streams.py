@@ -9,7 +9,6 @@ from botsieve.functions.text import squeeze
 from botsieve.operators.keyed import matching
 from botsieve.operators.timeline import (
     clean_texts,
-    distinct_posts,
     keep_newest,
     post_facts,
     summarize,
@@ -20,7 +19,13 @@ from botsieve.operators.timeline import (
 from botsieve.sources.lexicon import read_lexicon
 from botsieve.storage.folders import checkpoint
 from botsieve.storage.keyed_table import KeyedTable
-from botsieve.streaming.runner import FILES_PER_BATCH, append_once, read_deliveries, run_stream
+from botsieve.streaming.runner import (
+    FILES_PER_BATCH,
+    append_once,
+    first_deliveries,
+    read_deliveries,
+    run_stream,
+)
 
 TIMELINE_TABLE = """
     account_id bigint, n_posts bigint, newest_post_id bigint, oldest_post_id bigint,
@@ -44,7 +49,7 @@ def stream_clean_posts(
     The stream remembers post ids, and nothing else of a post.
     """
     posts = read_deliveries(spark, inbox, "posts", files_per_batch)
-    facts = clean_texts(distinct_posts(post_facts(posts)))
+    facts = clean_texts(first_deliveries(post_facts(posts), "post_id"))
     cleaned = facts.withColumn("english_text", squeeze("text")).drop("is_english", "text")
     return append_once(cleaned, output_dir, "clean_posts", every)
 

@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -35,6 +37,20 @@ def read_deliveries(
     )
 
 
+def first_deliveries(rows: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` of a stream once, however late it comes again.
+
+    Unlike on a table, ``dropDuplicates`` on a stream shuffles every copy. So each task first thins
+    out its own, and a flood of one row does not land on a single task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates([key])
+
+
 def run_stream(
     spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None = None
 ) -> None:

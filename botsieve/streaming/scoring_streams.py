@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from botsieve.domain import AS_OF, LABEL, ONLINE_DEPTH
 from botsieve.models.account_model import AccountModel
 from botsieve.models.node_forest import read_site_forest
-from botsieve.operators.accounts import feature_rows
-from botsieve.operators.requests import answer, distinct_requests, name_directory
-from botsieve.operators.timeline import timelines
+from botsieve.operators.requests import answer, name_directory, with_name_key
 from botsieve.operators.training_rows import typed_lines
-from botsieve.sources.lexicon import read_lexicon
+from botsieve.plans.inputs import features_of_all
 from botsieve.sources.tables import read_table
 from botsieve.storage.folders import checkpoint
 from botsieve.storage.keyed_table import KeyedTable
-from botsieve.streaming.runner import FILES_PER_BATCH, append_batches, read_deliveries
+from botsieve.streaming.runner import (
+    FILES_PER_BATCH,
+    append_batches,
+    first_deliveries,
+    read_deliveries,
+)
 
 SCORED_LINES = "line_no bigint, id bigint, scored boolean, p_human double, verdict string"
 SCORED_NAMES = "name_key string, account_id bigint, p_human double"
@@ -62,8 +65,7 @@ def stream_account_check(
     names = KeyedTable(spark, f"{output_dir}/scored_names", SCORED_NAMES, "name_key")
     if rescore or not names.exists():
         profiles = name_directory(read_table(spark, data_dir, "account_profiles"))
-        timeline = timelines(read_table(spark, data_dir, "posts"), ONLINE_DEPTH)
-        rows = feature_rows(profiles, timeline, read_lexicon(spark, data_dir), as_of)
+        rows = features_of_all(profiles, data_dir, ONLINE_DEPTH, as_of)
         names.replace(read_site_forest(spark, data_dir).score(rows))
     scored_names = names.read()
 
@@ -71,5 +73,6 @@ def stream_account_check(
         # The lookup reads its rows twice, but a stateful batch should be computed only once.
         return answer(checkpoint(requests), scored_names)
 
-    requests = distinct_requests(read_deliveries(spark, inbox, "check_requests", files_per_batch))
-    return append_batches(requests, respond, ANSWERS, output_dir, "answers", every)
+    requests = read_deliveries(spark, inbox, "check_requests", files_per_batch)
+    fresh = first_deliveries(with_name_key(requests), "request_id")
+    return append_batches(fresh, respond, ANSWERS, output_dir, "answers", every)

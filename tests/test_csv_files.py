@@ -7,8 +7,12 @@ from random import Random
 import pytest
 
 from botsieve.domain import DATASET_COLUMNS
-from botsieve.plans.training_file import prepare_training_table
-from botsieve.sources.csv_files import read_csv, read_label_list, read_training_file, write_csv
+from botsieve.plans.training_file import (
+    import_training_file,
+    prepare_training_table,
+    typed_account_rows,
+)
+from botsieve.sources.csv_files import read_csv, read_label_list, write_csv
 from botsieve.sources.tables import small_table
 from tests.odd_tables import odd_tables
 from tests.rows import line
@@ -64,7 +68,8 @@ def test_another_header_fails_the_read(spark, tmp_path):
 def test_lines_are_numbered_by_file_name_and_place(spark, tmp_path, as_if_large):
     write_plain_csv(tmp_path / "b.csv", DATASET_COLUMNS, [line(no) for no in range(11, 200)])
     write_plain_csv(tmp_path / "a.csv", DATASET_COLUMNS, [line(no) for no in range(1, 11)])
-    numbers = by_key(read_training_file(spark, str(tmp_path)), "line_no", "id")
+    import_training_file(spark, f"{tmp_path}/tables", f"{tmp_path}/*.csv")
+    numbers = by_key(typed_account_rows(spark, f"{tmp_path}/tables"), "line_no", "id")
     assert numbers == {no: no for no in range(1, 200)}
 
 

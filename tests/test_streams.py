@@ -19,6 +19,7 @@ from botsieve.plans.profiles import current_profiles
 from botsieve.sources.tables import read_table
 from botsieve.storage.keyed_table import KeyedTable
 from botsieve.streaming import post_streams, profile_streams, scoring_streams
+from botsieve.streaming.runner import first_deliveries, read_deliveries
 from tests.rows import LEXICON, day, frame, post
 from tests.support import assert_same_rows, by_key
 
@@ -53,6 +54,16 @@ def test_clean_posts(spark, odd_dir, tmp_path):
     assert "RocksDB" in (tmp_path / "out/progress/offsets/0").read_text()
 
 
+def test_a_flood_of_copies_is_thinned_before_it_reaches_the_state(spark, tables):
+    inbox = tables(posts=[post(1)] * 50_000 + [post(2)])
+    rows = first_deliveries(read_deliveries(spark, f"{inbox}/posts.*", "posts"), "post_id")
+    query = rows.writeStream.format("noop").trigger(availableNow=True).start()
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 2
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_stream_with_an_interval_waits_for_more_until_it_is_stopped(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
