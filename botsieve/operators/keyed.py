@@ -13,8 +13,8 @@ BROADCAST_ROWS = 2_000_000
 def first_per_key(rows: DataFrame, key: str, order: Sequence[str], *more: Column) -> DataFrame:
     """Each key's row with the lowest ``order``, and ``more`` aggregates of the key's rows.
 
-    Rows that tie in ``order`` must be copies. As an aggregate, unlike a window, this reduces a
-    hot key to one row per task before the shuffle.
+    Rows that tie in ``order`` must be copies. Each task reduces a key to one row before the
+    shuffle, so a hot key costs no more than any other.
     """
     return _pick_per_key(F.min_by, rows, key, order, more)
 

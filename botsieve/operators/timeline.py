@@ -1,4 +1,10 @@
-"""Posts, the timeline of an account's newest posts, and the features of a timeline."""
+"""Posts, the timeline of an account's newest posts, and the features of a timeline.
+
+Both windows here end in a filter on the row number, which Spark runs as a partial group limit:
+every task cuts its own groups before the shuffle. So no task receives all copies of a post or an
+account's whole history. That holds for timeline depths up to
+``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000 by default.
+"""
 
 from collections.abc import Sequence
 
@@ -13,8 +19,12 @@ from botsieve.operators.keyed import narrow
 
 
 def distinct_posts(posts: DataFrame) -> DataFrame:
-    """Each post once. Keyed by post id, so the work is even however uneven the authors are."""
-    return posts.dropDuplicates(["post_id"])
+    """Each post once. Keyed by post id, so the work is even however uneven the authors are.
+
+    Each task sends one copy at most. On rows with text, this is faster than ``dropDuplicates``.
+    """
+    copy_no = F.row_number().over(Window.partitionBy("post_id").orderBy("post_id"))
+    return posts.withColumn("copy_no", copy_no).where(F.col("copy_no") == 1).drop("copy_no")
 
 
 def is_repost() -> Column:
@@ -47,9 +57,7 @@ def post_facts(posts: DataFrame) -> DataFrame:
 def keep_newest(posts: DataFrame, depth: int) -> DataFrame:
     """Of distinct posts, each account's ``depth`` newest, with ``recency`` counting from 1.
 
-    Spark turns the rank filter into a partial group limit (for depths below
-    ``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000 by default): every task keeps
-    ``depth`` posts per account before the shuffle, so no task receives a whole history.
+    Each task sends ``depth`` posts per account at most.
     """
     newest_first = Window.partitionBy("account_id").orderBy(F.desc("created_at"), F.desc("post_id"))
     ranked = posts.withColumn("recency", F.row_number().over(newest_first))

@@ -70,9 +70,11 @@ def test_a_list_that_outgrows_its_bound_is_refused(spark):
         collect_bounded(spark.range(4), 3, "rows")
 
 
-def test_timelines_are_cut_before_the_shuffle_by_account(spark, small_dir):
-    plan = plan_of(JOBS["latest_posts"](spark, small_dir))
-    assert re.search(r"hashpartitioning\(account_id.*\n.*WindowGroupLimit .*130, Partial", plan)
+@pytest.mark.parametrize("name", ["latest_posts", "avg_post_similarity", "online_feature_rows"])
+def test_copies_and_timelines_are_cut_before_their_shuffles(spark, small_dir, name):
+    plan = plan_of(JOBS[name](spark, small_dir))
+    assert re.search(r"hashpartitioning\(post_id.*\n.*WindowGroupLimit .* 1, Partial", plan)
+    assert re.search(r"hashpartitioning\(account_id.*\n.*WindowGroupLimit .* \d{3}, Partial", plan)
 
 
 def test_feature_rows_scan_posts_once_and_shuffle_them_twice(spark, small_dir, as_if_large):
