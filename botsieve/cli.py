@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import get_args
@@ -85,6 +86,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     options = vars(build_parser().parse_args(argv))
     job, master, result_path, shown = map(options.pop, ("job", "master", "result", "show"))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("botsieve").setLevel(logging.INFO)
     result = job(get_session(master), **options)
     if result_path is None:
         result.show(shown)

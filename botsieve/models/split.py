@@ -1,5 +1,6 @@
 """Prepared rows, laid out for training."""
 
+import logging
 import math
 from dataclasses import dataclass, replace
 
@@ -14,6 +15,8 @@ ROWS_PER_HEAVY_TASK = 750
 ROWS_PER_LIGHT_TASK = 15_000
 MAX_ROWS_PER_TASK = 100_000
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Split:
@@ -51,6 +54,7 @@ def split_rows(prepared: DataFrame, with_texts: bool = False) -> Split:
     sizes = dict(stored.groupBy("fold").count().collect())
     n_test = sizes.pop(None, 0)
     split = Split(stored.where(is_train()), stored.where(~is_train()), sizes, n_test)
+    _log.info("%d train and %d test accounts", split.n_train, split.n_test)
     rows_per_task = ROWS_PER_HEAVY_TASK if with_texts else ROWS_PER_LIGHT_TASK
     return replace(split, train=split.arranged(split.train, rows_per_task))
 

@@ -43,6 +43,8 @@ class DatasetBuild:
         """Split the inputs into batches, unless an earlier run has."""
         if self._inputs.numbers():
             return
+        if batches < 1:
+            raise ValueError("a build needs at least one batch")
         profiles = checkpoint(labelled_profiles(labels, lookups))
         facts = narrow(post_facts(posts), profiles, "account_id")
         tables = {"labels": labels, "profiles": profiles, "facts": facts}

@@ -151,7 +151,7 @@ def _build(
     depth: int,
     guesser: LanguageGuesser | None,
 ) -> DataFrame:
-    folder = output_folder(spark, output_dir)
+    folder = output_folder(spark, output_dir, new=["dataset", TRAINING_FILE])
     lexicon = read_lexicon(spark, data_dir)
     rows = account_dataset(*_crawl(spark, data_dir, label_list), lexicon, depth, guesser)
     dataset = write_table(rows, f"{folder}/dataset")

@@ -68,7 +68,7 @@ def combined_feature_vectors(
 
     What was fitted goes to ``preprocessing``, and the rows to ``features``, partitioned by split.
     """
-    folder = output_folder(spark, output_dir)
+    folder = output_folder(spark, output_dir, new=["features", "preprocessing"])
     split = read_split(spark, data_dir, with_texts=True)
     stop_words = read_english_stop_words(spark, data_dir)
     preprocessing, train = fit_preprocessing(COMBINED, split.train, stop_words)

@@ -81,6 +81,8 @@ def timeline_depth_effect(
 
     Only accounts with more than ``shallow`` posts are listed; the others cannot differ.
     """
+    if shallow >= deep:
+        raise ValueError("shallow must be less than deep")
     posts, depths = read_table(spark, data_dir, "posts"), (shallow, deep)
     sizes = distinct_posts(posts).groupBy("account_id").agg(F.count("*").alias("n_posts"))
     profiles = read_current_profiles(spark, data_dir)

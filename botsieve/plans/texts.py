@@ -88,7 +88,8 @@ def account_text_vectors(
 def _fit_and_save(
     spark: SparkSession, data_dir: str, output_dir: str | None
 ) -> tuple[Split, TextVectors, DataFrame]:
+    folder = output_folder(spark, output_dir, new=["text_vectors"])
     split = read_split(spark, data_dir, with_texts=True)
     model, train = fit_text_vectors(split.train, read_english_stop_words(spark, data_dir))
-    model.save(spark, f"{output_folder(spark, output_dir)}/text_vectors")
+    model.save(spark, f"{folder}/text_vectors")
     return split, model, train

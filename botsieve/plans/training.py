@@ -1,4 +1,8 @@
-"""Jobs that train classifiers and judge them on held-out accounts."""
+"""Jobs that train classifiers and judge them on held-out accounts.
+
+The jobs for one classifier and feature set write ``predictions``, and their ROC and
+precision-recall areas as ``areas``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +41,7 @@ def train_and_select_model(
     The returned table goes to ``comparison`` and all test predictions to ``predictions``.
     ``training_file`` names CSV to use in place of the table ``account_rows``.
     """
-    folder = output_folder(spark, output_dir)
+    folder = output_folder(spark, output_dir, new=["comparison", "predictions"])
     prepared = prepared_rows(read_account_lines(spark, data_dir, training_file))
     selection = select_model(prepared, read_english_stop_words(spark, data_dir))
     comparison, *_ = run_concurrently(
@@ -54,7 +58,7 @@ def crawl_to_model(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Writes ``training_file`` and trains from it; then ``model``, ``predictions`` and ``areas``.
     """
-    folder = output_folder(spark, output_dir)
+    folder = output_folder(spark, output_dir, new=["predictions", "areas"])
     build_account_dataset(spark, data_dir, folder)
     split = split_rows(prepared_rows(read_training_file(spark, f"{folder}/{TRAINING_FILE}")))
     model = train_model(split, "numeric", FOREST, SITE_SETTING)
@@ -88,9 +92,9 @@ def export_site_forest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Train a forest with the site's setting and write it as ``forest_nodes``, ready to ship."""
-    split = read_split(spark, data_dir)
-    nodes = node_table(spark, fit_exportable_forest(split))
-    return write_table(nodes, f"{output_folder(spark, output_dir)}/forest_nodes.parquet")
+    folder = output_folder(spark, output_dir, new=["forest_nodes.parquet"])
+    nodes = node_table(spark, fit_exportable_forest(read_split(spark, data_dir)))
+    return write_table(nodes, f"{folder}/forest_nodes.parquet")
 
 
 def combined_logistic_scores(
@@ -152,10 +156,11 @@ def text_fm_scores(
 def _held_out_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None, feature_set: str, family: Family
 ) -> DataFrame:
+    folder = output_folder(spark, output_dir, new=["predictions", "areas"])
     split = read_split(spark, data_dir, with_texts=True)
     stop_words = read_english_stop_words(spark, data_dir)
     model = train_model(split, feature_set, family, stop_words=stop_words)
-    return _write_with_areas(held_out_predictions(model, split), output_folder(spark, output_dir))
+    return _write_with_areas(held_out_predictions(model, split), folder)
 
 
 def _write_with_areas(predictions: DataFrame, folder: str) -> DataFrame:

@@ -66,6 +66,9 @@ def log_validation_scores(
 
     ``classifier`` is ``logistic``, ``tree``, ``forest`` or ``fm``. Each setting is one model.
     """
+    if classifier not in FAMILIES:
+        raise ValueError(f"classifier must be one of {', '.join(FAMILIES)}")
+    folder = output_folder(spark, output_dir, new=["model_scores.parquet"])
     trials = search(read_split(spark, data_dir), FAMILIES[classifier]).trials
     logged = validation_scores(trials).select(
         F.col("id").alias("account_id"),
@@ -74,8 +77,7 @@ def log_validation_scores(
         LABEL,
         "score",
     )
-    path = f"{output_folder(spark, output_dir)}/model_scores.parquet"
-    return write_table(logged.hint("rebalance"), path)
+    return write_table(logged.hint("rebalance"), f"{folder}/model_scores.parquet")
 
 
 def numeric_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +105,8 @@ def _search_report(
     setting_columns: str,
     keep_folds: bool,
 ) -> DataFrame:
-    folder, split = output_folder(spark, output_dir), read_split(spark, data_dir)
+    folder = output_folder(spark, output_dir, new=["predictions"])
+    split = read_split(spark, data_dir)
     result = search(split, family, keep_folds)
 
     def test() -> dict[str, float | None]:

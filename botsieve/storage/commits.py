@@ -5,6 +5,7 @@ one small numbered file. Readers follow those files alone, so a job that dies ha
 the previous state intact.
 """
 
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -15,6 +16,8 @@ from pyspark.sql import SparkSession
 
 from botsieve.storage.folders import exists, list_names, read_json, write_json
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -67,6 +70,7 @@ class CommitFolder:
         """Make a staged subfolder visible. Fails if its number was committed meanwhile."""
         record = {"folder": staged.path.rsplit("/", 1)[1], "notes": staged.notes}
         write_json(self._spark, self._record_path(staged.number), record)
+        _log.info("committed %s", staged.path)
 
     @contextmanager
     def writing(self, number: int | None = None, **notes: Any) -> Iterator[str]:

@@ -4,6 +4,7 @@ import json
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +31,19 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, output_dir: str | None = None) -> str:
-    """``output_dir`` if given, else a new folder on shared storage."""
-    return output_dir or f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
+def output_folder(
+    spark: SparkSession, output_dir: str | None = None, new: Sequence[str] = ()
+) -> str:
+    """``output_dir`` if given, else a new folder on shared storage.
+
+    A long job names the ``new`` outputs that it will write, to fail now if one of them is taken.
+    """
+    if output_dir is None:
+        return f"{shared_folder(spark)}/run-{uuid.uuid4().hex}"
+    for name in new:
+        if exists(spark, f"{output_dir}/{name}"):
+            raise FileExistsError(f"{output_dir}/{name} exists already and is not overwritten")
+    return output_dir
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

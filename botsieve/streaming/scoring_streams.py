@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from botsieve.domain import AS_OF, LABEL, ONLINE_DEPTH
 from botsieve.models.account_model import AccountModel
 from botsieve.models.node_forest import read_site_forest
+from botsieve.operators.keyed import narrow
 from botsieve.operators.requests import answer, name_directory, with_name_key
 from botsieve.operators.training_rows import typed_lines
 from botsieve.plans.inputs import features_of_all
@@ -71,7 +72,8 @@ def stream_account_check(
 
     def respond(requests: DataFrame) -> DataFrame:
         # The lookup reads its rows twice, but a stateful batch should be computed only once.
-        return answer(checkpoint(requests), scored_names)
+        requests = checkpoint(requests)
+        return answer(requests, narrow(scored_names, requests, "name_key"))
 
     requests = read_deliveries(spark, inbox, "check_requests", files_per_batch)
     fresh = first_deliveries(with_name_key(requests), "request_id")

@@ -35,6 +35,8 @@ def test_an_existing_table_is_never_overwritten(spark, tmp_path):
     stored = write_table(spark.range(3), f"{tmp_path}/table")
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         write_table(spark.range(1), f"{tmp_path}/table")
+    with pytest.raises(FileExistsError):
+        output_folder(spark, str(tmp_path), new=["other", "table"])
     assert stored.count() == 3
 
 
