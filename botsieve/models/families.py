@@ -68,6 +68,23 @@ class Family:
         return self.fitter(estimator, train.select(features, label))
 
 
+class _ForestModel(classification.RandomForestClassificationModel):
+    """A forest that fetches its trees only when asked.
+
+    Unless ``trees`` is a plain property, PySpark wraps every tree while it looks for parameters.
+    That takes thousands of JVM calls per forest, and a third of the time of a small search.
+    """
+
+    @property
+    def trees(self) -> list[classification.DecisionTreeClassificationModel]:
+        return super().trees
+
+
+class _Forest(classification.RandomForestClassifier):
+    def _create_model(self, java_model: Any) -> _ForestModel:
+        return _ForestModel(java_model)
+
+
 def _fit_logistic(estimator: classification.LogisticRegression, examples: DataFrame) -> Model:
     """Given one label only, the binomial form always answers class 1. The other form is right."""
     model = estimator.fit(examples)
@@ -109,7 +126,7 @@ TREE = Family(
 )
 FOREST = Family(
     "forest",
-    classification.RandomForestClassifier,
+    _Forest,
     classification.RandomForestClassificationModel,
     fixed={**TREE.fixed, "numTrees": 20, "featureSubsetStrategy": "sqrt"},
     numeric_input=INDEXED,
