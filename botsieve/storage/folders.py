@@ -2,11 +2,11 @@
 
 import json
 import re
-import tempfile
 import uuid
 from collections.abc import Sequence
 from typing import Any
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -16,18 +16,19 @@ _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 def shared_folder(spark: SparkSession) -> str:
     """This session's folder below ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out. It then uses Spark's own scratch
+    space, which Spark clears when the session stops.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     in_use = context.getCheckpointDir()
     if configured:
-        if in_use is None or not in_use.startswith(_qualified(spark, configured)):
+        if in_use is None or not in_use.startswith(qualified(spark, configured)):
             context.setCheckpointDir(configured)
     elif in_use is None:
         if not _LOCAL_MASTER.fullmatch(context.master):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="botsieve-"))
+        context.setCheckpointDir(f"file:{SparkFiles.getRootDirectory()}/checkpoints")
     return context.getCheckpointDir()
 
 
@@ -91,7 +92,8 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its scheme, so that it means the same on every machine."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()
 
