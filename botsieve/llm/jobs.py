@@ -1,19 +1,87 @@
 """The corpus jobs: each applies one operator to a whole table of the input folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.llm.bpe import encode
 from botsieve.llm.corpus import read_corpus_table
+from botsieve.llm.decontamination import MIN_COVERAGE, contamination
+from botsieve.llm.jaccard_join import similarity_classes
+from botsieve.llm.licenses import scan_licenses
+from botsieve.llm.minhash import Similarity
+from botsieve.llm.personal_data import KINDS, personal_spans
+from botsieve.llm.quality import MIN_SCORE, is_held_out, score_quality
 from botsieve.llm.segments import tokenizer_path
 from botsieve.llm.token_counts import count_tokens
 from botsieve.llm.token_files import read_token_files, write_token_files
+from botsieve.llm.vector_search import build_index, quantize, search_index
+from botsieve.llm.warc_reader import read_warc
+from botsieve.llm.warc_writer import archived_pages, write_warc
 from botsieve.storage.folders import output_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
+def quality_scores(spark: SparkSession, data_dir: str, min_score: float = MIN_SCORE) -> DataFrame:
+    """Score every document by a model learned from the good labels outside the held-out fifth."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return score_quality(docs, labels).select(
+        "key.doc_id",
+        is_held_out(F.col("key.doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= min_score).cast("int").alias("predicted"),
+    )
+
+
+def near_duplicates(
+    spark: SparkSession, data_dir: str, threshold: float = Similarity.threshold
+) -> DataFrame:
+    """Give each document its class of near duplicates, and its number of similar documents."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return similarity_classes(docs, Similarity(threshold))
+
+
+def benchmark_contamination(
+    spark: SparkSession, data_dir: str, min_coverage: float = MIN_COVERAGE
+) -> DataFrame:
+    """Mark the documents that contain most of a benchmark item, in any order of its passages."""
+    docs, items = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return contamination(docs, items, min_coverage=min_coverage)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and list the spans of personal data in each document."""
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("bigint")
+
+    def listing(spans: str) -> Column:
+        entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(entries, ",")
+
+    found = personal_spans(read_corpus_table(spark, data_dir, "documents"))
+    return found.withColumn("base", F.filter("spans", lambda span: span["is_base"])).select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listing("base"), 256).alias("base_sha256"),
+        listing("spans").alias("spans"),
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licenses that each document names or quotes."""
+    found = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    return found.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 10, every: int = 100) -> DataFrame:
+    """For each embedding whose id is a multiple of ``every``, find the ``k`` best others."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    queries = quantize(embeddings.where(F.col("vec_id") % every == 0))
+    return search_index(build_index(quantize(embeddings)), queries, k)
+
+
 def token_counts(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, limit: int = 512
 ) -> DataFrame:
@@ -50,3 +118,10 @@ def token_files(
     write_token_files(docs, folder, tokenizer_file or tokenizer_path(BYTE_TOKENIZER), end_id)
     written = read_token_files(spark, folder, packed=True)
     return written.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages to ``warc``, and list what those archives hold."""
+    folder = f"{output_folder(spark, output_dir)}/warc"
+    write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
+    return archived_pages(read_warc(spark, folder))
