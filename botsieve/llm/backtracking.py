@@ -33,8 +33,7 @@ class BacktrackingEncoder:
         self._merge_ranks: dict[int, int] = {}
         # For each token that merging can produce: the rank of its merge and its two parts.
         self._origins = {t: (_NONE, t, t) for t, text in spellings.items() if len(text) == 1}
-        for rank, (first, second) in enumerate(model["merges"]):
-            self._add_merge(rank, vocabulary[first], vocabulary[second], vocabulary[first + second])
+        self._add_merges([[vocabulary[t] for t in (a, b, a + b)] for a, b in model["merges"]])
 
         tokens = {spellings[token]: token for token in self._origins}
         self._sizes = [0] * self._width
@@ -95,12 +94,17 @@ class BacktrackingEncoder:
                 return True
         return False
 
-    def _add_merge(self, rank: int, left: int, right: int, merged: int) -> None:
-        if left not in self._origins or right not in self._origins:
-            raise ValueError(f"merge {rank} uses a token that no earlier merge produces")
-        if self._border_survives(left, right):
-            self._merge_ranks[left * self._width + right] = rank
-            self._origins[merged] = (rank, left, right)
+    def _add_merges(self, merges: list[list[int]]) -> None:
+        """Take in the merges that some text can reach, which in a trained model are all."""
+        missed: set[int] = set()
+        for rank, (left, right, merged) in enumerate(merges):
+            if absent := {part for part in (left, right) if part not in self._origins}:
+                missed |= absent
+            elif self._border_survives(left, right):
+                if merged in missed:
+                    raise ValueError(f"merge {rank} produces a token that an earlier merge uses")
+                self._merge_ranks[left * self._width + right] = rank
+                self._origins[merged] = (rank, left, right)
 
     def _spell(self, text: str) -> str:
         """A token's symbols, with the end-of-word suffix folded into the last one."""
