@@ -3,10 +3,12 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
 from botsieve.concurrency import map_concurrently
 from botsieve.domain import SEED, TEXTS
+from botsieve.functions.skip_gram import DIMENSIONS
 from botsieve.models.word_vectors import WordVectors, fit_word_vectors
 from botsieve.operators.tokens import TOKEN_COLUMNS, with_tokens
 from botsieve.storage.folders import checkpoint, read_json, write_json
@@ -30,7 +32,12 @@ class TextVectors:
         """Add the mean vectors to rows that already have their token lists."""
         for text, vectors in self.vectors.items():
             tokenized = vectors.average(tokenized, TOKEN_COLUMNS[text], VECTOR_COLUMNS[text])
-        return tokenized
+        size = {"ml_attr": {"num_attrs": DIMENSIONS}}
+        names = VECTOR_COLUMNS.values()
+        return tokenized.select(
+            *(name for name in tokenized.columns if name not in names),
+            *(array_to_vector(f"{name}.vector").alias(name, metadata=size) for name in names),
+        )
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write stop words and vectors to a new folder."""

@@ -1,178 +1,124 @@
-"""Skip-gram word vectors for one column of token lists, for a vocabulary of any size."""
+"""Skip-gram word vectors for one column of token lists, as a table with one row per token.
 
+The texts are hashed into shards. Every shard starts from the same seeded vectors and makes one
+pass over its own texts; a token's vector is then the mean over the shards, weighted by its uses
+there. No task and no driver holds the whole vocabulary, and tasks share nothing, so the same
+texts give the same vectors on any cluster.
+"""
+
+import math
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.ml.feature import Word2Vec, Word2VecModel
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from botsieve.domain import SEED
-from botsieve.models.split import task_count
-from botsieve.operators.tokens import word_counts
-from botsieve.sources.tables import small_table
-from botsieve.storage.folders import checkpoint, exists
+from botsieve.functions import mean_vectors, skip_gram
+from botsieve.functions.mean_vectors import MEAN_TYPE, as_lists, mean_of_known
+from botsieve.functions.skip_gram import start_vectors, train
+from botsieve.storage.folders import checkpoint
 
-DIMENSIONS = 100
-WINDOW = 5
 MIN_USES = 5
-# Word2Vec broadcasts two float matrices of this many rows, 400 MB together.
-MAX_BROADCAST_TOKENS = 500_000
-# Tokens per training task, at least and at most. Tasks on one executor update shared vectors
-# without locks, so only a corpus that fits one task gives the very same vectors every time.
-TOKENS_PER_TASK = (1_000_000, 1_000_000_000)
+SHARD_TOKENS = 8_000_000
+MIN_SHARDS = 4
+# So many vectors, 100 MB, are sent to every task. More are joined to blocks of rows instead.
+BROADCAST_TOKENS = 250_000
+BLOCK_TOKENS = 4_000_000
+
+_TABLE_SCHEMA = "token string, n_uses bigint, vector array<float>"
 
-_TABLE_SCHEMA = "token string, vector array<double>"
+# The kernels travel inside the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(skip_gram)
+cloudpickle.register_pickle_by_value(mean_vectors)
 
 
 @dataclass(frozen=True)
 class WordVectors:
-    """A vector for every token with at least ``MIN_USES`` uses.
+    """A stored ``table`` of ``token``, ``n_uses`` and ``vector``, for tokens with enough uses."""
 
-    ``common`` holds the commonest tokens, as many as may be broadcast. Any others are in the
-    table ``rare`` and are joined instead; being rare, they make no hot keys.
-    """
+    table: DataFrame
 
-    spark: SparkSession
-    common: Word2VecModel | None
-    rare: DataFrame | None = None
+    def average(self, rows: DataFrame, tokens: str, output: str) -> DataFrame:
+        """Add a struct of ``n_known``, the tokens with a vector, and ``vector``.
 
-    def table(self) -> DataFrame:
-        """All ``token`` and ``vector`` pairs."""
-        if self.common is None:
-            return small_table(self.spark, [], _TABLE_SCHEMA)
-        common = self.common.getVectors().select(
-            F.col("word").alias("token"), vector_to_array("vector").alias("vector")
-        )
-        return common if self.rare is None else common.unionByName(self.rare)
+        That is the sum of those tokens' vectors, divided by the number of all tokens.
+        """
+        shared = self._broadcast
+        if shared is None:
+            return self._average_by_blocks(rows, tokens, output)
 
-    def average(self, rows: DataFrame, tokens: str, output: str) -> DataFrame:
-        """Add the sum of the known tokens' vectors, divided by the number of all tokens."""
-        if self.common is None:
-            rows = rows.withColumn(output, array_to_vector(F.array_repeat(F.lit(0.0), DIMENSIONS)))
-        else:
-            rows = _average_common(self.common, rows, tokens, output)
-        if self.rare is not None:
-            rows = _add_rare(self.common, self.rare, rows, tokens, output)
-        return rows.withMetadata(output, {"ml_attr": {"num_attrs": DIMENSIONS}})
-
-    def count_known(self, rows: DataFrame, key: str, tokens: str) -> DataFrame:
-        """``n_known``, the tokens with a vector, for each ``key`` that has any."""
-        uses = rows.select(key, F.explode(tokens).alias("token"))
-        if self.common is None:
-            known = uses.where(F.lit(False))
-        else:
-            known = uses.join(_common_tokens(self.common), "token", "left_semi")
-        if self.rare is not None:
-            rare = _without_common(uses, self.common).join(self.rare, "token", "left_semi")
-            known = known.unionByName(rare)
-        return known.groupBy(key).agg(F.count("*").alias("n_known"))
+        @F.arrow_udf(MEAN_TYPE)
+        def mean(lists: pa.Array) -> pa.Array:
+            return mean_of_known(lists, shared.value)
+
+        return rows.withColumn(output, mean(tokens))
 
     def save(self, path: str) -> None:
-        """Write the vectors to a new folder."""
-        if self.common is not None:
-            self.common.save(f"{path}/common")
-        if self.rare is not None:
-            self.rare.write.parquet(f"{path}/rare")
+        """Write the table to a new folder."""
+        self.table.write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "WordVectors":
         """Read what :meth:`save` wrote."""
-        common, rare = f"{path}/common", f"{path}/rare"
-        return cls(
-            spark,
-            Word2VecModel.load(common) if exists(spark, common) else None,
-            spark.read.schema(_TABLE_SCHEMA).parquet(rare) if exists(spark, rare) else None,
-        )
-
-
-def vocabulary(train: DataFrame, tokens: str) -> DataFrame:
-    """Each ``token`` that is used often enough to get a vector, with ``n_uses``."""
-    return word_counts(train, tokens, "token").where(F.col("n_uses") >= MIN_USES)
-
-
-def fit_word_vectors(
-    train: DataFrame, tokens: str, seed: int = SEED, max_common: int = MAX_BROADCAST_TOKENS
-) -> WordVectors:
-    """Learn vectors in one pass over the stored rows ``train``."""
-    spark = train.sparkSession
-    known = checkpoint(vocabulary(train, tokens))
-    size, uses = known.agg(F.count("*"), F.sum("n_uses")).first()
-    if size == 0:
-        return WordVectors(spark, None)
-
-    min_uses = MIN_USES if size <= max_common else _uses_to_be_common(known, max_common)
-    common = Word2Vec(
-        inputCol=tokens,
-        vectorSize=DIMENSIONS,
-        windowSize=WINDOW,
-        minCount=min_uses,
-        maxIter=1,
-        numPartitions=task_count(spark, uses, *TOKENS_PER_TASK),
-        seed=seed,
-    ).fit(train.select(tokens))
-    if size <= max_common:
-        return WordVectors(spark, common)
-    rare_tokens = known.where(F.col("n_uses") < min_uses).select("token")
-    rare = _vectors_from_context(common, train, tokens, rare_tokens, seed)
-    return WordVectors(spark, common, checkpoint(rare))
-
-
-def _uses_to_be_common(known: DataFrame, max_common: int) -> int:
-    """The fewest uses that at most ``max_common`` tokens reach."""
-    top = known.select("n_uses").orderBy(F.desc("n_uses")).limit(max_common + 1)
-    return top.agg(F.min("n_uses")).first()[0] + 1
-
-
-def _average_common(common: Word2VecModel, rows: DataFrame, tokens: str, output: str) -> DataFrame:
-    return common.transform(rows, {common.inputCol: tokens, common.outputCol: output})
-
-
-def _common_tokens(common: Word2VecModel) -> DataFrame:
-    """The model's tokens, for a broadcast join. Their number was limited when it was fitted."""
-    return F.broadcast(common.getVectors().select(F.col("word").alias("token")))
-
-
-def _without_common(uses: DataFrame, common: Word2VecModel) -> DataFrame:
-    return uses.join(_common_tokens(common), "token", "left_anti")
-
-
-def _vectors_from_context(
-    common: Word2VecModel, train: DataFrame, tokens: str, rare_tokens: DataFrame, seed: int
-) -> DataFrame:
-    """For each rare token, a small seeded start vector plus the mean of its neighbours' vectors.
-
-    This is the additive model of Lazaridou, Marelli and Baroni (2017) for rarely seen words.
-    """
-    uses = train.select(tokens, F.posexplode(tokens).alias("place", "token"))
-    first = F.greatest(F.col("place") - WINDOW, F.lit(0))
-    around = F.slice(tokens, first + 1, F.col("place") - first + WINDOW + 1)
-    contexts = _without_common(uses, common).select("token", around.alias("context"))
-    means = (
-        _average_common(common, contexts.join(rare_tokens, "token"), "context", "mean")
+        return cls(spark.read.schema(_TABLE_SCHEMA).parquet(path))
+
+    @cached_property
+    def _broadcast(self) -> Broadcast | None:
+        if self.table.count() > BROADCAST_TOKENS:
+            return None
+        return self.table.sparkSession.sparkContext.broadcast(self.table.toArrow())
+
+    def _average_by_blocks(self, rows: DataFrame, tokens: str, output: str) -> DataFrame:
+        """Each block of rows asks for a token once, so even the commonest is no hot key."""
+
+        def mean(block: pa.Table, known: pa.Table) -> pa.Table:
+            means = mean_of_known(block[tokens].combine_chunks(), known)
+            return block.drop_columns("_block").append_column(output, means)
+
+        rows = checkpoint(rows)
+        blocks = _parts(rows, tokens, BLOCK_TOKENS)
+        placed = rows.withColumn("_block", F.pmod(F.xxhash64(*rows.columns), blocks))
+        asked = placed.select(F.col("_block").alias("asker"), F.explode(tokens).alias("token"))
+        known = asked.distinct().join(self.table, "token")
+        schema = StructType(list(rows.schema)).add(output, StructType.fromDDL(MEAN_TYPE))
+        return placed.groupBy("_block").cogroup(known.groupBy("asker")).applyInArrow(mean, schema)
+
+
+def fit_word_vectors(rows: DataFrame, tokens: str, seed: int = SEED) -> WordVectors:
+    """Learn vectors in one pass over stored rows that have a unique ``id``."""
+
+    def fit_shard(key: tuple, shard: pa.Table) -> pa.Table:
+        lists = shard.sort_by("id")[tokens].combine_chunks()
+        coded = lists.flatten().dictionary_encode()
+        codes, vectors = coded.indices.to_numpy(), start_vectors(coded.dictionary.to_pylist(), seed)
+        train(vectors, codes, pc.list_parent_indices(lists).to_numpy(), seed + key[0].as_py())
+        columns = [coded.dictionary, np.bincount(codes), as_lists(vectors)]
+        return pa.table(columns, ["token", "n_uses", "vector"])
+
+    shards = max(_parts(rows, tokens, SHARD_TOKENS), MIN_SHARDS)
+    mean = vector_to_array(Summarizer.mean(array_to_vector("vector"), F.col("n_uses") * 1.0))
+    table = (
+        rows.select("id", tokens, F.pmod(F.xxhash64("id"), shards).alias("shard"))
+        .repartition(4 * shards, "shard")
+        .groupBy("shard")
+        .applyInArrow(fit_shard, _TABLE_SCHEMA)
         .groupBy("token")
-        .agg(vector_to_array(Summarizer.mean(F.col("mean"))).alias("mean"))
+        .agg(F.sum("n_uses").alias("n_uses"), mean.alias("vector"))
+        .where(F.col("n_uses") >= MIN_USES)
+        # Rounding removes what the order of summation leaves in the last digits.
+        .withColumn("vector", F.expr("transform(vector, x -> float(rint(x * 1e6) / 1e6))"))
     )
+    return WordVectors(checkpoint(table))
 
-    def with_start(value: Column, place: Column) -> Column:
-        return value + F.xxhash64("token", place, F.lit(seed)) / 2.0**64 / DIMENSIONS
-
-    return means.select("token", F.transform("mean", with_start).alias("vector"))
-
-
-def _add_rare(
-    common: Word2VecModel, rare: DataFrame, rows: DataFrame, tokens: str, output: str
-) -> DataFrame:
-    """Add the rare tokens' part to the averages in ``output``."""
-    rows = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
-    uses = _without_common(rows.select("_row", F.explode(tokens).alias("token")), common)
-    total = vector_to_array(Summarizer.sum(array_to_vector("vector")))
-    sums = uses.join(rare, "token").groupBy("_row").agg(total.alias("_sum"))
-    both = F.zip_with(vector_to_array(output), "_sum", lambda a, b: a + b / F.size(tokens))
-    average = F.coalesce(both, vector_to_array(output))
-    return (
-        rows.join(sums, "_row", "left")
-        .withColumn(output, array_to_vector(average))
-        .drop("_row", "_sum")
-    )
+
+def _parts(rows: DataFrame, tokens: str, size: int) -> int:
+    """How many parts of ``size`` tokens the rows make. A row weighs one token more than it has."""
+    return math.ceil((rows.agg(F.sum(F.size(tokens) + 1)).first()[0] or 1) / size)

@@ -1,21 +1,19 @@
 """Jobs over the two texts of the training file: stems, tokens and word vectors."""
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.domain import TEXTS
 from botsieve.functions.stemming import porter_stems, stem_text
 from botsieve.functions.text import unicode_words
-from botsieve.models.split import Split
 from botsieve.models.text_vectors import TextVectors, fit_text_vectors
-from botsieve.models.word_vectors import vocabulary
 from botsieve.operators.keyed import union_all
 from botsieve.operators.tokens import TOKEN_COLUMNS, label_token_counts, with_tokens, word_counts
-from botsieve.plans.inputs import read_prepared, read_split
+from botsieve.operators.training_rows import is_train
+from botsieve.plans.inputs import read_prepared
 from botsieve.sources.lexicon import read_english_stop_words
 from botsieve.sources.tables import read_spread, write_table
-from botsieve.storage.folders import checkpoint, output_folder
+from botsieve.storage.folders import output_folder
 
 
 def porter_stem_vocabulary(
@@ -51,12 +49,11 @@ def token_counts_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn one set of word vectors from descriptions and one from posts, into ``text_vectors``."""
-    _, model, train = _fit_and_save(spark, data_dir, output_dir)
+    model, _ = _fit_and_save(spark, data_dir, output_dir)
+    vector = F.col("vector").cast("array<double>")
     return union_all(
-        vocabulary(train, tokens)
-        .join(model.vectors[text].table(), "token")
-        .select(F.lit(text).alias("text_field"), "token", "n_uses", "vector")
-        for text, tokens in TOKEN_COLUMNS.items()
+        vectors.table.select(F.lit(text).alias("text_field"), "token", "n_uses", vector)
+        for text, vectors in model.vectors.items()
     )
 
 
@@ -64,32 +61,29 @@ def account_text_vectors(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Represent each text by the mean of its word vectors, which are saved to ``text_vectors``."""
-    split, model, train = _fit_and_save(spark, data_dir, output_dir)
-    rows = train.unionByName(checkpoint(with_tokens(split.test, model.stop_words).drop(*TEXTS)))
-
-    def describe(text: str, tokens: str) -> DataFrame:
-        vectors = model.vectors[text]
-        return (
-            vectors.average(rows, tokens, "mean")
-            .join(vectors.count_known(rows, "id", tokens), "id", "left")
-            .select(
-                "id",
-                F.lit(text).alias("text_field"),
-                "split",
-                F.size(tokens).alias("n_tokens"),
-                F.zeroifnull("n_known").cast("int").alias("n_known"),
-                vector_to_array("mean").alias("vector"),
-            )
-        )
-
-    return union_all(describe(text, tokens) for text, tokens in TOKEN_COLUMNS.items())
+    model, train = _fit_and_save(spark, data_dir, output_dir)
+    test = with_tokens(_prepared_texts(spark, data_dir).where(~is_train()), model.stop_words)
+    rows = train.unionByName(test.drop(*TEXTS))
+    for text, tokens in TOKEN_COLUMNS.items():
+        rows = model.vectors[text].average(rows, tokens, text)
+    fields = (
+        F.struct(F.lit(text).alias("text_field"), F.size(tokens).alias("n_tokens"), f"{text}.*")
+        for text, tokens in TOKEN_COLUMNS.items()
+    )
+    described = rows.select("id", "split", F.inline(F.array(*fields)))
+    return described.select("id", "text_field", "split", "n_tokens", "n_known", "vector")
+
+
+def _prepared_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The texts of the prepared accounts. The other columns are not shuffled along."""
+    return read_prepared(spark, data_dir).select("id", "split", *TEXTS)
 
 
 def _fit_and_save(
     spark: SparkSession, data_dir: str, output_dir: str | None
-) -> tuple[Split, TextVectors, DataFrame]:
+) -> tuple[TextVectors, DataFrame]:
     folder = output_folder(spark, output_dir, new=["text_vectors"])
-    split = read_split(spark, data_dir, with_texts=True)
-    model, train = fit_text_vectors(split.train, read_english_stop_words(spark, data_dir))
+    train = _prepared_texts(spark, data_dir).where(is_train())
+    model, tokenized = fit_text_vectors(train, read_english_stop_words(spark, data_dir))
     model.save(spark, f"{folder}/text_vectors")
-    return split, model, train
+    return model, tokenized

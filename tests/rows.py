@@ -15,6 +15,8 @@ from botsieve.functions.lancaster import Lexicon, SuffixRule
 from botsieve.sources.schemas import TABLES
 from botsieve.sources.tables import small_table
 
+# Ids that the hash puts on either side of the split.
+TRAIN_IDS, TEST_ID = range(1, 8), 8
 RULES = (
     SuffixRule("ies", False, 3, "y", True),
     SuffixRule("ss", False, 0, "", False),

@@ -1,23 +1,24 @@
 """Feature vectors and word vectors."""
 
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 
+from botsieve.functions.skip_gram import DIMENSIONS
 from botsieve.models.preprocessing import TEXT, Preprocessing
 from botsieve.models.text_vectors import TextVectors
-from botsieve.models.word_vectors import DIMENSIONS, WordVectors, fit_word_vectors
+from botsieve.models.word_vectors import WordVectors, fit_word_vectors
 from botsieve.operators.tokens import TOKEN_COLUMNS, with_tokens
-from botsieve.plans import features, texts
+from botsieve.plans import features, texts, training
 from botsieve.plans.training_file import prepare_training_table
 from botsieve.sources.lexicon import read_english_stop_words
-from tests.rows import line
-from tests.support import assert_same_rows, by_key
+from tests.rows import TEST_ID, TRAIN_IDS, line
+from tests.support import assert_same_rows, by_key, plan_of
 
-# Ids that the hash puts on either side of the split.
-TRAIN_ID, TEST_ID = 1, 8
+TRAIN_ID = TRAIN_IDS[0]
 
 
 def mean_vector(tokens: list[str], vectors: dict) -> np.ndarray:
@@ -41,11 +42,14 @@ def test_fewer_than_two_train_rows_make_every_place_constant(spark, tables, n_tr
     assert by_key(features.indexed_feature_vectors(spark, data_dir), "id")[TEST_ID].label is None
 
 
-def test_a_flag_with_countless_values_is_refused(spark, tables, monkeypatch):
-    monkeypatch.setattr("botsieve.models.preprocessing.MAX_FLAG_VALUES", 20)
-    data_dir = tables(account_rows=[line(no, verified=str(no)) for no in range(100)])
-    with pytest.raises(ValueError, match="over 20 values"):
+def test_a_flag_with_too_many_values_is_refused_unless_unused(spark, tables, monkeypatch):
+    data_dir = tables(account_rows=[line(no, verified=str(no)) for no in (*TRAIN_IDS, TEST_ID)])
+    monkeypatch.setattr("botsieve.models.preprocessing.MAX_FLAG_VALUES", 7)
+    assert features.one_hot_feature_vectors(spark, data_dir).count() == 8
+    monkeypatch.setattr("botsieve.models.preprocessing.MAX_FLAG_VALUES", 6)
+    with pytest.raises(ValueError, match="verified has over 6 values"):
         features.one_hot_feature_vectors(spark, data_dir)
+    assert training.text_tree_scores(spark, data_dir).count() == 1
 
 
 def test_every_frequent_train_token_gets_a_vector(spark, medium_dir, tokenized):
@@ -58,18 +62,29 @@ def test_every_frequent_train_token_gets_a_vector(spark, medium_dir, tokenized):
     vectors = np.array([row.vector for row in learned])
     assert vectors.shape[1] == DIMENSIONS and np.isfinite(vectors).all() and vectors.any(1).all()
 
+    for text, column in TOKEN_COLUMNS.items():
+        own = [row for row in learned if row.text_field == text]
+        places = {row.token: place for place, row in enumerate(own)}
+        units = np.array([row.vector for row in own])
+        units /= np.linalg.norm(units, axis=1, keepdims=True)
+        cosines = units @ units.T
+        pairs = (pair for row in train for pair in pairwise(map(places.get, row[column])))
+        adjacent = [cosines[a, b] for a, b in pairs if None not in (a, b) and a != b]
+        assert np.mean(adjacent) > cosines[np.triu_indices(len(own), 1)].mean()
+
 
 def test_words_that_go_together_get_closer_vectors(spark):
     topics = [[f"{topic}{no}" for no in range(8)] for topic in "ab"]
-    rows = spark.createDataFrame([(topic * 3,) for topic in topics] * 200, "tokens array<string>")
-    vectors = by_key(fit_word_vectors(rows, "tokens").table(), "token", "vector")
+    lists = enumerate([topic * 3 for topic in topics] * 200)
+    rows = spark.createDataFrame(lists, "id long, tokens array<string>")
+    vectors = by_key(fit_word_vectors(rows, "tokens").table, "token", "vector")
     assert np.dot(vectors["a1"], vectors["a2"]) > np.dot(vectors["a1"], vectors["b2"])
 
 
 def test_text_vectors_are_means_of_the_saved_word_vectors(spark, medium_dir, tokenized, tmp_path):
     result = texts.account_text_vectors(spark, medium_dir, str(tmp_path)).collect()
     saved = TextVectors.load(spark, f"{tmp_path}/text_vectors").vectors
-    vectors = {text: by_key(saved[text].table(), "token", "vector") for text in saved}
+    vectors = {text: by_key(saved[text].table, "token", "vector") for text in saved}
     accounts = by_key(tokenized, "id")
     assert len(result) == 2 * len(accounts)
     for row in result:
@@ -78,19 +93,21 @@ def test_text_vectors_are_means_of_the_saved_word_vectors(spark, medium_dir, tok
         assert np.allclose(row.vector, mean_vector(tokens, known))
 
 
-def test_a_vocabulary_beyond_the_broadcast_bound_stays_whole(spark, tokenized, tmp_path):
-    fit_word_vectors(tokenized, "post_tokens", max_common=100).save(str(tmp_path))
-    bounded = WordVectors.load(spark, str(tmp_path))
-    vectors = by_key(bounded.table(), "token", "vector")
-    uses = Counter(token for row in tokenized.collect() for token in row.post_tokens)
-    assert vectors.keys() == {token for token, count in uses.items() if count >= 5}
-    assert bounded.common.getVectors().count() <= 100 < len(vectors)
-    assert all(map(any, vectors.values()))
+def test_fits_in_many_tasks_agree_whatever_the_layout(tokenized, as_if_large, monkeypatch):
+    monkeypatch.setattr("botsieve.models.word_vectors.SHARD_TOKENS", 5000)
+    layouts = tokenized, tokenized.repartition(5, "friends_count")
+    first, second = (fit_word_vectors(rows, "post_tokens").table for rows in layouts)
+    assert_same_rows(first, second, tolerance=0)
+
 
-    n_known = by_key(bounded.count_known(tokenized, "id", "post_tokens"), "id", "n_known")
-    for row in bounded.average(tokenized, "post_tokens", "mean").collect():
-        assert n_known.get(row.id, 0) == sum(token in vectors for token in row.post_tokens)
-        assert np.allclose(row.mean.toArray(), mean_vector(row.post_tokens, vectors))
+def test_a_vocabulary_too_large_to_broadcast_gives_the_same_means(tokenized, monkeypatch):
+    vectors, rows = fit_word_vectors(tokenized, "post_tokens"), tokenized["id", "post_tokens"]
+    broadcast = vectors.average(rows, "post_tokens", "mean")
+    monkeypatch.setattr("botsieve.models.word_vectors.BROADCAST_TOKENS", 100)
+    monkeypatch.setattr("botsieve.models.word_vectors.BLOCK_TOKENS", 5000)
+    joined = WordVectors(vectors.table).average(rows, "post_tokens", "mean")
+    assert "CoGroups" in plan_of(joined)
+    assert_same_rows(joined.select("id", "mean.*"), broadcast.select("id", "mean.*"), 1e-12)
 
 
 def test_texts_without_frequent_tokens_give_zeros(spark, tables):
