@@ -1,8 +1,11 @@
 """From the raw JSON answers of timeline polls to typed posts."""
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from botsieve.functions.json_bodies import only_members
 from botsieve.operators.keyed import last_per_key
 
 POLLED_COLUMNS = (
@@ -27,6 +30,7 @@ ITEM_SCHEMA = """
             urls: array<struct<url: variant>>,
             user_mentions: array<struct<screen_name: variant>>>>
 """
+_MEMBERS = frozenset(re.findall(r"(\w+):", ITEM_SCHEMA))
 
 # The service's way to write a time: Sun Nov 05 20:34:03 +0000 2023.
 _MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
@@ -40,22 +44,27 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """One row per element of each answer, and one per answer that is no JSON array.
 
     ``problem`` is null for a usable post. Otherwise it says what is wrong, and ``raw_json``
-    holds the element or the body at fault.
+    holds the element or the body at fault. Of members with one name the last counts. An answer
+    is ``too_large`` only if its known members exceed what Spark can parse.
     """
     body = F.col("response_body")
+    refused = F.when(F.col("parsed").isNull(), body)
+    problem = (
+        F.when(body.isNull() | (body == ""), "empty_body")
+        .when(F.col("json").isNull() & F.col("reduced").isNull(), "invalid_json")
+        .when(F.col("json").isNull(), "too_large")
+        .when(F.col("items").isNull(), "not_an_array")
+    )
     # The parser stops after the first value and would overlook text after the array. So the body
     # is parsed inside a list that must end in the body's own hash.
     wrapped = F.try_parse_json(F.format_string("[%s,%s]", body, F.xxhash64(body)))
     parts = F.col("parts")
     is_whole = (F.size(parts) == 2) & (F.get(parts, 1).try_cast("bigint") == F.xxhash64(body))
-    problem = (
-        F.when(body.isNull() | (body == ""), "empty_body")
-        .when(F.col("json").isNull(), "invalid_json")
-        .when(F.col("items").isNull(), "not_an_array")
-    )
     bodies = (
         responses.withColumn("parts", wrapped.try_cast("array<variant>"))
-        .withColumn("json", F.when(is_whole, F.get(parts, 0)))
+        .withColumn("parsed", F.when(is_whole, F.get(parts, 0)))
+        .withColumn("reduced", only_members(refused, _MEMBERS))
+        .withColumn("json", F.coalesce("parsed", F.try_parse_json("reduced")))
         .withColumn("items", F.col("json").try_cast("array<variant>"))
         .withColumn("body_problem", problem)
         .withColumn("bad_body", F.when(F.col("items").isNull(), body))

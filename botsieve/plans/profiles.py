@@ -26,15 +26,14 @@ def current_profiles(
 ) -> DataFrame:
     """Keep the table ``profiles`` at each account's latest lookup, and return the live profiles.
 
-    The lookups fetched from ``cutoff`` on are merged in. On the first run, so are the earlier
-    ones, as a batch of their own.
+    Every run merges all lookups, so one that arrives late is never missed. Those fetched before
+    ``cutoff`` and the others are two batches; a batch that brings nothing new commits nothing.
     """
     root = f"{output_folder(spark, output_dir)}/profiles"
     table = KeyedTable(spark, root, schemas.ACCOUNT_PROFILES, "account_id")
     lookups = read_table(spark, data_dir, "account_profiles")
     is_old = before("fetched_at", cutoff)
-    if not table.exists():
-        merge_lookups(table, lookups.where(is_old))
+    merge_lookups(table, lookups.where(is_old))
     merge_lookups(table, lookups.where(~is_old))
     return without_failed(table.read())
 

@@ -13,7 +13,7 @@ from botsieve.sources.schemas import ACCOUNT_PROFILES
 from botsieve.storage.commits import CommitFolder
 from botsieve.storage.keyed_table import KeyedTable
 from tests.odd_tables import BAD_BODIES, HUGE_ID, LABEL_LINES
-from tests.rows import frame, profile
+from tests.rows import day, frame, profile
 from tests.support import assert_same_rows, by_key
 
 
@@ -80,3 +80,31 @@ def test_lookups_merge_alike_in_any_order(spark, tmp_path, order):
     for number in order:
         merge_lookups(table, frame(spark, "account_profiles", batches[number]))
     assert by_key(without_failed(table.read()), "account_id", "screen_name") == {1: None, 3: "back"}
+
+
+def test_a_second_run_takes_in_late_lookups_from_before_the_cutoff(spark, tables, tmp_path):
+    early, late = [profile(1), profile(3, 350)], [profile(1, 2, lookup_error="gone"), profile(2)]
+    current_profiles(spark, tables(account_profiles=early), str(tmp_path))
+    in_two_runs = current_profiles(spark, tables(account_profiles=late), str(tmp_path))
+    assert_same_rows(in_two_runs, current_profiles(spark, tables(account_profiles=early + late)))
+    assert by_key(in_two_runs, "account_id").keys() == {2, 3}
+
+
+def test_repeated_and_oversized_members_lose_no_posts(spark, tables, tmp_path):
+    huge, created = "x" * 21_000_000, '"created_at": "Sun Nov 05 20:34:03 +0000 2023"'
+    members = [
+        '"x": 1, "x": 2, "lang": "fr", "lang": "en"',
+        f'"x": "{huge}", "y": {"9" * 5000}, "lang": "de"',
+        f'"full_text": "{huge}"',
+        '"x": 1, "x": NaN',
+    ]
+    bodies = (f'[{{"id": {no}, {created}, {more}}}]' for no, more in enumerate(members))
+    responses = [
+        {"response_id": no, "account_id": 1, "fetched_at": day(1), "response_body": body}
+        for no, body in enumerate(bodies)
+    ]
+    data_dir = tables(timeline_responses=responses)
+    polled = ingestion.ingest_timeline_responses(spark, data_dir, str(tmp_path))
+    assert by_key(polled, "post_id", "lang") == {0: "en", 1: "de"}
+    rejected = spark.read.parquet(f"{tmp_path}/rejected_responses")["response_id", "problem"]
+    assert sorted(rejected.collect()) == [(2, "too_large"), (3, "invalid_json")]
