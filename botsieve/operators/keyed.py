@@ -43,19 +43,24 @@ def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
 
 
 def narrow(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop rows whose key is not in the stored table ``wanted``, if that takes no shuffle.
+    """Without a shuffle, drop nearly all rows whose key is not in ``wanted``.
 
-    If the keys do not fit a broadcast, ``rows`` itself is returned, so use this only ahead of a
-    join that drops those rows anyway.
+    A few others may stay, so use this only ahead of a join that drops them anyway. The keys
+    travel as a Bloom filter of ``BROADCAST_ROWS`` words at most, however many, long or repeated
+    they are. At twenty million keys it still drops nine in ten unwanted rows.
     """
-    keys = wanted.select(key)
-    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+    hashed = f"xxhash64(cast(`{key}` AS {rows.schema[key].dataType.simpleString()}))"
+    word = F.expr(f"pmod(shiftright({hashed}, 18), {max(BROADCAST_ROWS, 1)})")
+    bits = (f"shiftleft(1L, int(shiftright({hashed}, {by}) & 63))" for by in (0, 6, 12))
+    mask = F.expr(" | ".join(bits))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
 
 
 def matching(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Of a table with one row per key, exactly the rows whose key is in the stored ``wanted``."""
-    keys = wanted.select(key)
-    return table.join(F.broadcast(keys) if fits_broadcast(keys) else keys, key, "left_semi")
+    """Exactly the rows whose key is in the stored ``wanted``. Hardly any others are shuffled."""
+    return narrow(table, wanted, key).join(wanted.select(key).distinct(), key).select(table.columns)
 
 
 def lookup(

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from botsieve.domain import LABEL, TRAINING_DEPTH
 from botsieve.functions.lancaster import Lexicon
 from botsieve.operators.accounts import account_dataset
-from botsieve.operators.keyed import lookup, matching
+from botsieve.operators.keyed import lookup, union_all
 from botsieve.operators.profiles import latest_lookups
 from botsieve.storage.folders import checkpoint
-from botsieve.storage.keyed_table import CHANGE_KIND, DELETE, INSERT, UPDATE, KeyedTable
+from botsieve.storage.keyed_table import CHANGE_KIND, DELETE, INSERT, UPDATE, KeyedTable, overlay
 
 
 def merge_labels(table: KeyedTable, delivered: DataFrame) -> DataFrame:
@@ -57,29 +57,48 @@ def refresh_dataset(
     """Rebuild the training rows of the accounts in ``touched``, and no others.
 
     ``lookups`` and ``posts`` hold everything received so far. The rows of an account that no
-    longer has a current profile are deleted, and are returned with their old values.
+    longer has a current profile are deleted, and are returned with their old values. A row that
+    comes out as it was is returned as updated, but is not written again.
     """
     accounts = touched.select("account_id").distinct()
     entries = checkpoint(lookup(labels, accounts, ["account_id"], "entry_no", how="inner"))
     rebuilt = account_dataset(entries, lookups, posts, lexicon, depth)
-    stored = matching(table.read(), entries, table.key)
+    stored = table.read_keys(entries)
 
     both = _packed(rebuilt, table.key, "rebuilt").join(
         _packed(stored, table.key, "stored"), table.key, "full"
     )
     kind = F.when(F.col("stored").isNull(), INSERT).when(F.col("rebuilt").isNull(), DELETE)
-    changes = both.select(
-        F.coalesce("rebuilt", "stored").alias("row"), kind.otherwise(UPDATE).alias(CHANGE_KIND)
+    changes = checkpoint(
+        both.select(
+            F.inline(F.array(F.coalesce("rebuilt", "stored"))),
+            kind.otherwise(UPDATE).alias(CHANGE_KIND),
+            F.col("rebuilt").eqNullSafe(F.col("stored")).alias("is_same"),
+        )
     )
-    return table.merge(changes.select("row.*", CHANGE_KIND))
+    before = table.read()
+    table.apply(changes.where(~F.col("is_same")))
+    return overlay(before, changes.drop("is_same"), table.key)
+
+
+def changed_counts(seen: KeyedTable, *arrivals: DataFrame) -> DataFrame:
+    """The accounts whose ``n_rows`` in all these tables together is not the one ``seen``."""
+    counts = row_counts(*arrivals)
+    return checkpoint(counts.join(seen.read(), counts.columns, "left_anti"))
+
+
+def row_counts(*arrivals: DataFrame) -> DataFrame:
+    """Each account's ``n_rows`` in all these tables together."""
+    accounts = union_all(table.select("account_id").dropna() for table in arrivals)
+    return accounts.groupBy("account_id").agg(F.count("*").alias("n_rows"))
 
 
 def _changes(table: KeyedTable, incoming: DataFrame, update_if: Column) -> DataFrame:
     """The incoming rows that insert or update, each beside the struct ``stored`` that it meets.
 
-    A small delivery filters the scan of the table, which is then not shuffled.
+    The delivery filters the scan of the table, so the rest of it is not shuffled.
     """
-    stored = matching(table.read(), incoming, table.key)
+    stored = table.read_keys(incoming)
     met = incoming.join(_packed(stored, table.key, "stored"), table.key, "left")
     kind = F.when(F.col("stored")[table.key].isNull(), INSERT).when(update_if, UPDATE)
     return met.withColumn(CHANGE_KIND, kind).where(F.col(CHANGE_KIND).isNotNull())

@@ -19,7 +19,7 @@ from botsieve.functions.values import before
 from botsieve.models.language_detector import LanguageDetector
 from botsieve.operators.accounts import DATASET_SCHEMA, LanguageGuesser, account_dataset
 from botsieve.operators.language import guess_language
-from botsieve.operators.merges import refresh_dataset
+from botsieve.operators.merges import changed_counts, refresh_dataset, row_counts
 from botsieve.operators.resumable import DatasetBuild
 from botsieve.plans.inputs import features_of_all, read_current_profiles
 from botsieve.plans.languages import DETECTOR, learned_language_guess
@@ -104,22 +104,26 @@ def refresh_account_dataset(
     cutoff: datetime = CUTOFF,
     depth: int = TRAINING_DEPTH,
 ) -> DataFrame:
-    """Bring the stored ``training_table`` up to date with what arrived from ``cutoff`` on.
+    """Bring the stored ``training_table`` up to date with what has arrived since the last run.
 
-    Only accounts with a new lookup or post are rebuilt. On the first run the table is built from
-    what arrived earlier. Returns every row, deleted ones too, with its ``change_kind``.
+    The table ``seen_rows`` notes how many entries, lookups and posts each account had, so only
+    accounts with new ones are rebuilt, however late those are. On the first run both tables start
+    from what arrived before ``cutoff``. Returns every row, deleted ones too, with ``change_kind``.
     """
-    root = f"{output_folder(spark, output_dir)}/training_table"
-    table = KeyedTable(spark, root, DATASET_SCHEMA, "entry_no")
+    folder = output_folder(spark, output_dir)
+    table = KeyedTable(spark, f"{folder}/training_table", DATASET_SCHEMA, "entry_no")
+    seen = KeyedTable(spark, f"{folder}/seen_rows", "account_id long, n_rows long", "account_id")
     labels, lookups, posts = _crawl(spark, data_dir)
     lexicon = read_lexicon(spark, data_dir)
-    old_lookup, old_post = before("fetched_at", cutoff), before("received_at", cutoff)
     if not table.exists():
-        old = lookups.where(old_lookup), posts.where(old_post)
-        table.replace(account_dataset(labels, *old, lexicon, depth))
-    new_lookups, new_posts = lookups.where(~old_lookup), posts.where(~old_post)
-    touched = new_lookups.select("account_id").union(new_posts.select("account_id"))
+        old_lookups = lookups.where(before("fetched_at", cutoff))
+        old_posts = posts.where(before("received_at", cutoff))
+        seen.replace(row_counts(labels, old_lookups, old_posts))
+        table.replace(account_dataset(labels, old_lookups, old_posts, lexicon, depth))
+    touched = changed_counts(seen, labels, lookups, posts)
     merged = refresh_dataset(table, touched, labels, lookups, posts, lexicon, depth)
+    # Noted last: a run that dies before this is simply repeated.
+    seen.upsert(touched)
     return merged.select("entry_no", CHANGE_KIND, *DATASET_COLUMNS)
 
 

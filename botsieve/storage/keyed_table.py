@@ -1,10 +1,15 @@
 """A stored Parquet table with one row per key that takes inserts, updates and deletes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+from dataclasses import dataclass, field, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
+from botsieve.operators import keyed
 from botsieve.storage.commits import Commit, CommitFolder
+from botsieve.storage.folders import list_names
 
 CHANGE_KIND = "change_kind"
 INSERT = "insert"
@@ -12,12 +17,25 @@ UPDATE = "update"
 DELETE = "delete"
 KEEP = "keep"
 
+_BUCKET = "key_bucket"
+
+
+@dataclass
+class _Bucket:
+    """The folders that make up one bucket now."""
+
+    snapshots: list[str] = field(default_factory=list)
+    change_sets: list[str] = field(default_factory=list)
+
 
 class KeyedTable:
-    """A full snapshot followed by change sets, which are applied when the table is read.
+    """Buckets by the hash of the key, each a snapshot followed by change sets.
 
-    A merge writes only its changes, so it costs what changed and not what is stored. After
-    ``max_change_sets`` of them, the table is folded into a new snapshot.
+    A merge writes only its changes. A read for some keys opens only their buckets, and a bucket is
+    folded into a new snapshot only after ``max_change_sets`` changes to it. Changes are folded
+    sooner once their keys outgrow a broadcast, so no read ever shuffles a snapshot.
+
+    ``buckets`` is fixed when the table is first written; by default there is one per core.
     """
 
     def __init__(
@@ -27,12 +45,16 @@ class KeyedTable:
         schema: StructType | str,
         key: str,
         max_change_sets: int = 16,
+        buckets: int | None = None,
     ):
         self._spark = spark
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._max_change_sets = max_change_sets
         self.key = key
         self.commits = CommitFolder(spark, root)
+        if self.exists():
+            buckets = self.commits.latest().notes["n_buckets"]
+        self._n_buckets = buckets or spark.sparkContext.defaultParallelism
 
     def exists(self) -> bool:
         """Whether anything was ever stored."""
@@ -40,62 +62,103 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as committed now. Later commits do not affect the returned DataFrame."""
-        snapshots, change_sets = self._live_commits()
-        snapshot = self._spark.read.schema(self._schema).parquet(*(c.path for c in snapshots))
-        if not change_sets:
-            return snapshot
-        merged = self._overlay(snapshot, self._read_changes(change_sets))
-        return merged.where(F.col(CHANGE_KIND) != DELETE).drop(CHANGE_KIND)
+        return self._current(range(self._n_buckets))
+
+    def read_keys(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose key is in the stored table ``wanted``."""
+        keys = wanted.select(F.col(self.key).cast(self._schema[self.key].dataType))
+        touched = [row[0] for row in keys.select(self._bucket()).distinct().collect()]
+        return keyed.matching(self._current(touched), keys, self.key)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        with self.commits.writing(is_snapshot=True) as path:
-            rows.select(*self._schema.names).write.parquet(path)
+        self._write_snapshot(rows, range(self._n_buckets))
 
     def upsert(self, rows: DataFrame) -> None:
         """Store ``rows``, one per key, in place of any stored rows with their keys."""
-        self._commit_changes(rows.withColumn(CHANGE_KIND, F.lit(UPDATE)))
+        self.apply(rows.withColumn(CHANGE_KIND, F.lit(UPDATE)))
 
     def merge(self, changes: DataFrame) -> DataFrame:
-        """Apply ``changes``: rows of the table, one per key, each with its ``change_kind``.
-
-        Returns the changes together with all untouched rows, whose kind is ``keep``.
-        """
+        """Apply changes, and return them together with all other rows, whose kind is ``keep``."""
         before = self.read()
-        return self._overlay(before, self._commit_changes(changes))
+        return overlay(before, self.apply(changes), self.key)
 
-    def _commit_changes(self, changes: DataFrame) -> DataFrame:
-        staged = self.commits.stage(is_snapshot=False)
+    def apply(self, changes: DataFrame) -> DataFrame:
+        """Store rows of the table, one per key, each with its ``change_kind``; return them."""
+        staged = self.commits.stage(replaces=[])
         number = F.lit(staged.number).cast("bigint").alias("commit_no")
-        changes.select(*self._schema.names, CHANGE_KIND, number).write.parquet(staged.path)
-        written = self._read_changes([staged])
-        if not written.isEmpty():
+        staged = self._write(staged, changes.select(*self._schema.names, CHANGE_KIND, number))
+        if staged.notes["filled"]:
             self.commits.commit(staged)
-            if len(self._live_commits()[1]) > self._max_change_sets:
-                self.replace(self.read())
-        return written
-
-    def _live_commits(self) -> tuple[list[Commit], list[Commit]]:
-        """The latest snapshot, if there is one, and the change sets after it."""
-        change_sets = []
-        for commit in map(self.commits.get, reversed(self.commits.numbers())):
-            if commit.notes["is_snapshot"]:
-                return [commit], change_sets
-            change_sets.append(commit)
-        return [], change_sets
-
-    def _read_changes(self, change_sets: list[Commit]) -> DataFrame:
-        """Each key's last change."""
+            self._fold_what_is_due()
+        written = self._change_rows([_folder(staged, no) for no in staged.notes["filled"]])
+        return written.drop("commit_no")
+
+    def _fold_what_is_due(self) -> None:
+        pending = {no: b.change_sets for no, b in self._live(range(self._n_buckets)).items()}
+        changes = self._change_rows([path for paths in pending.values() for path in paths])
+        allowed = self._max_change_sets if keyed.fits_broadcast(changes) else 0
+        if due := [no for no, paths in pending.items() if len(paths) > allowed]:
+            self._write_snapshot(self._current(due), due)
+
+    def _current(self, numbers: Collection[int]) -> DataFrame:
+        buckets = self._live(numbers).values()
+        reader = self._spark.read.schema(self._schema)
+        snapshot = reader.parquet(*(path for bucket in buckets for path in bucket.snapshots))
+        most_changes = max((len(bucket.change_sets) for bucket in buckets), default=0)
+        if most_changes == 0:
+            return snapshot
+        changes = self._change_rows([path for bucket in buckets for path in bucket.change_sets])
+        is_small = keyed.fits_broadcast(changes)
+        if most_changes > 1:
+            changes = keyed.last_per_key(changes, self.key, ["commit_no"])
+        merged = overlay(snapshot, changes.drop("commit_no"), self.key, is_small)
+        return merged.where(F.col(CHANGE_KIND) != DELETE).select(*self._schema.names)
+
+    def _live(self, numbers: Collection[int]) -> dict[int, _Bucket]:
+        """For each of these buckets its latest snapshot, and the change sets after that."""
+        buckets, open_ones = {no: _Bucket() for no in numbers}, set(numbers)
+        for number in reversed(self.commits.numbers()):
+            if not open_ones:
+                break
+            commit = self.commits.get(number)
+            for no in open_ones.intersection(commit.notes["filled"]):
+                bucket = buckets[no]
+                folders = bucket.snapshots if commit.notes["replaces"] else bucket.change_sets
+                folders.append(_folder(commit, no))
+            open_ones.difference_update(commit.notes["replaces"])
+        return buckets
+
+    def _change_rows(self, paths: list[str]) -> DataFrame:
         schema = StructType(list(self._schema))
         schema.add(CHANGE_KIND, StringType()).add("commit_no", LongType())
-        changes = self._spark.read.schema(schema).parquet(*(c.path for c in change_sets))
-        if len(change_sets) > 1:
-            others = (name for name in schema.names if name != self.key)
-            changes = changes.groupBy(self.key).agg(
-                *(F.max_by(name, "commit_no").alias(name) for name in others)
-            )
-        return changes.select(*self._schema.names, CHANGE_KIND)
-
-    def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes.select(self.key), self.key, "left_anti")
-        return changes.unionByName(untouched.withColumn(CHANGE_KIND, F.lit(KEEP)))
+        return self._spark.read.schema(schema).parquet(*paths)
+
+    def _write_snapshot(self, rows: DataFrame, buckets: Collection[int]) -> None:
+        staged = self.commits.stage(replaces=list(buckets))
+        self.commits.commit(self._write(staged, rows.select(*self._schema.names)))
+
+    def _write(self, staged: Commit, rows: DataFrame) -> Commit:
+        placed = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+        placed.write.partitionBy(_BUCKET).parquet(staged.path)
+        names = (name.partition("=") for name in list_names(self._spark, staged.path))
+        filled = [int(no) for column, _, no in names if column == _BUCKET]
+        layout = {"n_buckets": self._n_buckets, "filled": filled}
+        return replace(staged, notes=staged.notes | layout)
+
+    def _bucket(self) -> Column:
+        key = F.col(self.key).cast(self._schema[self.key].dataType)
+        return F.pmod(F.xxhash64(key), self._n_buckets)
+
+
+def overlay(
+    rows: DataFrame, changes: DataFrame, key: str, broadcast_keys: bool = False
+) -> DataFrame:
+    """The changes, and with the kind ``keep`` all rows whose key has none."""
+    keys = changes.select(key)
+    untouched = rows.join(F.broadcast(keys) if broadcast_keys else keys, key, "left_anti")
+    return changes.unionByName(untouched.withColumn(CHANGE_KIND, F.lit(KEEP)))
+
+
+def _folder(commit: Commit, bucket: int) -> str:
+    return f"{commit.path}/{_BUCKET}={bucket}"

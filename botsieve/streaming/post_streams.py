@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from botsieve.domain import TRAINING_DEPTH
 from botsieve.functions.lancaster import Lexicon
 from botsieve.functions.text import squeeze
-from botsieve.operators.keyed import matching
 from botsieve.operators.timeline import (
     clean_texts,
     keep_newest,
@@ -68,7 +67,7 @@ def stream_timeline_features(
     table = KeyedTable(spark, f"{output_dir}/timelines", TIMELINE_TABLE, "account_id")
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        table.upsert(advance_timelines(table.read(), batch, lexicon, depth))
+        table.upsert(advance_timelines(table, batch, lexicon, depth))
 
     posts = read_deliveries(spark, inbox, "posts", files_per_batch)
     run_stream(spark, posts.writeStream.foreachBatch(apply), output_dir, every)
@@ -76,7 +75,7 @@ def stream_timeline_features(
 
 
 def advance_timelines(
-    stored: DataFrame, posts: DataFrame, lexicon: Lexicon, depth: int
+    stored: KeyedTable, posts: DataFrame, lexicon: Lexicon, depth: int
 ) -> DataFrame:
     """The new rows of the accounts whose timelines a batch of posts changes.
 
@@ -86,7 +85,7 @@ def advance_timelines(
     """
     arrived = checkpoint(timelines(posts, depth))
     accounts = arrived.where(F.col("recency") == 1).select("account_id")
-    touched = matching(stored, accounts, "account_id")
+    touched = stored.read_keys(accounts)
     remembered = touched.select("account_id", F.inline("timeline"), F.lit(False).alias("is_new"))
     candidates = (
         remembered.unionByName(arrived.drop("recency").withColumn("is_new", F.lit(True)))

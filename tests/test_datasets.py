@@ -97,3 +97,15 @@ def test_a_refresh_writes_only_touched_accounts_and_can_be_repeated(spark, table
 
     again = datasets.refresh_account_dataset(spark, data_dir, str(tmp_path)).drop("change_kind")
     assert_same_rows(again, datasets.build_account_dataset(spark, data_dir), tolerance=0)
+    assert CommitFolder(spark, f"{tmp_path}/training_table").numbers() == [0, 1]
+
+
+def test_a_later_refresh_finds_late_rows_and_writes_no_equal_ones(spark, tables, tmp_path):
+    crawl = {"account_labels": [entry(1, 1), entry(2, 2), entry(3, 3)], "posts": [post(1, 1)]}
+    lookups = [profile(1), profile(2), profile(3)]
+    for more in ([], [profile(1), profile(2, 2, followers_count=7)]):
+        data_dir = tables(**crawl, account_profiles=lookups + more)
+        refreshed = datasets.refresh_account_dataset(spark, data_dir, str(tmp_path))
+    assert by_key(refreshed, "id", "change_kind") == {1: "update", 2: "update", 3: "keep"}
+    written = spark.read.parquet(CommitFolder(spark, f"{tmp_path}/training_table").latest().path)
+    assert by_key(written, "id", "follower_count") == {2: 7}

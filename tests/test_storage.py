@@ -8,7 +8,7 @@ from botsieve.sources.tables import small_table, write_table
 from botsieve.storage.commits import CommitFolder
 from botsieve.storage.folders import CHECKPOINT_SETTING, output_folder, shared_folder
 from botsieve.storage.keyed_table import KeyedTable
-from tests.support import by_key
+from tests.support import by_key, plan_of
 
 SCHEMA = "key int, value string"
 
@@ -74,10 +74,33 @@ def test_merge_reports_every_row_and_stores_the_result(spark, tmp_path):
 
 
 def test_change_sets_apply_in_order_and_are_folded_into_a_snapshot(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, "key", max_change_sets=2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, "key", max_change_sets=2, buckets=1)
     table.upsert(changes(spark, (1, "a"), (2, "b")))
     table.merge(changes(spark, (1, "a", "delete"), (2, None, "update")))
     assert by_key(table.read(), "key", "value") == {2: None}
     table.upsert(changes(spark, (1, "back")))
-    assert table.commits.latest().notes["is_snapshot"]
+    assert table.commits.latest().notes["replaces"] == [0]
     assert by_key(table.read(), "key", "value") == {1: "back", 2: None}
+
+
+def test_untouched_buckets_are_neither_read_nor_rewritten(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, "key", max_change_sets=1, buckets=4)
+    table.replace(changes(spark, *((no, "old") for no in range(100))))
+    first_files = set(table.read().inputFiles())
+    for value in ("new", "newer"):
+        table.upsert(changes(spark, (7, value)))
+    assert len(first_files & set(table.read().inputFiles())) == 3 < len(first_files)
+    asked = KeyedTable(spark, str(tmp_path), SCHEMA, "key").read_keys(changes(spark, (7,), (7,)))
+    assert len(asked.inputFiles()) == 1 and asked.collect() == [(7, "newer")]
+    assert table.read().count() == 100
+
+
+def test_no_read_shuffles_a_snapshot(spark, tmp_path, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr("botsieve.operators.keyed.BROADCAST_ROWS", 10)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, "key")
+    table.replace(changes(spark, *((no, "old") for no in range(100))))
+    for size in (10, 50):
+        table.upsert(changes(spark, *((no, "new") for no in range(size))))
+        assert "hashpartitioning" not in plan_of(table.read())
+        assert table.read().where("value = 'new'").count() == size
