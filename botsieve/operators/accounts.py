@@ -3,13 +3,13 @@
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from botsieve.domain import AS_OF, DATASET_COLUMNS, ENGLISH, SHARES, TRAINING_DEPTH
+from botsieve.domain import AS_OF, DATASET_COLUMNS, ENGLISH, LABEL, SHARES, TRAINING_DEPTH
 from botsieve.functions.lancaster import Lexicon
 from botsieve.functions.values import age_days, timestamp_text
-from botsieve.operators.keyed import lookup
+from botsieve.operators import keyed
 from botsieve.operators.language import keep_guessed_english
 from botsieve.operators.profiles import current_profiles, profile_features
 from botsieve.operators.timeline import summarize, timelines, with_post_text, with_similarity
@@ -25,6 +25,10 @@ DATASET_SCHEMA = """
     description string, tweet_text string
 """
 
+# The most entries of one account that a single task is left to write out.
+_ENTRIES_PER_TASK = 1000
+_BYTES_PER_ROW = 32
+
 # Adds a language ``guess`` to rows, given the name of their cleaned text column.
 LanguageGuesser = Callable[[DataFrame, str], DataFrame]
 
@@ -33,20 +37,22 @@ def feature_rows(
     profiles: DataFrame,
     timeline: DataFrame,
     lexicon: Lexicon,
-    as_of: date = AS_OF,
+    as_of: Column | date = AS_OF,
     per: Sequence[str] = (),
 ) -> DataFrame:
     """Add all model inputs to profiles, one per account. Accounts without posts get zero rates.
 
-    ``per`` names columns that tell apart several timelines of one account.
+    ``per`` names columns that tell apart several timelines of one account. If the profiles have
+    them too, each gets its own timeline. ``n_timeline`` is the number of posts in that.
     """
-    summary = summarize(timeline, per).select("account_id", *per, *SHARES, "texts")
+    size = F.col("n_posts").alias("n_timeline")
+    summary = summarize(timeline, per).select("account_id", *per, size, *SHARES, "texts")
     # Joined before the similarity is measured, while Spark still knows the partitioning.
     rows = (
         profile_features(profiles)
         .withColumn("age_days", age_days(F.col("created_at"), as_of))
-        .join(summary, "account_id", "left")
-        .fillna(0.0, SHARES)
+        .join(summary, ["account_id", *(name for name in per if name in profiles.columns)], "left")
+        .fillna(0, ["n_timeline", *SHARES])
         .withColumn("texts", F.coalesce("texts", F.array()))
     )
     return with_post_text(with_similarity(rows, lexicon)).drop("texts", "n_pairs")
@@ -58,12 +64,16 @@ def labelled_profiles(labels: DataFrame, lookups: DataFrame) -> DataFrame:
 
 
 def dataset_rows(labels: DataFrame, features: DataFrame) -> DataFrame:
-    """``entry_no`` and the training file's columns for each list entry that has a feature row."""
-    return (
-        lookup(labels, features, ["account_id"], spread_by="entry_no", how="inner")
-        .withColumns({"id": F.col("account_id"), "created_at": timestamp_text(F.col("created_at"))})
-        .select("entry_no", *DATASET_COLUMNS)
-    )
+    """``entry_no`` and the training file's columns for each list entry that has a feature row.
+
+    A list that is counted small and even is broadcast, so the finished rows are not shuffled.
+    """
+    if _is_small_and_even(labels):
+        rows = features.join(F.broadcast(labels), "account_id")
+    else:
+        rows = keyed.lookup(labels, features, ["account_id"], spread_by="entry_no", how="inner")
+    written = {"id": F.col("account_id"), "created_at": timestamp_text(F.col("created_at"))}
+    return rows.withColumns(written).select("entry_no", *DATASET_COLUMNS)
 
 
 def account_dataset(
@@ -86,3 +96,11 @@ def account_dataset(
         untagged = timelines(posts.withColumn("lang", F.lit(ENGLISH)), depth, profiles)
         timeline = keep_guessed_english(guesser(untagged, "text"))
     return dataset_rows(labels, feature_rows(profiles, timeline, lexicon))
+
+
+def _is_small_and_even(labels: DataFrame) -> bool:
+    """A long label counts as several rows."""
+    weight = 1 + F.zeroifnull(F.octet_length(LABEL)) / _BYTES_PER_ROW
+    accounts = labels.groupBy("account_id").agg(F.sum(weight).alias("n")).dropna()
+    total, most = accounts.agg(F.zeroifnull(F.sum("n")), F.zeroifnull(F.max("n"))).first()
+    return total <= keyed.BROADCAST_ROWS and most <= _ENTRIES_PER_TASK

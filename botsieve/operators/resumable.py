@@ -14,7 +14,7 @@ from botsieve.operators.accounts import (
     labelled_profiles,
 )
 from botsieve.operators.keyed import narrow
-from botsieve.operators.timeline import clean_texts, distinct_posts, keep_newest, post_facts
+from botsieve.operators.timeline import clean_texts, keep_newest, post_facts, without_flood
 from botsieve.storage.commits import Commit, CommitFolder
 from botsieve.storage.folders import checkpoint
 
@@ -80,7 +80,8 @@ class DatasetBuild:
             stored = self._spark.read.schema(schema).parquet(f"{inputs.path}/{name}")
             return stored.where(F.col("batch_no") == batch_no).drop("batch_no")
 
-        timeline = clean_texts(keep_newest(distinct_posts(read("facts")), inputs.notes["depth"]))
+        facts = read("facts")
+        timeline = clean_texts(keep_newest(without_flood(facts, facts), inputs.notes["depth"]))
         rows = dataset_rows(read("labels"), feature_rows(read("profiles"), timeline, self._lexicon))
         staged = self._batches.stage(batch_no, run_no=run_no)
         rows.withColumn("run_no", F.lit(run_no)).write.parquet(staged.path)

@@ -1,9 +1,8 @@
 """Posts, the timeline of an account's newest posts, and the features of a timeline.
 
-Both windows here end in a filter on the row number, which Spark runs as a partial group limit:
-every task cuts its own groups before the shuffle. So no task receives all copies of a post or an
-account's whole history. That holds for timeline depths up to
-``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000 by default.
+The ranks here end in a filter, which Spark runs as a partial group limit: every task cuts its own
+groups before the shuffle, so no task receives an account's whole history. That holds for timeline
+depths up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000 by default.
 """
 
 from collections.abc import Sequence
@@ -11,12 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsieve.domain import ENGLISH
+from botsieve.domain import ENGLISH, SEED
 from botsieve.functions.lancaster import Lexicon
 from botsieve.functions.stem_sets import mean_cosine
 from botsieve.functions.text import clean_post, squeeze
 from botsieve.operators.keyed import narrow
 
+# So many copies of one post are a flood. It is looked for in this share of the ids.
+FLOOD_COPIES = 10_000
+_FLOOD_SAMPLE = 0.005
+
 
 def distinct_posts(posts: DataFrame) -> DataFrame:
     """Each post once. Keyed by post id, so the work is even however uneven the authors are.
@@ -37,7 +40,7 @@ def is_english_original() -> Column:
     return ~is_repost() & F.col("lang").eqNullSafe(ENGLISH)
 
 
-def post_facts(posts: DataFrame) -> DataFrame:
+def post_facts(posts: DataFrame, *more: Column) -> DataFrame:
     """What the features need of each post, which is far less to shuffle than the post.
 
     ``is_english`` marks English originals, and only they keep their ``text``.
@@ -51,17 +54,35 @@ def post_facts(posts: DataFrame) -> DataFrame:
         _has_any("entities.user_mentions").alias("has_mention"),
         is_english_original().alias("is_english"),
         F.when(is_english_original(), F.col("full_text")).alias("text"),
+        *more,
+    )
+
+
+def keep_newest(posts: DataFrame, depth: int, per: Sequence[str] = ()) -> DataFrame:
+    """Each account's ``depth`` newest posts, once each, with ``recency`` counting from 1.
+
+    Copies share their rank, so one shuffle does it all. Each task sends ``depth`` posts per
+    account at most, with their copies. ``per`` tells apart several timelines of one account.
+    """
+    timeline = Window.partitionBy("account_id", *per)
+    newest_first = timeline.orderBy(F.desc("created_at"), F.desc("post_id"))
+    return (
+        posts.withColumn("recency", F.dense_rank().over(newest_first))
+        .where(F.col("recency") <= depth)
+        .withColumn("rank_before", F.lag("recency", default=0).over(newest_first))
+        .where(F.col("recency") > F.col("rank_before"))
+        .drop("rank_before")
     )
 
 
-def keep_newest(posts: DataFrame, depth: int) -> DataFrame:
-    """Of distinct posts, each account's ``depth`` newest, with ``recency`` counting from 1.
+def without_flood(facts: DataFrame, posts: DataFrame) -> DataFrame:
+    """Thin the facts of ``posts`` by a shuffle of their own, if one post comes as a flood.
 
-    Each task sends ``depth`` posts per account at most.
+    All copies of a post would otherwise meet in one task. Only the plan depends on the answer.
     """
-    newest_first = Window.partitionBy("account_id").orderBy(F.desc("created_at"), F.desc("post_id"))
-    ranked = posts.withColumn("recency", F.row_number().over(newest_first))
-    return ranked.where(F.col("recency") <= depth)
+    copies = posts.select("post_id").sample(_FLOOD_SAMPLE, SEED).groupBy("post_id").count()
+    floods = copies.where(F.col("count") >= FLOOD_COPIES * _FLOOD_SAMPLE)
+    return facts if floods.isEmpty() else distinct_posts(facts)
 
 
 def clean_texts(facts: DataFrame) -> DataFrame:
@@ -72,16 +93,12 @@ def clean_texts(facts: DataFrame) -> DataFrame:
 def timelines(posts: DataFrame, depth: int, accounts: DataFrame | None = None) -> DataFrame:
     """The facts of each account's newest posts. Only the texts that make the cut are cleaned.
 
-    ``accounts``, a stored table with one row per account, restricts the result. Few accounts
-    filter the scan. Many are joined after the cut, where no account is hot any more.
+    ``accounts`` filters the scan: nearly all other authors are left out.
     """
     facts = post_facts(posts)
-    narrowed = facts if accounts is None else narrow(facts, accounts, "account_id")
-    cut = keep_newest(distinct_posts(narrowed), depth)
-    if accounts is not None and narrowed is facts:
-        # An inner join, because Catalyst would push a semi join below the cut.
-        cut = cut.join(accounts.select("account_id"), "account_id")
-    return clean_texts(cut)
+    if accounts is not None:
+        facts = narrow(facts, accounts, "account_id")
+    return clean_texts(keep_newest(without_flood(facts, posts), depth))
 
 
 def share_marks(count_all: bool = False) -> dict[str, Column]:

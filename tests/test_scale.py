@@ -11,7 +11,8 @@ from botsieve.domain import TEXTS
 from botsieve.operators.keyed import first_per_key, lookup, matching, narrow
 from botsieve.operators.running import running_totals
 from botsieve.sources.tables import collect_bounded
-from tests.support import assert_same_rows, plan_of
+from tests.rows import post
+from tests.support import assert_same_rows, by_key, plan_of
 
 JOBS = jobs()
 
@@ -54,14 +55,14 @@ def test_the_first_row_per_key_is_not_mixed_with_later_ones(spark):
     assert [tuple(row) for row in first_per_key(rows, "key", ["no"]).collect()] == [(1, 1, None)]
 
 
-def test_keys_are_broadcast_only_when_few(spark, configure, monkeypatch):
+def test_keys_filter_without_a_shuffle_also_beyond_the_bound(spark, configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr("botsieve.operators.keyed.BROADCAST_ROWS", 10)
-    rows, few, many = spark.range(100), spark.range(10), spark.range(11)
-    assert "Broadcast" in plan_of(narrow(rows, few, "id"))
-    assert narrow(rows, many, "id") is rows
-    assert "Broadcast" not in plan_of(matching(rows, many, "id"))
-    assert matching(rows, many, "id").count() == 11
+    rows, wanted = spark.range(10_000), spark.range(100)
+    narrowed = narrow(rows, wanted, "id")
+    assert "hashpartitioning(id" not in plan_of(narrowed)
+    assert narrowed.where("id < 100").count() == 100 and narrowed.count() < 1100
+    assert_same_rows(matching(rows, wanted.union(wanted), "id"), wanted)
 
 
 def test_a_list_that_outgrows_its_bound_is_refused(spark):
@@ -71,15 +72,21 @@ def test_a_list_that_outgrows_its_bound_is_refused(spark):
 
 
 @pytest.mark.parametrize("name", ["latest_posts", "avg_post_similarity", "online_feature_rows"])
-def test_copies_and_timelines_are_cut_before_their_shuffles(spark, small_dir, name):
+def test_timelines_are_cut_before_their_shuffle(spark, small_dir, name):
     plan = plan_of(JOBS[name](spark, small_dir))
-    assert re.search(r"hashpartitioning\(post_id.*\n.*WindowGroupLimit .* 1, Partial", plan)
     assert re.search(r"hashpartitioning\(account_id.*\n.*WindowGroupLimit .* \d{3}, Partial", plan)
 
 
-def test_feature_rows_scan_posts_once_and_shuffle_them_twice(spark, small_dir, as_if_large):
+def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark, tables):
+    latest = JOBS["latest_posts"](spark, tables(posts=[post(1)] * 30_000 + [post(2)]))
+    plan = plan_of(latest)
+    assert re.search(r"hashpartitioning\(post_id.*\n.*WindowGroupLimit .* 1, Partial", plan)
+    assert by_key(latest, "post_id", "recency") == {2: 1, 1: 2}
+
+
+def test_feature_rows_scan_and_shuffle_posts_once(spark, small_dir, as_if_large):
     plan = plan_of(JOBS["online_feature_rows"](spark, small_dir))
-    assert sorted(re.findall(r"Exchange \w+\((\w+)", plan)) == ["account_id"] * 2 + ["post_id"]
+    assert sorted(re.findall(r"Exchange \w+\((\w+)", plan)) == ["account_id"] * 2
     assert plan.count("FileScan") == 2
     assert plan.count("ArrowEvalPython") == 1
 
