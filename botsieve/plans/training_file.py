@@ -19,9 +19,15 @@ from botsieve.sources.tables import read_table, write_table
 from botsieve.storage.folders import output_folder
 
 
-def import_training_file(spark: SparkSession, data_dir: str, training_file: str) -> DataFrame:
-    """Store a CSV training file as the table ``account_rows`` of an input folder without one."""
-    return write_table(read_training_file(spark, training_file), f"{data_dir}/account_rows.parquet")
+def import_training_file(
+    spark: SparkSession, data_dir: str, training_file: str, splittable: bool = False
+) -> DataFrame:
+    """Store a CSV training file as the table ``account_rows`` of an input folder without one.
+
+    If it is ``splittable``, with no line break inside a field, many tasks read one file.
+    """
+    lines = read_training_file(spark, training_file, splittable)
+    return write_table(lines, f"{data_dir}/account_rows.parquet")
 
 
 def account_csv_roundtrip(
@@ -56,14 +62,16 @@ def prepare_training_table(
     output_dir: str | None = None,
     training_file: str | None = None,
     as_of: date = AS_OF,
+    splittable: bool = False,
 ) -> DataFrame:
     """Make one typed, valid row per account, assigned to train or test and to a fold.
 
     The rows go to ``prepared``, partitioned by split; all other lines go with a reason to
     ``rejected_lines``. ``training_file`` names CSV to use in place of the table ``account_rows``.
+    If it is ``splittable``, with no line break inside a field, many tasks read one file.
     """
     folder = output_folder(spark, output_dir)
-    lines = read_account_lines(spark, data_dir, training_file)
+    lines = read_account_lines(spark, data_dir, training_file, splittable)
     prepared, _ = run_concurrently(
         spark,
         lambda: write_table(prepared_rows(lines, as_of), f"{folder}/prepared", ["split"]),

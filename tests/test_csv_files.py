@@ -12,7 +12,7 @@ from botsieve.plans.training_file import (
     prepare_training_table,
     typed_account_rows,
 )
-from botsieve.sources.csv_files import read_csv, read_label_list, write_csv
+from botsieve.sources.csv_files import read_csv, read_label_list, read_training_file, write_csv
 from botsieve.sources.tables import small_table
 from tests.odd_tables import odd_tables
 from tests.rows import line
@@ -73,6 +73,16 @@ def test_lines_are_numbered_by_file_name_and_place(spark, tmp_path, as_if_large)
     assert numbers == {no: no for no in range(1, 200)}
 
 
+def test_a_splittable_file_is_read_by_many_tasks_with_the_same_numbers(spark, tmp_path, configure):
+    rows = [line(no, description='says "a, b"') for no in range(1, 500)]
+    path = write_plain_csv(tmp_path / "one.csv", DATASET_COLUMNS, rows)
+    configure("spark.sql.files.maxPartitionBytes", 10_000)
+    in_splits = read_training_file(spark, path, splittable=True)
+    assert in_splits.rdd.getNumPartitions() > 5
+    assert in_splits.where("line_no = id").count() == len(rows)
+    assert_same_rows(in_splits, read_training_file(spark, path))
+
+
 def test_label_lists_are_latin_1_by_position_in_any_split(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 16)
     content = b'7,bot\r\n"8",rob\xf4,more\nid,label\n9\n' + b"10,human\n" * 20
