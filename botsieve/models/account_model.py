@@ -12,6 +12,7 @@ from botsieve.concurrency import run_concurrently
 from botsieve.domain import FLAGS, LABEL, LABELS, NUMBERS, SEED, TEXTS
 from botsieve.functions.values import verdict
 from botsieve.models.families import FAMILIES, Family, Setting, predict
+from botsieve.models.options import TrainingOptions
 from botsieve.models.preprocessing import Preprocessing, fit_preprocessing
 from botsieve.models.split import Split
 from botsieve.operators.training_rows import has_all_numbers
@@ -25,13 +26,15 @@ INPUTS = {"numeric": (*FLAGS, *NUMBERS), "text": TEXTS, "combined": (*FLAGS, *NU
 class AccountModel:
     """A classifier with its own preprocessing, so that any two models can be swapped.
 
-    ``notes`` are saved with it; a search puts its settings and their areas there.
+    ``options`` and ``notes`` are saved with it; a search puts its settings and their areas in the
+    notes. Rows to score should have their ages counted to ``options.as_of``.
     """
 
     feature_set: str
     family: Family
     preprocessing: Preprocessing
     classifier: Model
+    options: TrainingOptions
     notes: Mapping[str, Any] = field(default_factory=dict)
 
     def score(self, rows: DataFrame) -> DataFrame:
@@ -48,6 +51,7 @@ class AccountModel:
             family=self.family.name,
             labels=LABELS,
             inputs=INPUTS[self.feature_set],
+            options=self.options.to_json(),
             notes=dict(self.notes),
         ) as path:
             run_concurrently(
@@ -69,7 +73,8 @@ class AccountModel:
             lambda: Preprocessing.load(spark, f"{saved.path}/preprocessing"),
             lambda: family.model.load(f"{saved.path}/classifier"),
         )
-        return cls(about["feature_set"], family, preprocessing, classifier, about["notes"])
+        options = TrainingOptions.from_json(about["options"])
+        return cls(about["feature_set"], family, preprocessing, classifier, options, about["notes"])
 
 
 def train_model(
@@ -83,6 +88,7 @@ def train_model(
     """Fit preprocessing and classifier on the train rows."""
     split.require_train_rows()
     kind = family.input_for(feature_set)
-    preprocessing, train = fit_preprocessing(kind, split.train, stop_words, seed)
+    preprocessing, train = fit_preprocessing(kind, split.train, stop_words, seed, split.options)
     train = split.arranged(train.select("id", LABEL, kind), family.rows_per_task)
-    return AccountModel(feature_set, family, preprocessing, family.fit(train, kind, setting, seed))
+    classifier = family.fit(train, kind, setting, seed)
+    return AccountModel(feature_set, family, preprocessing, classifier, split.options)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from botsieve.domain import HUMAN, LABEL, LABELS, SEED
 from botsieve.models.preprocessing import COMBINED, INDEXED, MINMAX, STANDARDIZED, TEXT
 from botsieve.models.split import ROWS_PER_HEAVY_TASK, ROWS_PER_LIGHT_TASK
+from botsieve.models.tree_inputs import fit_trees
 
 Setting = Mapping[str, Any]
 
@@ -93,16 +94,6 @@ def _fit_logistic(estimator: classification.LogisticRegression, examples: DataFr
     return model
 
 
-def _fit_trees(estimator: Estimator, examples: DataFrame) -> Model:
-    """Trees need a bin, and a row, for each value of a categorical input."""
-    features = estimator.getFeaturesCol()
-    inputs = examples.schema[features].metadata.get("ml_attr", {}).get("attrs", {})
-    categories = max((len(flag["vals"]) for flag in inputs.get("nominal", [])), default=0)
-    if len(examples.select("label").head(categories)) < categories:
-        examples = examples.withMetadata(features, {})
-    return estimator.setMaxBins(max(estimator.getMaxBins(), categories)).fit(examples)
-
-
 # The fixed parameters and the search grid of each family.
 LOGISTIC = Family(
     "logistic",
@@ -122,7 +113,7 @@ TREE = Family(
     numeric_input=INDEXED,
     grid={"max_depth": (3, 5, 8), "impurity": ("gini", "entropy")},
     rows_per_task=ROWS_PER_HEAVY_TASK,
-    fitter=_fit_trees,
+    fitter=fit_trees,
 )
 FOREST = Family(
     "forest",
@@ -132,7 +123,7 @@ FOREST = Family(
     numeric_input=INDEXED,
     grid={"max_depth": (3, 5, 8), "n_trees": (10, 50, 100)},
     rows_per_task=ROWS_PER_HEAVY_TASK,
-    fitter=_fit_trees,
+    fitter=fit_trees,
 )
 FM = Family(
     "fm",

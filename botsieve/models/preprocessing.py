@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.domain import FLAGS, LABEL, NUMBERS, SEED, TEXTS
+from botsieve.models.options import TrainingOptions
 from botsieve.models.text_vectors import VECTOR_COLUMNS, TextVectors, fit_text_vectors
 from botsieve.operators.tokens import TOKEN_COLUMNS
 from botsieve.storage.folders import checkpoint, exists
@@ -27,7 +28,7 @@ STANDARDIZED = "numeric_features"
 TEXT = "text_features"
 COMBINED = "combined_features"
 
-# A fitted index travels with every task. Flags with more values than this mean a damaged file.
+# A fitted index travels with every task. A flag with more values than this means a damaged file.
 MAX_FLAG_VALUES = 10_000
 
 _INDEXES = [f"{flag}_index" for flag in FLAGS]
@@ -59,25 +60,40 @@ class Preprocessing:
 
 
 def fit_preprocessing(
-    kind: str, train: DataFrame, stop_words: Collection[str] = (), seed: int = SEED
+    kind: str,
+    train: DataFrame,
+    stop_words: Collection[str] = (),
+    seed: int = SEED,
+    options: TrainingOptions = TrainingOptions(),
+    is_checked: bool = False,
 ) -> tuple[Preprocessing, DataFrame]:
-    """Fit one kind of feature vector on stored rows. Also returns those rows transformed."""
-    flags = train.select(F.explode(F.array(*FLAGS)).alias("value"))
-    n_flags, n_values = flags.agg(F.count("*"), F.approx_count_distinct("value", 0.1)).first()
-    if n_values > MAX_FLAG_VALUES:
-        raise ValueError(f"the flags have over {MAX_FLAG_VALUES} values; have columns shifted?")
-    if n_flags == 0:
-        preprocessing, _ = fit_preprocessing(kind, _blank_row(train.sparkSession), stop_words, seed)
+    """Fit one kind of feature vector on stored rows. Also returns those rows transformed.
+
+    ``is_checked`` says that there are rows, and that their flags passed :func:`check_flags`.
+    """
+    if not is_checked and (train.isEmpty() if kind == TEXT else check_flags(train) == 0):
+        blank = _blank_row(train.sparkSession)
+        preprocessing, _ = fit_preprocessing(kind, blank, stop_words, seed, options, True)
         return preprocessing, preprocessing.transform(train)
 
     text = None
     if kind in (TEXT, COMBINED):
         text, tokenized = fit_text_vectors(train, stop_words, seed)
         train = checkpoint(text.average(tokenized).drop(*TOKEN_COLUMNS.values()))
-    pipeline = Pipeline(stages=_stages(kind)).fit(train)
+    pipeline = Pipeline(stages=_stages(kind, options)).fit(train)
     return Preprocessing(pipeline, text), pipeline.transform(train)
 
 
+def check_flags(train: DataFrame) -> int:
+    """Fail if a flag has more than ``MAX_FLAG_VALUES`` values. Returns the number of rows."""
+    values = train.unpivot([], list(FLAGS), "flag", "value").groupBy("flag", "value").count()
+    counts = values.groupBy("flag").agg(F.count("value"), F.sum("count")).collect()
+    for flag, n_values, _ in counts:
+        if n_values > MAX_FLAG_VALUES:
+            raise ValueError(f"{flag} has over {MAX_FLAG_VALUES} values; have columns shifted?")
+    return max((n_rows for *_, n_rows in counts), default=0)
+
+
 def index_labels(rows: DataFrame, train: DataFrame) -> DataFrame:
     """Add ``label``: 0 for the commoner train label, 1 for the other, null for an unseen one."""
     indexer = StringIndexer(inputCol=LABEL, outputCol="label", handleInvalid="keep").fit(train)
@@ -85,21 +101,22 @@ def index_labels(rows: DataFrame, train: DataFrame) -> DataFrame:
     return indexer.transform(rows).withColumn("label", seen.cast("int"))
 
 
-def _stages(kind: str) -> list:
+def _stages(kind: str, options: TrainingOptions) -> list:
     if kind == INDEXED:
         return [_flag_indexer(), _assembler([*_INDEXES, *NUMBERS], INDEXED)]
     if kind == MINMAX:
-        return [*_stages(INDEXED), MinMaxScaler(inputCol=INDEXED, outputCol=MINMAX)]
+        return [*_stages(INDEXED, options), MinMaxScaler(inputCol=INDEXED, outputCol=MINMAX)]
     if kind == ONE_HOT:
         encoder = OneHotEncoder(inputCols=_INDEXES, outputCols=_BLOCKS, dropLast=False)
         return [_flag_indexer(), encoder, _assembler([*_BLOCKS, *NUMBERS], ONE_HOT)]
     if kind == STANDARDIZED:
-        return [*_stages(ONE_HOT), _standardizer(ONE_HOT, STANDARDIZED)]
+        return [*_stages(ONE_HOT, options), _standardizer(ONE_HOT, STANDARDIZED, options)]
     if kind == TEXT:
         both = _assembler(list(VECTOR_COLUMNS.values()), "text_vectors")
-        return [both, _standardizer("text_vectors", TEXT)]
+        return [both, _standardizer("text_vectors", TEXT, options)]
     if kind == COMBINED:
-        return [*_stages(STANDARDIZED), *_stages(TEXT), _assembler([STANDARDIZED, TEXT], COMBINED)]
+        parts = [*_stages(STANDARDIZED, options), *_stages(TEXT, options)]
+        return [*parts, _assembler([STANDARDIZED, TEXT], COMBINED)]
     raise ValueError(f"unknown kind of feature vector: {kind}")
 
 
@@ -113,13 +130,16 @@ def _assembler(inputs: list[str], output: str) -> VectorAssembler:
     return VectorAssembler(inputCols=inputs, outputCol=output, handleInvalid="keep")
 
 
-def _standardizer(source: str, output: str) -> StandardScaler:
-    return StandardScaler(inputCol=source, outputCol=output, withMean=True, withStd=True)
+def _standardizer(source: str, output: str, options: TrainingOptions) -> StandardScaler:
+    return StandardScaler(
+        inputCol=source, outputCol=output, withMean=options.centre, withStd=options.scale
+    )
 
 
 def _blank_row(spark: SparkSession) -> DataFrame:
     """Scalers cannot fit no rows. This row teaches as little: no category, every place constant."""
     return spark.range(1).select(
+        "id",
         *(F.lit(None).cast("string").alias(name) for name in (*FLAGS, *TEXTS)),
         *(F.lit(0.0).alias(name) for name in NUMBERS),
     )

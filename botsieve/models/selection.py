@@ -11,6 +11,7 @@ from botsieve.domain import LABEL, SEED
 from botsieve.functions.values import verdict
 from botsieve.models.account_model import AccountModel
 from botsieve.models.families import FAMILIES, FEATURE_SETS, Family, predict
+from botsieve.models.options import TrainingOptions
 from botsieve.models.preprocessing import COMBINED, TEXT, fit_preprocessing
 from botsieve.models.search import area_rank, search
 from botsieve.models.split import Split, split_rows
@@ -53,11 +54,12 @@ def select_model(
     stop_words: Collection[str],
     families: Sequence[Family] = tuple(FAMILIES.values()),
     seed: int = SEED,
+    options: TrainingOptions = TrainingOptions(),
 ) -> Selection:
     """The highest test ROC area wins; of equal ones, the earlier feature set and family."""
     spark = prepared.sparkSession
-    numeric_split, text_split = run_concurrently(
-        spark, lambda: split_rows(prepared), lambda: split_rows(prepared, with_texts=True)
+    numeric_split, text_split = map_concurrently(
+        spark, lambda with_texts: split_rows(prepared, with_texts, options), [False, True]
     )
     numeric_split.require_train_rows()
     searched, with_text = run_concurrently(
@@ -99,7 +101,7 @@ def _text_candidates(
     split: Split, families: Sequence[Family], stop_words: Collection[str], seed: int
 ) -> list[_Candidate]:
     """The text and combined candidates. They share word vectors and both feature tables."""
-    preprocessing, train = fit_preprocessing(COMBINED, split.train, stop_words, seed)
+    preprocessing, train = fit_preprocessing(COMBINED, split.train, stop_words, seed, split.options)
     columns = ("id", LABEL, TEXT, COMBINED)
     test = checkpoint(preprocessing.transform(split.test).select(*columns))
     layouts = {
@@ -111,7 +113,7 @@ def _text_candidates(
         feature_set, family = choice
         kind = family.input_for(feature_set)
         classifier = family.fit(layouts[family.rows_per_task], kind, seed=seed)
-        model = AccountModel(feature_set, family, preprocessing, classifier)
+        model = AccountModel(feature_set, family, preprocessing, classifier, split.options)
         return model, _stored_predictions(model, predict(classifier, test))
 
     choices = [(feature_set, family) for feature_set in ("combined", "text") for family in families]

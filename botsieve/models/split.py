@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from botsieve.domain import TEXTS
+from botsieve.models.options import TrainingOptions
 from botsieve.operators.training_rows import is_train
 from botsieve.storage.folders import checkpoint
 
@@ -20,12 +21,13 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Split:
-    """Stored train and test rows, and how many there are."""
+    """Stored train and test rows, how many there are, and the options they were prepared with."""
 
     train: DataFrame
     test: DataFrame
     fold_sizes: dict[int, int]
     n_test: int
+    options: TrainingOptions
 
     @property
     def n_train(self) -> int:
@@ -41,19 +43,21 @@ class Split:
         """Store a table of the train accounts for a learner's many passes.
 
         Seeded learners still draw their samples by partition and position. So the rows are
-        partitioned and sorted by id alone: the same train rows give the same model, whatever the
-        order of the input and whatever the test rows are.
+        partitioned and sorted by id alone: on the same number of cores, the same train rows give
+        the same model, whatever the order of the input and whatever the test rows are.
         """
         tasks = task_count(train.sparkSession, self.n_train, rows_per_task, MAX_ROWS_PER_TASK)
         return checkpoint(train.repartition(tasks, "id").sortWithinPartitions("id"))
 
 
-def split_rows(prepared: DataFrame, with_texts: bool = False) -> Split:
+def split_rows(
+    prepared: DataFrame, with_texts: bool = False, options: TrainingOptions = TrainingOptions()
+) -> Split:
     """Store and count prepared rows, by default without their bulky texts."""
     stored = checkpoint(prepared if with_texts else prepared.drop(*TEXTS))
     sizes = dict(stored.groupBy("fold").count().collect())
     n_test = sizes.pop(None, 0)
-    split = Split(stored.where(is_train()), stored.where(~is_train()), sizes, n_test)
+    split = Split(stored.where(is_train()), stored.where(~is_train()), sizes, n_test, options)
     _log.info("%d train and %d test accounts", split.n_train, split.n_test)
     rows_per_task = ROWS_PER_HEAVY_TASK if with_texts else ROWS_PER_LIGHT_TASK
     return replace(split, train=split.arranged(split.train, rows_per_task))

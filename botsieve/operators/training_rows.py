@@ -60,7 +60,7 @@ def has_all_numbers() -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in NUMBERS))
 
 
-def prepared_rows(lines: DataFrame, as_of: date = AS_OF) -> DataFrame:
+def prepared_rows(lines: DataFrame, as_of: date = AS_OF, folds: int = FOLDS) -> DataFrame:
     """One typed row per account whose first line is labelled and complete, with split and fold.
 
     Both follow from a hash of the id. Unlike a random split, that does not depend on partitions
@@ -80,7 +80,7 @@ def prepared_rows(lines: DataFrame, as_of: date = AS_OF) -> DataFrame:
             *FLAGS,
             *(or_empty(name).alias(name) for name in TEXTS),
             F.when(is_train, TRAIN).otherwise(TEST).alias("split"),
-            F.when(is_train, F.col("bucket") % FOLDS).cast("int").alias("fold"),
+            F.when(is_train, F.col("bucket") % folds).cast("int").alias("fold"),
         )
     )
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from botsieve.domain import AS_OF
+from botsieve.models.options import TrainingOptions
 from botsieve.models.split import Split, split_rows
 from botsieve.operators.accounts import feature_rows
 from botsieve.operators.profiles import current_profiles
@@ -21,10 +22,14 @@ def read_prepared(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
 
 
 def read_split(
-    spark: SparkSession, data_dir: str, with_texts: bool = False, as_of: date = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    with_texts: bool = False,
+    options: TrainingOptions = TrainingOptions(),
 ) -> Split:
     """The usable accounts of the table ``account_rows``, laid out for training."""
-    return split_rows(read_prepared(spark, data_dir, as_of), with_texts)
+    lines = read_table(spark, data_dir, "account_rows")
+    return split_rows(prepared_rows(lines, options.as_of, options.folds), with_texts, options)
 
 
 def read_current_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

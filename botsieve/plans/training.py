@@ -4,14 +4,17 @@ The jobs for one classifier and feature set write ``predictions``, and their ROC
 precision-recall areas as ``areas``.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.concurrency import run_concurrently
-from botsieve.domain import LABEL
+from botsieve.domain import AS_OF, LABEL
 from botsieve.models.account_model import AccountModel, train_model
 from botsieve.models.families import FM, FOREST, LOGISTIC, SITE_SETTING, TREE, Family
 from botsieve.models.forest_export import fit_exportable_forest, node_table
+from botsieve.models.options import TrainingOptions
 from botsieve.models.selection import (
     CANDIDATE,
     held_out_predictions,
@@ -35,15 +38,19 @@ def train_and_select_model(
     data_dir: str,
     output_dir: str | None = None,
     training_file: str | None = None,
+    splittable: bool = False,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Train four classifiers on three feature sets, compare them, and save the best as ``model``.
 
     The returned table goes to ``comparison`` and all test predictions to ``predictions``.
-    ``training_file`` names CSV to use in place of the table ``account_rows``.
+    ``training_file`` names CSV to use in place of the table ``account_rows``; it is
+    ``splittable`` if no field holds a line break.
     """
     folder = output_folder(spark, output_dir, new=["comparison", "predictions"])
-    prepared = prepared_rows(read_account_lines(spark, data_dir, training_file))
-    selection = select_model(prepared, read_english_stop_words(spark, data_dir))
+    prepared = prepared_rows(read_account_lines(spark, data_dir, training_file, splittable), as_of)
+    stop_words = read_english_stop_words(spark, data_dir)
+    selection = select_model(prepared, stop_words, options=TrainingOptions(as_of))
     comparison, *_ = run_concurrently(
         spark,
         lambda: write_table(selection.comparison, f"{folder}/comparison"),
@@ -53,14 +60,17 @@ def train_and_select_model(
     return comparison
 
 
-def crawl_to_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def crawl_to_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
     """Go from raw labels, profiles and posts to a saved and tested forest in one run.
 
     Writes ``training_file`` and trains from it; then ``model``, ``predictions`` and ``areas``.
     """
     folder = output_folder(spark, output_dir, new=["predictions", "areas"])
     build_account_dataset(spark, data_dir, folder)
-    split = split_rows(prepared_rows(read_training_file(spark, f"{folder}/{TRAINING_FILE}")))
+    prepared = prepared_rows(read_training_file(spark, f"{folder}/{TRAINING_FILE}"), as_of)
+    split = split_rows(prepared, options=TrainingOptions(as_of))
     model = train_model(split, "numeric", FOREST, SITE_SETTING)
     scored = model.score(split.test)
     predictions = scored.select("id", LABEL, "retweets", "avg_cosine", "p_human", "verdict")
@@ -73,11 +83,11 @@ def crawl_to_model(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def model_save_reload(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Save the site's forest as ``model``, and score the test rows with it and with its copy."""
     folder = f"{output_folder(spark, output_dir)}/{MODEL}"
-    split = read_split(spark, data_dir)
+    split = read_split(spark, data_dir, options=TrainingOptions(as_of))
     model = train_model(split, "numeric", FOREST, SITE_SETTING)
     model.save(spark, folder)
     reloaded = AccountModel.load(spark, folder).score(split.test.drop(LABEL))
@@ -89,40 +99,41 @@ def model_save_reload(
 
 
 def export_site_forest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Train a forest with the site's setting and write it as ``forest_nodes``, ready to ship."""
     folder = output_folder(spark, output_dir, new=["forest_nodes.parquet"])
-    nodes = node_table(spark, fit_exportable_forest(read_split(spark, data_dir)))
+    split = read_split(spark, data_dir, options=TrainingOptions(as_of))
+    nodes = node_table(spark, fit_exportable_forest(split))
     return write_table(nodes, f"{folder}/forest_nodes.parquet")
 
 
 def combined_logistic_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Score the test rows by logistic regression on profile, activity and text."""
-    return _held_out_scores(spark, data_dir, output_dir, "combined", LOGISTIC)
+    return _held_out_scores(spark, data_dir, output_dir, "combined", LOGISTIC, as_of)
 
 
 def combined_tree_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Score the test rows by a decision tree on profile, activity and text."""
-    return _held_out_scores(spark, data_dir, output_dir, "combined", TREE)
+    return _held_out_scores(spark, data_dir, output_dir, "combined", TREE, as_of)
 
 
 def combined_forest_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Score the test rows by a random forest on profile, activity and text."""
-    return _held_out_scores(spark, data_dir, output_dir, "combined", FOREST)
+    return _held_out_scores(spark, data_dir, output_dir, "combined", FOREST, as_of)
 
 
 def combined_fm_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
     """Score the test rows by a factorization machine on profile, activity and text."""
-    return _held_out_scores(spark, data_dir, output_dir, "combined", FM)
+    return _held_out_scores(spark, data_dir, output_dir, "combined", FM, as_of)
 
 
 def text_logistic_scores(
@@ -154,10 +165,15 @@ def text_fm_scores(
 
 
 def _held_out_scores(
-    spark: SparkSession, data_dir: str, output_dir: str | None, feature_set: str, family: Family
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    feature_set: str,
+    family: Family,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     folder = output_folder(spark, output_dir, new=["predictions", "areas"])
-    split = read_split(spark, data_dir, with_texts=True)
+    split = read_split(spark, data_dir, with_texts=True, options=TrainingOptions(as_of))
     stop_words = read_english_stop_words(spark, data_dir)
     model = train_model(split, feature_set, family, stop_words=stop_words)
     return _write_with_areas(held_out_predictions(model, split), folder)

@@ -5,22 +5,29 @@ settings and their mean areas, and writes the winner's test predictions to ``pre
 ``keep_folds`` every trial's model is saved below ``fold_models``.
 """
 
+from datetime import date
+
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.concurrency import map_concurrently, run_concurrently
-from botsieve.domain import LABEL
+from botsieve.domain import AS_OF, FOLDS, LABEL
+from botsieve.models.account_model import AccountModel
 from botsieve.models.families import FAMILIES, FM, FOREST, LOGISTIC, TREE, Family
 from botsieve.models.logistic_weights import converged_weights
+from botsieve.models.options import TrainingOptions
 from botsieve.models.search import Trial, search, validation_scores
 from botsieve.models.selection import held_out_predictions, prediction_areas
 from botsieve.operators.curves import curve_points
 from botsieve.operators.keyed import lookup
-from botsieve.plans.inputs import read_split
+from botsieve.operators.training_rows import is_train
+from botsieve.plans.inputs import read_prepared, read_split
 from botsieve.plans.training import MODEL
 from botsieve.sources.tables import small_table, write_table
 from botsieve.storage.folders import checkpoint, output_folder
 
+_LOG = "model_scores.parquet"
 _REPORT = """
     setting_no int, fold int, {setting_columns}, n_fit bigint, n_valid bigint,
     fold_roc_area double, mean_roc_area double, is_best boolean,
@@ -29,34 +36,50 @@ _REPORT = """
 
 
 def numeric_logistic_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_folds: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    keep_folds: bool = False,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Tune the penalty of logistic regression by cross validation, then refit and test the best."""
     shown = "penalty double, l1_share double"
-    return _search_report(spark, data_dir, output_dir, LOGISTIC, shown, keep_folds)
+    return _search_report(spark, data_dir, output_dir, LOGISTIC, shown, keep_folds, as_of)
 
 
 def numeric_tree_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_folds: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    keep_folds: bool = False,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Tune a tree's depth and impurity by cross validation, then refit and test the best."""
     shown = "max_depth int, impurity string, n_nodes int"
-    return _search_report(spark, data_dir, output_dir, TREE, shown, keep_folds)
+    return _search_report(spark, data_dir, output_dir, TREE, shown, keep_folds, as_of)
 
 
 def numeric_forest_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_folds: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    keep_folds: bool = False,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Tune a forest's depth and size by cross validation, then refit and test the best."""
     shown = "max_depth int, n_trees int"
-    return _search_report(spark, data_dir, output_dir, FOREST, shown, keep_folds)
+    return _search_report(spark, data_dir, output_dir, FOREST, shown, keep_folds, as_of)
 
 
 def numeric_fm_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, keep_folds: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    keep_folds: bool = False,
+    as_of: date = AS_OF,
 ) -> DataFrame:
     """Tune a factorization machine's step by cross validation, then refit and test the best."""
-    return _search_report(spark, data_dir, output_dir, FM, "step_size double", keep_folds)
+    return _search_report(spark, data_dir, output_dir, FM, "step_size double", keep_folds, as_of)
 
 
 def log_validation_scores(
@@ -66,18 +89,55 @@ def log_validation_scores(
 
     ``classifier`` is ``logistic``, ``tree``, ``forest`` or ``fm``. Each setting is one model.
     """
-    if classifier not in FAMILIES:
-        raise ValueError(f"classifier must be one of {', '.join(FAMILIES)}")
-    folder = output_folder(spark, output_dir, new=["model_scores.parquet"])
-    trials = search(read_split(spark, data_dir), FAMILIES[classifier]).trials
-    logged = validation_scores(trials).select(
-        F.col("id").alias("account_id"),
-        F.format_string(f"{classifier}_setting_%d", "setting_no").alias("model_name"),
-        "fold",
-        LABEL,
-        "score",
+    folder = output_folder(spark, output_dir, new=[_LOG])
+    trials = search(read_split(spark, data_dir), _family(classifier)).trials
+    return _log_scores(trials, classifier, folder)
+
+
+def tune_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    classifier: str = "logistic",
+    as_of: date = AS_OF,
+    folds: int = FOLDS,
+    centre: bool = True,
+    scale: bool = True,
+) -> DataFrame:
+    """Tune, test and save a ``model`` with your own reference date, fold count and scaling.
+
+    Returns every account with its features and its held-out prediction under the winning setting,
+    and the ROC area of its fold or of the test rows. The test rows are scored by the saved copy.
+    The train rows' predictions also go to ``model_scores``.
+    """
+    folder, family = output_folder(spark, output_dir, new=[_LOG]), _family(classifier)
+    split = read_split(spark, data_dir, options=TrainingOptions(as_of, folds, centre, scale))
+    result = search(split, family)
+    result.model.save(spark, f"{folder}/{MODEL}")
+    winning = [trial for trial in result.trials if trial.setting_no == result.best_setting_no]
+    logged = _log_scores(winning, classifier, folder)
+
+    model = AccountModel.load(spark, f"{folder}/{MODEL}")
+    test = read_prepared(spark, data_dir, model.options.as_of).where(~is_train())
+    held_out = logged.selectExpr("account_id AS id", "score AS p_human")
+    # A fold that holds all train rows leaves nothing to learn from, and so gets even odds.
+    train = split.train.join(held_out, "id", "left").fillna({"p_human": 0.5})
+    rows = checkpoint(train.unionByName(model.score(test).select(train.columns)))
+    rows = rows.withColumn("part", F.coalesce("fold", F.lit(-1)))
+    measured = prediction_areas(rows, ["part"]).select("part", "roc_area")
+    return model.preprocessing.transform(rows.join(F.broadcast(measured), "part")).select(
+        *("id", LABEL, "split", "fold", "age_days"),
+        vector_to_array(family.numeric_input).alias("features"),
+        F.lit(result.best_setting_no).alias("setting_no"),
+        *("p_human", "roc_area"),
     )
-    return write_table(logged.hint("rebalance"), f"{folder}/model_scores.parquet")
+
+
+def train_with_options(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Run ``tune_model`` for mid-2024, with four folds and inputs scaled but not centred."""
+    return tune_model(spark, data_dir, output_dir, as_of=date(2024, 7, 1), folds=4, centre=False)
 
 
 def numeric_logistic_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +157,23 @@ def logistic_training_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("id", LABEL, "threshold", *rates)
 
 
+def _family(classifier: str) -> Family:
+    if classifier not in FAMILIES:
+        raise ValueError(f"classifier must be one of {', '.join(FAMILIES)}")
+    return FAMILIES[classifier]
+
+
+def _log_scores(trials: list[Trial], classifier: str, folder: str) -> DataFrame:
+    logged = validation_scores(trials).select(
+        F.col("id").alias("account_id"),
+        F.format_string(f"{classifier}_setting_%d", "setting_no").alias("model_name"),
+        "fold",
+        LABEL,
+        "score",
+    )
+    return write_table(logged.hint("rebalance"), f"{folder}/{_LOG}")
+
+
 def _search_report(
     spark: SparkSession,
     data_dir: str,
@@ -104,9 +181,10 @@ def _search_report(
     family: Family,
     setting_columns: str,
     keep_folds: bool,
+    as_of: date,
 ) -> DataFrame:
     folder = output_folder(spark, output_dir, new=["predictions"])
-    split = read_split(spark, data_dir)
+    split = read_split(spark, data_dir, options=TrainingOptions(as_of))
     result = search(split, family, keep_folds)
 
     def test() -> dict[str, float | None]:

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from botsieve.domain import AS_OF, LABEL, ONLINE_DEPTH
 from botsieve.models.account_model import AccountModel
 from botsieve.models.node_forest import read_site_forest
-from botsieve.operators.keyed import narrow
 from botsieve.operators.requests import answer, name_directory, with_name_key
 from botsieve.operators.training_rows import typed_lines
 from botsieve.plans.inputs import features_of_all
@@ -33,15 +32,18 @@ def stream_score_account_rows(
     model_dir: str,
     inbox: str,
     output_dir: str,
-    as_of: date = AS_OF,
+    as_of: date | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Score delivered training-file lines with a saved model, into the table ``scored_lines``."""
+    """Score delivered training-file lines with a saved model, into the table ``scored_lines``.
+
+    Ages are counted to ``as_of``, by default to the date that the model was trained for.
+    """
     model = AccountModel.load(spark, model_dir)
 
     def score(lines: DataFrame) -> DataFrame:
-        scored = model.score(typed_lines(lines, as_of))
+        scored = model.score(typed_lines(lines, as_of or model.options.as_of))
         return scored.withColumn("scored", scored.p_human.isNotNull())
 
     lines = read_deliveries(spark, inbox, "account_rows", files_per_batch).drop(LABEL)
@@ -61,19 +63,18 @@ def stream_account_check(
     """Answer each delivered check request once, into the table ``answers``.
 
     At the first start, and at any start with ``rescore``, the shipped forest scores all current
-    names into the table ``scored_names``. A batch is then one lookup and never reads the posts.
+    names into the table ``scored_names``. A batch reads only its names' buckets of that table.
     """
     names = KeyedTable(spark, f"{output_dir}/scored_names", SCORED_NAMES, "name_key")
     if rescore or not names.exists():
         profiles = name_directory(read_table(spark, data_dir, "account_profiles"))
         rows = features_of_all(profiles, data_dir, ONLINE_DEPTH, as_of)
         names.replace(read_site_forest(spark, data_dir).score(rows))
-    scored_names = names.read()
 
     def respond(requests: DataFrame) -> DataFrame:
         # The lookup reads its rows twice, but a stateful batch should be computed only once.
         requests = checkpoint(requests)
-        return answer(requests, narrow(scored_names, requests, "name_key"))
+        return answer(requests, names.read_keys(requests))
 
     requests = read_deliveries(spark, inbox, "check_requests", files_per_batch)
     fresh = first_deliveries(with_name_key(requests), "request_id")

@@ -1,5 +1,6 @@
 """Training, tuning, saving and choosing models."""
 
+import re
 from dataclasses import replace
 from statistics import fmean
 
@@ -7,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from botsieve.concurrency import map_concurrently
 from botsieve.domain import FLAGS, LABEL, NUMBERS
 from botsieve.models.account_model import AccountModel, train_model
 from botsieve.models.families import FAMILIES, FOREST, LOGISTIC, TREE
@@ -87,6 +89,55 @@ def test_one_label_and_a_very_dirty_flag_still_train(spark, family):
     assert {row.verdict for row in predictions.collect()} == {"bot"}
 
 
+def test_a_flag_with_many_values_stays_categorical_while_numbers_keep_their_bins(spark):
+    def label(no: int) -> str:
+        return "human" if no % 40 in (3, 17, 29) or no // 10 % 2 else "bot"
+
+    lines = [
+        line(no, verified=f"value {no % 40}", follower_count=str(no), account_type=label(no))
+        for no in range(800)
+    ]
+    split = split_rows(prepared_rows(frame(spark, "account_rows", lines)))
+    tree = train_model(split, "numeric", TREE, {"max_depth": 30}).classifier.toDebugString
+    assert "feature 1 in {" in tree and "feature 1 <=" not in tree
+    assert 20 < len(set(re.findall(r"feature 5 <= (\S+)", tree))) < 32
+
+
+def test_fewer_rows_than_categories_never_make_a_flag_ordered(spark):
+    lines = [line(1, verified="True", account_type="human"), line(2)]
+    split = split_rows(prepared_rows(frame(spark, "account_rows", lines)))
+    model = train_model(split, "numeric", TREE)
+    assert "feature 1 in {" in model.classifier.toDebugString
+    assert by_key(model.score(split.train), "id", "p_human") == {1: 1.0, 2: 0.0}
+    forest = train_model(split, "numeric", FOREST)
+    assert all(0 <= row.p_human <= 1 for row in forest.score(split.train).collect())
+
+
+@pytest.mark.slow
+def test_each_single_model_and_search_reports_its_own_predictions(spark, small_dir, tmp_path):
+    def check_scores(job) -> None:
+        predictions = job(spark, small_dir, f"{tmp_path}/{job.__name__}")
+        reported = spark.read.parquet(f"{tmp_path}/{job.__name__}/areas").first().roc_area
+        assert reported == pytest.approx(pairwise_roc_area(predictions))
+        assert predictions.where("(p_human > 0.5) != (verdict = 'human')").isEmpty()
+
+    def check_search(job) -> None:
+        report = job(spark, small_dir, f"{tmp_path}/{job.__name__}").collect()
+        best = next(row for row in report if row.is_best)
+        predictions = spark.read.parquet(f"{tmp_path}/{job.__name__}/predictions")
+        assert best.mean_roc_area == pytest.approx(max(row.mean_roc_area for row in report))
+        assert best.test_roc_area == pytest.approx(pairwise_roc_area(predictions))
+
+    singles = [
+        *(training.combined_tree_scores, training.combined_forest_scores),
+        *(training.combined_fm_scores, training.text_logistic_scores),
+        *(training.text_tree_scores, training.text_fm_scores),
+    ]
+    map_concurrently(spark, check_scores, singles)
+    searches = [tuning.numeric_logistic_search, tuning.numeric_forest_search]
+    map_concurrently(spark, check_search, [*searches, tuning.numeric_fm_search])
+
+
 def test_no_train_rows_is_a_clear_error(spark, tables):
     with pytest.raises(ValueError, match="train split"):
         training.model_save_reload(spark, tables())
