@@ -1,6 +1,4 @@
 -- Five flag indexes and the nine numbers.
-SELECT id, split, index_no AS label,
-       list_concat(list(place::DOUBLE ORDER BY flag_no), numbers) AS features
+SELECT id, split, label,
+       list_concat([coalesce(places[i], sizes[i])::DOUBLE FOR i IN range(1, 6)], numbers) AS features
 FROM ${indexed_flags}
-LEFT JOIN ${category_index} ON column_name = 'account_type' AND category = account_type
-GROUP BY id, split, index_no, numbers

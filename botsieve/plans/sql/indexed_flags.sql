@@ -1,18 +1,17 @@
--- One row per prepared account and flag, with the flag's index and its number of known values.
-WITH known AS MATERIALIZED ${category_index},
-flags AS (
-    SELECT id, split, account_type,
-           [follower_count, friends_count, listed_count, statuses_count,
-            retweets, with_url, with_mention, age_days, avg_cosine]::DOUBLE[] AS numbers,
-           unnest(range(5)) AS flag_no,
-           unnest(['geo_enabled', 'verified', 'has_extended_profile', 'default_profile',
-                   'default_profile_image']) AS column_name,
-           unnest([geo_enabled, verified, has_extended_profile, default_profile,
-                   default_profile_image]) AS category
-    FROM ${prepare_training_table}
-), sizes AS (
-    SELECT column_name, count(*) AS n_values FROM known GROUP BY column_name
+-- Each prepared account with the index of its label and flags, and their numbers of known values.
+WITH known AS (
+    SELECT list(column_name || '=' || category) AS names, list(index_no) AS indexes,
+           list(column_name) AS owners
+    FROM ${category_index}
 )
-SELECT id, split, account_type, numbers, flag_no,
-       coalesce(n_values, 0) AS n_known, coalesce(index_no, n_values, 0) AS place
-FROM flags LEFT JOIN known USING (column_name, category) LEFT JOIN sizes USING (column_name)
+SELECT id, split, indexes[list_position(names, 'account_type=' || account_type)] AS label,
+       [follower_count, friends_count, listed_count, statuses_count,
+        retweets, with_url, with_mention, age_days, avg_cosine]::DOUBLE[] AS numbers,
+       ['geo_enabled', 'verified', 'has_extended_profile', 'default_profile',
+        'default_profile_image'] AS flags,
+       [geo_enabled, verified, has_extended_profile, default_profile,
+        default_profile_image] AS categories,
+       [coalesce(len([o FOR o IN owners IF o = flag]), 0) FOR flag IN flags] AS sizes,
+       [indexes[list_position(names, flags[i] || '=' || categories[i])] FOR i IN range(1, 6)]
+           AS places
+FROM ${prepare_training_table}, known

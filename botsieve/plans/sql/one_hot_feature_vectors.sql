@@ -1,7 +1,7 @@
 -- Five one-hot blocks and the nine numbers.
 SELECT id, split,
        list_concat(
-           flatten(list([(i = place)::DOUBLE FOR i IN range(n_known + 1)] ORDER BY flag_no)),
+           flatten([[(slot = coalesce(places[i], sizes[i]))::DOUBLE FOR slot IN range(sizes[i] + 1)]
+                    FOR i IN range(1, 6)]),
            numbers) AS features
 FROM ${indexed_flags}
-GROUP BY id, split, numbers

@@ -15,6 +15,8 @@ from botsieve.sources.schemas import TABLES
 
 def sample_dir(scale: str) -> str:
     """The folder of the sample tables at one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the sample tables {scale}")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
