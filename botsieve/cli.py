@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -16,9 +17,11 @@ from botsieve.plans import (
     features,
     ingestion,
     languages,
+    monitoring,
     name_checks,
     posts,
     profiles,
+    releases,
     scoring,
     texts,
     training,
@@ -27,7 +30,7 @@ from botsieve.plans import (
 )
 from botsieve.session import get_session
 from botsieve.sources.tables import write_table
-from botsieve.streaming import post_streams, profile_streams, scoring_streams
+from botsieve.streaming import post_streams, profile_streams, scoring_streams, verdict_streams
 
 JOB_MODULES = (
     ingestion,
@@ -43,21 +46,24 @@ JOB_MODULES = (
     tuning,
     evaluation,
     scoring,
+    monitoring,
+    releases,
     name_checks,
     post_streams,
     profile_streams,
     scoring_streams,
+    verdict_streams,
 )
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 Job = Callable[..., DataFrame]
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """The public functions of the job modules that start from a session, by name."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -66,11 +72,11 @@ def jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """The parser for all jobs."""
     parser = argparse.ArgumentParser(prog="botsieve", description="Run one job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -82,9 +88,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(modules).parse_args(argv))
     job, master, result_path, shown = map(options.pop, ("job", "master", "result", "show"))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("botsieve").setLevel(logging.INFO)
@@ -99,7 +105,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag = "--" + parameter.name.replace("_", "-")
     kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
     if kind is bool:
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     elif parameter.default is parameter.empty:
         command.add_argument(flag, type=kind, required=True)
     else:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.domain import FLAGS, LABEL, NUMBERS, SEED
-from botsieve.models.families import FOREST, SITE_SETTING, Setting
-from botsieve.models.node_forest import MAX_NODES
+from botsieve.models.families import FOREST, SITE_SETTING, Setting, predict
+from botsieve.models.node_forest import MAX_NODES, NodeForest
 from botsieve.models.split import Split
 from botsieve.sources import schemas
 from botsieve.sources.tables import collect_bounded, small_table
@@ -48,6 +48,16 @@ def node_table(spark: SparkSession, forest: RandomForestClassificationModel) ->
     return small_table(spark, _renumbered(nodes), schemas.FOREST_NODES)
 
 
+def require_same_votes(
+    nodes: NodeForest, forest: RandomForestClassificationModel, rows: DataFrame
+) -> None:
+    """Fail unless stored nodes score these rows as the forest that they were made from."""
+    voted = nodes.score(rows).withColumnRenamed("p_human", "from_nodes")
+    both = predict(forest, with_node_features(voted))
+    if n_differing := both.where(F.abs(F.col("p_human") - F.col("from_nodes")) > 1e-9).count():
+        raise ValueError(f"the stored nodes score {n_differing} rows unlike their forest")
+
+
 def _renumbered(nodes: list[Row]) -> Iterator[dict[str, Any]]:
     """Saved ids count parents before their children, so one pass finds every node's number."""
     numbers = {}

@@ -1,6 +1,7 @@
 """Scoring with a forest that is stored as a table of nodes, as the site ships it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from botsieve.sources.tables import collect_bounded, read_table, require_columns
 MAX_NODES = 2_000_000
 # Pairs of a row and a tree that a task walks at once; few enough to stay in the CPU's cache.
 _WALKS_AT_ONCE = 1 << 15
+_FEATURES = (*FLAGS, *NUMBERS)
 
 
 class NodeForest:
@@ -39,18 +41,56 @@ class NodeForest:
         tests = {(row.feature, row.category) for row in rows if row.feature in FLAGS}
         self._flag_tests = sorted(test for test in tests if test[1] is not None)
         self._arrays = nodes.sparkSession.sparkContext.broadcast(self._as_arrays(by_place))
+        self.base_share = fmean(row.human_share for (_, no), row in by_place.items() if no == 1)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``p_human``, the mean vote, and ``verdict``. A row with a null number is unknown."""
         require_columns(rows.columns, sorted({*NUMBERS, *self.features}), "the table to score")
+        walks = self._walker()
+
+        @F.arrow_udf("double")
+        def mean_vote(batch: pa.Array) -> pa.Array:
+            votes = [share_of[path[-1]].mean(axis=1) for path, share_of, _ in walks(batch)]
+            return pa.array(np.concatenate(votes))
+
+        p_human = F.when(has_all_numbers(), mean_vote(self._inputs()))
+        return rows.withColumn("p_human", p_human).withColumn("verdict", verdict(F.col("p_human")))
+
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """Each scored row once per ``feature``, with its ``contribution`` and the ``base_share``.
+
+        Every move down a tree credits the change in ``human_share`` to the feature that was tested.
+        """
+        walks, slots = self._walker(), len(_FEATURES) + 1
+
+        @F.arrow_udf("array<double>")
+        def contributions(batch: pa.Array) -> pa.Array:
+            found = []
+            for path, share_of, feature_of in walks(batch):
+                steps, (n_rows, n_trees) = np.stack(path), path[0].shape
+                cells = np.arange(n_rows)[:, None] * slots + feature_of[steps[:-1]]
+                credits = np.diff(share_of[steps], axis=0)
+                found.append(np.bincount(cells.ravel(), credits.ravel(), n_rows * slots) / n_trees)
+            offsets = np.arange(len(batch) + 1, dtype=np.int32) * slots
+            return pa.ListArray.from_arrays(offsets, np.concatenate(found))
+
+        credited = F.slice(contributions(self._inputs()), 1, len(_FEATURES))
+        by_feature = F.map_from_arrays(F.lit(list(_FEATURES)), credited)
+        # Rows that cannot be scored explode to nothing. A filter would compute their inputs twice.
+        return self.score(rows).select(
+            "*",
+            F.lit(self.base_share).alias("base_share"),
+            F.explode(F.when(has_all_numbers(), by_feature)).alias("feature", "contribution"),
+        )
+
+    def _inputs(self) -> Column:
         # A flag test becomes a number too: 0 if the flag matches, else 1, against a threshold of 0.
         misses = (~F.col(flag).eqNullSafe(category) for flag, category in self._flag_tests)
-        inputs = (F.zeroifnull(value.cast("double")) for value in (*map(F.col, NUMBERS), *misses))
-        p_human = F.when(has_all_numbers(), self._mean_vote(F.array(*inputs)))
-        return rows.withColumn("p_human", p_human).withColumn("verdict", verdict(F.col("p_human")))
+        values = (*map(F.col, NUMBERS), *misses)
+        return F.array(*(F.zeroifnull(value.cast("double")) for value in values))
 
     def _as_arrays(self, by_place: dict[tuple[int, int], Row]) -> Sequence[np.ndarray]:
-        """Each node's input, threshold, successors (itself, to stop) and share; roots; depth."""
+        """Per node: input, threshold, successors (itself to stop), share, feature. Roots. Depth."""
         position = {place: i for i, place in enumerate(by_place)}
         inputs, thresholds = zip(*map(self._numeric_test, by_place.values()))
         successors = [
@@ -59,9 +99,10 @@ class NodeForest:
             for side in (0, 1)
         ]
         shares = [node.human_share for node in by_place.values()]
+        features = [(*_FEATURES, None).index(node.feature) for node in by_place.values()]
         roots = [i for (_, node_no), i in position.items() if node_no == 1]
         depth = max(node_no for _, node_no in position).bit_length() - 1
-        return [np.array(part) for part in (inputs, thresholds, successors, shares, roots, depth)]
+        return list(map(np.array, (inputs, thresholds, successors, shares, features, roots, depth)))
 
     def _numeric_test(self, node: Row) -> tuple[int, float]:
         if node.feature in NUMBERS and node.threshold is not None:
@@ -70,23 +111,25 @@ class NodeForest:
             return len(NUMBERS) + self._flag_tests.index((node.feature, node.category)), 0.0
         return 0, np.nan
 
-    def _mean_vote(self, inputs: Column) -> Column:
+    def _walker(self) -> Callable[[pa.Array], Iterator[tuple]]:
+        """A function for tasks that walks a batch of inputs down all trees, some rows at a time.
+
+        It yields their nodes at every depth, by row and tree, with each node's share and feature.
+        """
         shared, width = self._arrays, len(NUMBERS) + len(self._flag_tests)
 
-        @F.arrow_udf("double")
-        def mean_vote(batch: pa.Array) -> pa.Array:
-            input_of, threshold_of, successors, share_of, roots, depth = shared.value
-            values, votes = batch.flatten().to_numpy(), []
+        def walks(batch: pa.Array) -> Iterator[tuple]:
+            input_of, threshold_of, successors, share_of, feature_of, roots, depth = shared.value
+            values = batch.flatten().to_numpy()
             pieces = len(batch) * len(roots) // _WALKS_AT_ONCE + 1
             for row_starts in np.array_split(np.arange(len(batch))[:, None] * width, pieces):
-                nodes = np.tile(roots, (len(row_starts), 1))
+                path = [nodes := np.tile(roots, (len(row_starts), 1))]
                 for _ in range(depth):
                     goes_left = values[row_starts + input_of[nodes]] <= threshold_of[nodes]
-                    nodes = successors[2 * nodes + ~goes_left]
-                votes.append(share_of[nodes].mean(axis=1))
-            return pa.array(np.concatenate(votes))
+                    path.append(nodes := successors[2 * nodes + ~goes_left])
+                yield path, share_of, feature_of
 
-        return mean_vote(inputs)
+        return walks
 
 
 def read_site_forest(spark: SparkSession, data_dir: str) -> NodeForest:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from botsieve.operators import curves
 from botsieve.operators.binned import approximate_areas
 from botsieve.operators.labels import is_labelled
+from botsieve.operators.margins import paired_areas
 from botsieve.sources.tables import read_table, write_table
-from botsieve.storage.folders import output_folder
+from botsieve.storage.folders import checkpoint, output_folder
 
 _MODEL = "model_name"
 
@@ -76,6 +77,18 @@ def model_leaderboard(
     return write_table(board, f"{output_folder(spark, output_dir)}/leaderboard")
 
 
+def best_model_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the best model with each rival on their shared accounts, with a standard error."""
+    scores = checkpoint(_scores(spark, data_dir))
+    leader = _ranked(curves.areas(scores, [_MODEL]), "roc_area").where("is_best").first()
+    best = F.lit(leader and leader[_MODEL]).cast("string")
+    is_best = F.col(_MODEL) == best
+    margins = paired_areas(scores.where(is_best), scores.where(~is_best), _MODEL)
+    rivals = read_table(spark, data_dir, "model_scores").select(_MODEL).where(~is_best).distinct()
+    listed = rivals.withColumn("best_model", best).join(margins, _MODEL, "left")
+    return listed.fillna(0, ["n_human", "n_bot"])
+
+
 def fold_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise cross validation: each fold's ROC area, each model's mean and spread, the best."""
     of_model = Window.partitionBy(_MODEL)

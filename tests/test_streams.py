@@ -16,11 +16,12 @@ from botsieve.operators.training_rows import prepared_rows, typed_lines
 from botsieve.plans import posts
 from botsieve.plans.name_checks import site_account_check
 from botsieve.plans.profiles import current_profiles
+from botsieve.plans.scoring import score_current_accounts
 from botsieve.sources.tables import read_table
 from botsieve.storage.keyed_table import KeyedTable
-from botsieve.streaming import post_streams, profile_streams, scoring_streams
+from botsieve.streaming import post_streams, profile_streams, scoring_streams, verdict_streams
 from botsieve.streaming.runner import first_deliveries, read_deliveries
-from tests.rows import LEXICON, day, frame, post
+from tests.rows import LEXICON, day, frame, node, post, profile
 from tests.support import assert_same_rows, by_key
 
 
@@ -101,8 +102,8 @@ def test_a_late_post_changes_a_timeline_only_if_it_makes_the_cut(spark, tmp_path
         batch = frame(spark, "posts", [post(no) for no in post_ids])
         return post_streams.advance_timelines(stored, batch, LEXICON, depth=2)
 
-    empty = KeyedTable(spark, str(tmp_path), post_streams.TIMELINE_TABLE, "account_id").read()
-    full = advance(empty, 3, 9).checkpoint()
+    full = KeyedTable(spark, str(tmp_path), post_streams.TIMELINE_TABLE, "account_id")
+    full.upsert(advance(full, 3, 9))
     assert advance(full, 1, 9).isEmpty()
     row = advance(full, 5).first()
     assert (row.n_posts, row.newest_post_id, row.oldest_post_id) == (2, 9, 5)
@@ -130,3 +131,25 @@ def test_scored_account_rows(spark, odd_dir, tmp_path):
     streamed = stream_roughly(job, odd_dir, "account_rows", tmp_path, overlap=0)
     expected = model.score(typed_lines(lines)).withColumn("scored", F.col("verdict") != "unknown")
     assert_same_rows(streamed, expected.select(streamed.columns), tolerance=0)
+
+
+def test_verdicts_follow_both_streams_across_a_crash(spark, tables, tmp_path):
+    forest = [node(0, 1, 0.5, "retweets", threshold=0.4), node(0, 2, 0.9), node(0, 3, 0.1)]
+    repost, gone = {"retweeted_status_id": 7}, {"lookup_error": "suspended"}
+    deliveries = [
+        ([profile(1, 5), profile(2, 5), profile(3, 5, **gone)], [post(1, 1), post(2, 3, **repost)]),
+        ([profile(2, 6, **gone), profile(3, 6), profile(1, 1, **gone)], [post(3, 1, **repost)] * 2),
+    ]
+    inboxes = {table: f"{tmp_path}/{table}" for table in ("account_profiles", "posts")}
+    everything = {table: first + second for table, first, second in zip(inboxes, *deliveries)}
+    data_dir = tables(**everything, forest_nodes=forest)
+    for number, delivery in enumerate(deliveries):
+        for (table, inbox), rows in zip(inboxes.items(), delivery):
+            frame(spark, table, rows).coalesce(1).write.parquet(f"{inbox}/{number}")
+        job = partial(verdict_streams.stream_account_verdicts, spark, data_dir, *inboxes.values())
+        streamed = job(f"{tmp_path}/out")
+        for note in (tmp_path / "out/progress/commits").iterdir():
+            note.unlink()
+    assert by_key(streamed, "account_id", "n_posts") == {1: 2, 3: 1}
+    swept = score_current_accounts(spark, data_dir)
+    assert_same_rows(streamed.select(swept.columns), swept)
