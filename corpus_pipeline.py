@@ -36,7 +36,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by its kind. ``n_chars`` becomes the length of the text as it is now."""
+    """Replace personal data by its kind. ``n_chars`` becomes the length of the new text."""
     redacted = redact(docs)
     if "n_chars" not in docs.columns:
         return redacted
