@@ -32,7 +32,7 @@ def encode(docs: DataFrame, tokenizer_file: str, with_decoded: bool = False) ->
 
     No special token is added, but one that stands in a text gets its id. A null or empty text
     has no ids, and a long one is encoded whole. Repeated rows and null ids come out as they went
-    in; other columns are ignored.
+    in. Other columns are ignored, and an empty table gives no rows.
     """
     spark, definition = docs.sparkSession, read_tokenizer(tokenizer_file)
     encoder = per_worker(spark, _backtracking_encoder, definition)

@@ -10,7 +10,8 @@ there. Every tile holds a seed, a run of ``shortest`` words that both sides shar
 
 Words are runs of letters and digits in lower case. A null or empty text is clean, and a long
 one is searched whole. Items with fewer than ``shortest`` words are no evidence and match nothing.
-Items with equal texts count as one, under their smallest id.
+Items with equal texts count as one, under their smallest id, and without items all is clean.
+Repeated rows each get the same answer, other columns play no part, and no documents give no rows.
 """
 
 from collections.abc import Iterator

@@ -1,5 +1,6 @@
 """Binary files that tasks write and read themselves, on any store that pyarrow can open."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -32,4 +33,4 @@ def open_input(path: str) -> pa.NativeFile:
 
 def _locate(path: str) -> tuple[FileSystem, str]:
     """``path`` is qualified the way Hadoop prints it: with a scheme, and without escapes."""
-    return FileSystem.from_uri(quote(path, safe="/:@"))
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))

@@ -15,7 +15,8 @@ the pairs of *different* texts in a group of near copies; the tiles spread that
 
 Words are runs of letters and digits in lower case. A text with fewer words than a shingle is
 alike only to texts with the same words, and one without words only to its copies. Null is the
-empty text. A repeated row is a copy like any other.
+empty text. A repeated row is a copy like any other, other columns play no part, and an empty
+table gives an empty result.
 """
 
 import zlib
@@ -64,7 +65,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     If that row is repeated, one of the repeats stays.
     """
     members = _class_members(docs, similarity).where(F.col("n_links") > 0)
-    linked = stored(members.groupBy("key", (F.col("key") == F.col("leader")).alias("leads")).count())
+    leads = (F.col("key") == F.col("leader")).alias("leads")
+    linked = stored(members.groupBy("key", leads).count())
     repeated = linked.where(F.col("leads") & (F.col("count") > 1))
     others = without(docs, linked.where(~F.col("leads") | (F.col("count") > 1)))
     if repeated.isEmpty():
@@ -229,7 +231,7 @@ def _own_pairs(
 ) -> np.ndarray:
     """The pairs of members that each tile is responsible for, as two rows, in the tiles' order."""
     tile_of, place = spread(sizes)
-    bucket, low, high = (tiles.field(name).to_numpy()[tile_of] for name in ("bucket", "low", "high"))
+    bucket, low, high = (part.to_numpy()[tile_of] for part in tiles.flatten())
     blocks, band = members.field("block").to_numpy(), (buckets == bucket[:, None]).argmax(axis=1)
     left, step = spread(sizes[tile_of] - place - 1)
     pairs = np.stack([left, left + step + 1])

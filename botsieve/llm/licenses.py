@@ -7,7 +7,7 @@ priority overlaps it. Detections of the base phrases never give way.
 
 Everything here is built-in Spark expressions over one scan, and no text is shuffled. A null text
 is empty, and a long one is searched whole. Rows that are equal in id and text give one result,
-a null id is an id like any other, and other columns are ignored.
+a null id is an id like any other, other columns are ignored, and an empty table gives no rows.
 """
 
 import json
@@ -81,9 +81,8 @@ def _detections(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         gives_way = F.when((priority == level) & loses, True).otherwise(gives_way)
     is_reported = end.isNotNull() & F.col("label").isNotNull()
     confidences = F.create_map(*(F.lit(part) for pair in CONFIDENCE.items() for part in pair))
-    return placed.withColumns(
-        {"stays": is_reported & (F.col("is_base") | ~gives_way), "confidence": confidences[priority]}
-    )
+    stays = is_reported & (F.col("is_base") | ~gives_way)
+    return placed.withColumns({"stays": stays, "confidence": confidences[priority]})
 
 
 def _matches(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -99,7 +98,7 @@ def _matches(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     def has_keywords(rule: Column) -> Column:
         return F.forall(rule["keywords"], lambda word: F.array_contains("keywords", word))
 
-    def n_words(stretch: Column) -> Column:
+    def blanks(stretch: Column) -> Column:
         return F.octet_length(stretch) - F.octet_length(F.replace(stretch, F.lit(" ")))
 
     def matches_of(rule: Column) -> Column:
@@ -107,7 +106,7 @@ def _matches(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         matches = F.zip_with(
             F.split("line", rule["pattern"]),
             F.regexp_extract_all("line", rule["pattern"], 0),
-            lambda gap, hit: F.struct(*about, n_words(gap).alias("gap"), n_words(hit).alias("size")),
+            lambda gap, hit: F.struct(*about, blanks(gap).alias("gap"), blanks(hit).alias("size")),
         )
         return F.when(F.regexp_like("line", rule["pattern"]), matches).otherwise(F.array())
 

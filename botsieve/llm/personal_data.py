@@ -8,7 +8,8 @@ So ``call me on`` before many valid numbers exposes a local number that no rule
 
 Everything here is built-in Spark expressions. Positions count code points from 0, ends are
 exclusive. A null text is empty, a long one is searched whole, and repeated rows and values count
-once as evidence. Columns other than ``doc_id`` and ``text`` are never read.
+once as evidence. Other columns than ``doc_id`` and ``text`` play no part, and an empty table gives
+no rows.
 """
 
 from pyspark.sql import Column, DataFrame, Window

@@ -132,7 +132,8 @@ def _expansion(value: float, gradient: np.ndarray, hessian: np.ndarray) -> np.nd
 def _score_histograms(rows: DataFrame, weights: np.ndarray) -> np.ndarray:
     def histograms(features: np.ndarray, trusted: np.ndarray) -> np.ndarray:
         scores = _sigmoid(features @ weights)
-        return np.stack([np.histogram(s, _SCORE_BINS, (0, 1))[0] for s in (scores, scores[trusted])])
+        groups = scores, scores[trusted]
+        return np.stack([np.histogram(group, _SCORE_BINS, (0, 1))[0] for group in groups])
 
     return _summed(rows, histograms, (2, _SCORE_BINS))
 

@@ -5,7 +5,8 @@ corpus, how trusted texts differ from the rest. Only the text ever enters a scor
 
 A null text is empty and gets a score like any other; a long one is measured whole. Copies count
 once in the fit, so a flood of them does not sway it, and each gets the same score. Columns other
-than ``doc_id`` and ``text`` are ignored. Without any trusted document, every score is one half.
+than ``doc_id`` and ``text`` are ignored. Without any trusted document, every score is one half;
+an empty table gives no rows.
 """
 
 from collections.abc import Iterator

@@ -65,6 +65,7 @@ def write_token_files(
     A null or empty text is just the end id. A block holds whole documents, so a very long one
     makes its block larger than ``block_tokens``. Every row is written, also a repeated one; null
     ids come first, and rows with one id go by a hash of their text. Other columns are ignored.
+    An empty table gives an empty index and no shard.
     """
     spark = docs.sparkSession
     folder = qualified(spark, output_folder(spark, folder, new=["shards", "index"]))

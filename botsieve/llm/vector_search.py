@@ -6,6 +6,7 @@ on neither table, and it passes on only ``k`` rows per query.
 
 Vectors of different lengths are compared as if filled up with zeros. Rows without an id take no
 part. A repeated row is one more candidate, and of queries with one id the smallest vector counts.
+Other columns are ignored, and without vectors or without queries there are no results.
 """
 
 import math
@@ -40,7 +41,8 @@ def quantize(embeddings: DataFrame, scale: int = SCALE) -> DataFrame:
     # The sum is null or NaN just when a component is, and neither is less than anything.
     length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
     usable = embeddings.where(F.col("vec_id").isNotNull() & (length < 2.0**63))
-    return usable.select(F.col("vec_id").cast("bigint"), F.transform(scaled, _floor).alias("vector"))
+    vector = F.transform(scaled, lambda x: F.floor(x)).alias("vector")
+    return usable.select(F.col("vec_id").cast("bigint"), vector)
 
 
 def build_index(
@@ -92,8 +94,8 @@ def search_index(
                 columns.append([np.full(len(ids), query_id), ids, scores])
         return pa.table(list(map(np.concatenate, zip(*columns))), ["query_id", "vec_id", "score"])
 
-    distinct = queries.groupBy(F.col("vec_id").alias("query_id")).agg(F.min("vector").alias("vector"))
-    queries = stored(distinct)
+    by_id = queries.groupBy(F.col("vec_id").alias("query_id"))
+    queries = stored(by_id.agg(F.min("vector").alias("vector")))
     blocks, last_shard = _parts(queries, query_block), index.agg(F.max("shard")).first()[0] or 0
     pages = index.withColumn("block", _each_up_to(blocks - 1))
     asked = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), blocks)).withColumn(
@@ -101,18 +103,13 @@ def search_index(
     )
     # The work is in the searches, not in the bytes, so Spark must not merge small partitions.
     tasks = min(blocks * (last_shard + 1), 16 * index.sparkSession.sparkContext.defaultParallelism)
-    pages, asked = (
-        side.repartition(tasks, "shard", "block").groupBy("shard", "block") for side in (pages, asked)
-    )
-    found = pages.cogroup(asked).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    cell = ["shard", "block"]
+    pages, asked = (side.repartition(tasks, *cell).groupBy(*cell) for side in (pages, asked))
+    found = pages.cogroup(asked).applyInArrow(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _floor(value: Column) -> Column:
-    return F.floor(value)
-
-
 def _parts(rows: DataFrame, size: int) -> int:
     return max(1, math.ceil(rows.count() / size))
 
@@ -133,5 +130,6 @@ def _load(rows: pa.Table) -> MTree:
     pages = []
     for is_leaf, *lists in zip(*(rows[name] for name in Page._fields)):
         links, vectors, radii, to_parent = (values.values.to_numpy() for values in lists)
-        pages.append(Page(is_leaf.as_py(), links, vectors.reshape(len(links), -1), radii, to_parent))
+        vectors = vectors.reshape(len(links), -1)
+        pages.append(Page(is_leaf.as_py(), links, vectors, radii, to_parent))
     return MTree(pages, rows["longest"][0].as_py())

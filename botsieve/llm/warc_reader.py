@@ -133,7 +133,7 @@ def _reachable(candidates: DataFrame, files: DataFrame, rounds: int) -> DataFram
     for round_no in range(rounds):
         if round_no:
             onward = hops.toDF("path", "target", "next")
-            hops = hops.join(onward, ["path", "target"]).select(*place, F.col("next").alias("target"))
+            hops = hops.join(onward, ["path", "target"]).selectExpr(*place, "next AS target")
         hops = checkpoint(hops)
         reached = checkpoint(reached.union(reached.join(hops, place).select("path", "target")))
     return reached
@@ -158,7 +158,7 @@ def _records(entered: DataFrame, split_bytes: int, strict: bool) -> DataFrame:
             raise ValueError(f"{path} is damaged: no whole record starts at offset {offset}")
 
     def read_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splits = (batch[row : row + 1].to_pylist()[0] for batch in batches for row in range(len(batch)))
+        splits = (batch[i : i + 1].to_pylist()[0] for batch in batches for i in range(len(batch)))
         rows, size = [], 0
         for row in chain.from_iterable(map(records_of, splits)):
             rows.append(row)

@@ -21,6 +21,7 @@ MIN_REVISIT_BYTES = 100
 PAGE_ID_FIELD = "WARC-Page-ID"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_MEDIA_TYPE = "text/html; charset=utf-8"
 _GZIP_LEVEL = 1
 
 
@@ -33,6 +34,7 @@ def write_warc(
     response and the others revisit it. A null ``html`` is empty and a null ``url`` is
     ``about:blank``; blanks and control characters in a URL become ``%20``. Every row is written:
     the repeats of a response, and rows without an id, are responses. Other columns are ignored.
+    A long page is one long record, and an empty table gives a folder without archives.
 
     The returned list of files is written last, to ``_manifest``, and marks the folder as complete.
     """
@@ -76,9 +78,10 @@ def archived_pages(records: DataFrame) -> DataFrame:
         )
     )
     responses = read.where(is_response)
-    originals = responses.drop("record_type").withColumnRenamed("page_id", "refers_to")
+    distinct = responses.drop("record_type").dropDuplicates(["response_id"])
+    originals = distinct.withColumnRenamed("page_id", "refers_to")
     revisits = read.where(~is_response).select("page_id", "record_type", "response_id")
-    resolved = lookup(revisits, originals.dropDuplicates(["response_id"]), ["response_id"], "page_id")
+    resolved = lookup(revisits, originals, ["response_id"], spread_by="page_id")
     return responses.unionByName(resolved, allowMissingColumns=True).drop("response_id")
 
 
@@ -98,7 +101,7 @@ def _with_originals(pages: DataFrame) -> DataFrame:
 def _record(captured_at: datetime) -> Column:
     """A page's whole record, as bytes."""
     is_revisit, html = F.col("original").isNotNull(), F.col("html")
-    http = {"Content-Type": F.lit("text/html; charset=utf-8"), "Content-Length": F.octet_length(html)}
+    http = {"Content-Type": F.lit(_MEDIA_TYPE), "Content-Length": F.octet_length(html)}
     content = F.concat(_header("HTTP/1.1 200 OK", http), F.when(is_revisit, "").otherwise(html))
     url = F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20")
     fields = {
@@ -125,4 +128,5 @@ def _header(first_line: str, fields: dict[str, Column]) -> Column:
 def _record_id(page_id: str) -> Column:
     """A UUID named by a page and its payload, so that a revisit can work out its response's."""
     digits = F.md5(F.concat_ws(" ", page_id, "digest"))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")

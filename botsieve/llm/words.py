@@ -45,7 +45,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 
 def window_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
-    """The Karp-Rabin hash of every ``length`` consecutive values, in time linear in their number."""
+    """The Karp-Rabin hash of every ``length`` consecutive values, in linear time."""
     count = max(len(hashes) - length + 1, 0)
     sums = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * np.cumprod(np.full(len(hashes), _BASE, np.uint64)), out=sums[1:])

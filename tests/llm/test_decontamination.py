@@ -55,7 +55,8 @@ def test_overlaps_equal_plain_tiling_also_with_a_shared_template(spark, monkeypa
         item, text = random.choice(items), []
         for _ in range(3):
             start = random.randrange(len(item)) * random.randrange(2)
-            text += item[start : start + random.randint(3, 16)] + words(100 + no, random.randrange(3))
+            text += item[start : start + random.randint(3, 16)]
+            text += words(100 + no, random.randrange(3))
         texts.append(text)
     tiles = {
         (doc_id, item_id): [length for *_, length in plain_tiles(item, text, 5)]

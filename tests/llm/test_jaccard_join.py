@@ -102,7 +102,7 @@ def test_components_of_a_long_shuffled_path_and_a_star(spark):
     links = [*zip(path, path[1:]), *((59, leaf) for leaf in range(30, 58))]
     expected = [min(group) for group in groups_of(60, links)]
     assert local_roots(60, np.array(links).T).tolist() == expected
-    table = spark.createDataFrame([(max(link), min(link)) for link in links], "node long, root long")
+    table = spark.createDataFrame(map(sorted, links), "root long, node long")
     found = dict(connected_components(table).collect())
     assert [found.get(node, node) for node in range(60)] == expected
 

@@ -85,7 +85,7 @@ def test_detections_equal_those_of_all_rules_and_pairs(spark):
 def test_priority_and_containment_under_densely_overlapping_rules(spark):
     random = Random(3)
     phrases = [" ".join(random.choices("ab", k=random.randint(1, 4))) for _ in range(12)]
-    rules = [Rule(str(no), random.randint(1, 3), (p[0],), p, no == 0) for no, p in enumerate(phrases)]
+    rules = [Rule(str(i), random.randint(1, 3), (p[0],), p, i == 0) for i, p in enumerate(phrases)]
     rows = [(no, " ".join(random.choices("aabbc", k=30))) for no in range(40)]
     found = license_detections(documents(spark, rows), rules)
     expected = [(no, *hit) for no, text in rows for hit in plain_detections(text, rules)]

@@ -60,7 +60,7 @@ def test_the_fit_reaches_a_minimum_of_the_non_negative_risk(spark):
 
     assert 0.33 < prior < 0.42
     assert np.mean((weights[0] + features @ weights[1:] > 0) == is_positive) > 0.95
-    assert all(risk(weights) < risk(weights + step) + 5e-4 for step in random.normal(0, 0.3, (200, 3)))
+    assert risk(weights) < min(map(risk, weights + random.normal(0, 0.3, (200, 3)))) + 5e-4
 
 
 def test_only_trusted_labels_outside_the_held_out_fifth_matter(spark):
