@@ -50,8 +50,10 @@ class BacktrackingEncoder:
         """The ids of a word that is not empty."""
         word = self._spell(word + self._suffix)
         # Matches come in the order of their ends, so the last one for a start is the longest.
-        longest = {end - reach: token for end, (reach, token) in self._automaton.iter(word)}
-        if len(longest) < len(word):
+        longest = [_NONE] * len(word)
+        for end, (reach, token) in self._automaton.iter(word):
+            longest[end - reach] = token
+        if _NONE in longest:
             raise ValueError("the vocabulary lacks a token for some single symbol")
         sizes, next_shorter = self._sizes, self._next_shorter
         tokens: list[int] = []

@@ -12,6 +12,8 @@
 A pair belongs to the first band in which it agrees, so it is counted once. Pairs exist only as
 arrays inside tiles and never become rows. Counting links exactly does take time in proportion to
 the pairs of *different* texts in a group of near copies; the tiles spread that over the cluster.
+Removing duplicates needs no counts, so it skips the pairs within a class that is known already,
+and takes linear time for such a group.
 
 Words are runs of letters and digits in lower case. A text with fewer words than a shingle is
 alike only to texts with the same words, and one without words only to its copies. Null is the
@@ -55,8 +57,17 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     ``n_links`` is the number of other rows that are alike to it, and ``class_id`` the smallest
     id that a chain of links leads to. It is null only if all ids of the class are.
     """
-    members = _class_members(docs, similarity)
-    return members.select("key.doc_id", F.col("leader.doc_id").alias("class_id"), "n_links")
+    nodes = stored(_nodes(docs, similarity))
+    seats = _seats(nodes, similarity).withColumn("hosts", F.col("blocks"))
+    reports = _compare(docs, nodes, seats, similarity)
+    links = reports.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    n_links = F.zeroifnull("n_links") + F.col("copies") - 1
+    counted = nodes.join(links, "node", "left").withColumn("n_links", n_links).where("n_links > 0")
+    return _with_leaders(docs, counted, connected_components(reports), "n_links").select(
+        "key.doc_id",
+        F.coalesce("leader", "key")["doc_id"].alias("class_id"),
+        F.zeroifnull("n_links").alias("n_links"),
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -64,7 +75,21 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     If that row is repeated, one of the repeats stays.
     """
-    members = _class_members(docs, similarity).where(F.col("n_links") > 0)
+    nodes = stored(_nodes(docs, similarity))
+    seats = stored(_seats(nodes, similarity))
+    # First each node meets one block of each of its buckets, which joins up most of a large group.
+    roots = connected_components(
+        _compare(docs, nodes, seats.withColumn("hosts", F.lit(1)), similarity)
+    )
+    unsettled = stored(_unsettled_seats(seats, roots))
+    if not unsettled.isEmpty():
+        more = _compare(docs, nodes, unsettled, similarity)
+        roots = connected_components(roots.union(more.select(roots.columns)))
+
+    in_class = roots.select(F.explode(F.array("node", "root")).alias("node"))
+    copied = nodes.where("copies > 1").select("node")
+    grouped = nodes.join(in_class.union(copied).distinct(), "node")
+    members = _with_leaders(docs, grouped, roots).dropna(subset="leader")
     leads = (F.col("key") == F.col("leader")).alias("leads")
     linked = stored(members.groupBy("key", leads).count())
     repeated = linked.where(F.col("leads") & (F.col("count") > 1))
@@ -76,35 +101,24 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return others.union(packed.dropDuplicates(["key"]).select("row.*"))
 
 
-def _class_members(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each row its ``key``, its ``n_links``, and the key of its class's ``leader``."""
-    docs = docs.select("doc_id", "text")
-    nodes = stored(_nodes(docs, similarity))
-    candidates = stored(_pruned(_tiles(nodes, similarity), similarity))
-    reports = stored(_verified(_with_texts(candidates, nodes, docs), similarity))
+def _compare(
+    docs: DataFrame, nodes: DataFrame, seats: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The stored reports of all tiles that the seats make."""
+    candidates = stored(_pruned(_tiles(seats, nodes), similarity))
+    texts = _with_texts(candidates, nodes, docs.select("doc_id", "text"))
+    return stored(_verified(texts, similarity))
 
-    linked = (
-        reports.groupBy("node")
-        .agg(F.sum("n_links").alias("n_links"))
-        .join(connected_components(reports), "node", "left")
-    )
-    grouped = stored(
-        nodes.join(linked, "node", "left")
-        .select(
-            "fingerprint",
-            "key",
-            F.coalesce("root", "node").alias("root"),
-            (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
-        )
-        .where(F.col("n_links") > 0)
-    )
+
+def _with_leaders(docs: DataFrame, nodes: DataFrame, roots: DataFrame, *more: str) -> DataFrame:
+    """Each row's ``key``; for the rows of these nodes also their class's ``leader`` and more."""
+    root = F.coalesce("root", "node").alias("root")
+    grouped = stored(nodes.join(roots, "node", "left").select("fingerprint", "key", root, *more))
     leaders = grouped.groupBy("root").agg(_first_key().alias("leader"))
     led = lookup(grouped.drop("key"), leaders, ["root"], spread_by="fingerprint")
     rows = stored(docs.select(document_key(docs).alias("key"), _fingerprint()))
     rows = rows.withColumn("place", F.struct("_metadata.file_name", "_metadata.row_index"))
-    return lookup(rows, led, ["fingerprint"], spread_by="place").select(
-        "key", F.coalesce("leader", "key").alias("leader"), F.zeroifnull("n_links").alias("n_links")
-    )
+    return lookup(rows, led, ["fingerprint"], spread_by="place").select("key", "leader", *more)
 
 
 def _fingerprint() -> Column:
@@ -148,8 +162,8 @@ def _signature_matrix(signatures: pa.Array, similarity: Similarity) -> np.ndarra
     return byte_view(signatures)[1].view(np.uint16).reshape(-1, width)
 
 
-def _tiles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``tile``, which is a bucket and two of its blocks, with the ``members`` of those."""
+def _seats(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` in each ``bucket`` that it shares, with its ``block`` of so many ``blocks``."""
 
     @F.arrow_udf("array<bigint>")
     def buckets(signatures: pa.Array) -> pa.Array:
@@ -175,16 +189,48 @@ def _tiles(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         .where(F.col("size") > 1)
         .select("bucket", "blocks", F.explode(F.expr(used_salts)).alias("salt"))
     )
-    block, partner = F.col("block"), F.col("partner")
+    seated = entries.join(shared, ["bucket", "salt"])
+    return seated.select("node", "bucket", "blocks", _one_of(F.col("blocks")).alias("block"))
+
+
+def _unsettled_seats(seats: DataFrame, roots: DataFrame) -> DataFrame:
+    """New seats in the buckets of several blocks: hosts are those outside the largest class."""
+    crowded = seats.where("blocks > 1").join(roots, "node", "left")
+    crowded = stored(crowded.withColumn("root", F.coalesce("root", "node")))
+    largest = (
+        crowded.groupBy("bucket", "root")
+        .count()
+        .groupBy("bucket")
+        .agg(
+            F.max_by("root", F.struct("count", "root")).alias("largest"),
+            (1 - F.max("count") / F.sum("count")).alias("outside"),
+        )
+        .where("outside > 0")
+    )
+    blocks, is_inside = F.col("blocks"), F.col("root") == F.col("largest")
+    hosts = F.ceil(F.col("outside") * blocks)
+    block = F.when(is_inside, hosts + _one_of(blocks)).otherwise(_one_of(hosts))
+    mixed = lookup(crowded, largest, ["bucket"], spread_by="node", how="inner")
+    return mixed.withColumns({"hosts": hosts, "block": block, "blocks": hosts + blocks})
+
+
+def _one_of(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks)
+
+
+def _tiles(seats: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each ``tile``, which is a bucket and two of its blocks, with the ``members`` of those.
+
+    The first ``hosts`` blocks of a bucket meet every block. The others do not meet each other.
+    """
+    block, partner, hosts = F.col("block"), F.col("partner"), F.col("hosts")
+    partners = F.when(block < hosts, F.col("blocks")).otherwise(hosts)
     tile = F.struct(
         "bucket", F.least(block, partner).alias("low"), F.greatest(block, partner).alias("high")
     )
     return (
-        entries.join(shared, ["bucket", "salt"])
-        .select("node", "bucket", "blocks")
-        .join(nodes.select("node", "signature"), "node")
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        seats.join(nodes.select("node", "signature"), "node")
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .groupBy(tile.alias("tile"))
         .agg(F.sort_array(F.collect_list(F.struct("node", block, "signature"))).alias("members"))
         .where(F.size("members") > 1)

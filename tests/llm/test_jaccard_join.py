@@ -63,7 +63,18 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, monkeypatch, block_no
     texts = [*map(" ".join, group + chain + at_threshold + shared_passage), "A b", "a, B", "?", "!"]
     random.shuffle(texts)
     rows = [*enumerate(texts), *odd_rows(" ".join(group[0]))]
-    assert ordered(similarity_classes(documents(spark, rows))) == ordered(all_pairs_classes(rows))
+    docs, expected = documents(spark, rows), all_pairs_classes(rows)
+    assert ordered(similarity_classes(docs)) == ordered(expected)
+    if block_nodes < len(group):
+        leaders = {(class_id,) for _, class_id, _ in expected}
+        assert ordered(drop_near_duplicates(docs).select("doc_id")) == ordered(leaders)
+
+
+def test_small_classes_in_a_crowded_bucket_are_all_joined_up(spark, monkeypatch):
+    monkeypatch.setattr("botsieve.llm.jaccard_join.BLOCK_NODES", 3)
+    variants = [prose(no // 2, 10) + " " + prose(99, 300) + "!" * (no % 2) for no in range(40)]
+    kept = drop_near_duplicates(documents(spark, enumerate(variants)), Similarity(threshold=1.0))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 40, 2))
 
 
 def test_one_row_of_each_class_stays_with_its_columns(spark):
