@@ -16,7 +16,7 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<double>",
     "pages": "page_id bigint, url string, html string",
     "benchmark": "item_id bigint, text string",
-    "labels": "doc_id bigint, quality int, toxic int",
+    "labels": "doc_id bigint, quality bigint, toxic bigint",
 }
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 # The most rows of a key and a few numbers that are sent to every executor.
