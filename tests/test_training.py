@@ -91,7 +91,7 @@ def test_one_label_and_a_very_dirty_flag_still_train(spark, family):
 
 def test_a_flag_with_many_values_stays_categorical_while_numbers_keep_their_bins(spark):
     def label(no: int) -> str:
-        return "human" if no % 40 in (3, 17, 29) or no // 10 % 2 else "bot"
+        return "human" if no % 40 in (3, 17, 29) or no // 27 % 2 else "bot"
 
     lines = [
         line(no, verified=f"value {no % 40}", follower_count=str(no), account_type=label(no))
