@@ -6,7 +6,7 @@ It minimises the non-negative unbiased risk (Kiryo et al., 2017) with the logist
 
 The second term estimates the loss on the negatives that nobody labelled. For a linear model the
 risk is the larger of two convex functions, so Newton's method needs few steps. Each step is one
-pass over all rows that sends only sums of a fixed size to the driver.
+pass over all rows from which only sums of a fixed size are collected.
 """
 
 from collections.abc import Callable, Iterator
