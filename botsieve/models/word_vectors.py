@@ -2,8 +2,8 @@
 
 The texts are hashed into shards. Every shard starts from the same seeded vectors and makes one
 pass over its own texts; a token's vector is then the mean over the shards, weighted by its uses
-there. No task and no driver holds the whole vocabulary, and tasks share nothing, so the same
-texts give the same vectors on any cluster.
+there. No process holds the whole vocabulary, and tasks share nothing, so the same texts
+give the same vectors on any cluster.
 """
 
 import math
