@@ -24,90 +24,89 @@ LANE_LENGTH = 512
 
 _HEADER = "<II"
 _CONTEXT_BITS = 19
-_ID_MASK = (1 << ID_BITS) - 1
+# Ids and counts take this many bits, so that three fit one word and cost one memory access.
+_MASK = (1 << ID_BITS) - 1
 # The highest value stands for "none of the ids that this context predicts".
-_OTHER = _ID_MASK
+_OTHER = _MASK
 _SHARE_BITS = 16
 _WORD = 1 << 32
 # The steps after which the model is learned anew, ever more rarely as it settles.
 _UPDATES = (1, 6, 24, 80, 224)
 
+_ALL = slice(None)
+_Lanes = slice | np.ndarray
+
 
 def compress(ids: np.ndarray) -> bytes:
     """Code ids from 0 to ``2**ID_BITS - 2``."""
     alphabet = int(ids.max(initial=0)) + 1
     if alphabet > _OTHER or ids.min(initial=0) < 0:
         raise ValueError(f"token ids must be from 0 to {_OTHER - 1}")
-    history = _empty_history(len(ids))
-    history[2:].T.flat[: len(ids)] = ids
+    steps, width = _shape(len(ids))
+    history = np.zeros((2 + steps, width), np.int32)
+    history[2:] = np.pad(ids, (0, steps * width - len(ids))).reshape(width, steps).T
     coder = _Encoder(*history.shape)
     for start, end in _periods(history):
         orders = _learn(history[:start])
         for step in range(start, end):
-            lanes = np.arange(history.shape[1])
+            lanes, (before, last, current) = _ALL, history[step - 2 : step + 1]
             for order in orders:
-                before, last, current = history[step - 2 : step + 1].take(lanes, axis=1)
-                contexts = order.contexts(before, last)
-                entries = order.entries_of_ids(contexts, current)
-                units = coder.units(lanes, order.totals.take(contexts))
-                coder.narrow(lanes, units, order.starts.take(entries), order.sizes.take(entries))
-                lanes = lanes.compress(order.ids.take(entries) == _OTHER)
-            unseen = history[step].take(lanes).astype(np.uint64)
-            coder.narrow(lanes, coder.units(lanes, alphabet), unseen, 1)
+                totals, starts, sizes, found = order.intervals(before, last[lanes], current[lanes])
+                coder.narrow(lanes, totals, starts, sizes)
+                lanes = _among(lanes, ~found)
+            unseen = current[lanes].astype(np.int64)
+            coder.narrow(lanes, np.int64(alphabet), unseen, np.int64(1))
     return struct.pack(_HEADER, len(ids), alphabet) + coder.finish()
 
 
 def decompress(code: bytes) -> np.ndarray:
     """The ids that :func:`compress` was given, as 32-bit integers."""
     count, alphabet = struct.unpack_from(_HEADER, code)
-    history = _empty_history(count)
-    coder = _Decoder(code[struct.calcsize(_HEADER) :], history.shape[1])
+    steps, width = _shape(count)
+    history = np.zeros((2 + steps, width), np.int32)
+    coder = _Decoder(code[struct.calcsize(_HEADER) :], width)
     for start, end in _periods(history):
         orders = _learn(history[:start])
         for step in range(start, end):
-            lanes = np.arange(history.shape[1])
+            lanes, (before, last, current) = _ALL, history[step - 2 : step + 1]
             for order in orders:
-                contexts = order.contexts(*history[step - 2 : step].take(lanes, axis=1))
-                units = coder.units(lanes, order.totals.take(contexts))
-                entries = order.entries_of_slots(contexts, coder.slots(lanes, units))
-                coder.narrow(lanes, units, order.starts.take(entries), order.sizes.take(entries))
-                history[step][lanes] = found = order.ids.take(entries)
-                lanes = lanes.compress(found == _OTHER)
-            units = coder.units(lanes, alphabet)
-            history[step][lanes] = unseen = coder.slots(lanes, units)
-            coder.narrow(lanes, units, unseen.view(np.uint64), 1)
+                bases, totals, _ = _unpack(order.rows.take(order.contexts(before, last[lanes])))
+                places, sizes, ids = _unpack(order.entries_at(bases + coder.slots(lanes, totals)))
+                coder.narrow(lanes, places - bases, sizes)
+                current[lanes] = ids
+                lanes = _among(lanes, ids == _OTHER)
+            current[lanes] = unseen = coder.slots(lanes, np.int64(alphabet))
+            coder.narrow(lanes, unseen, np.int64(1))
     return history[2:].T.ravel()[:count]
 
 
-def _empty_history(count: int) -> np.ndarray:
-    """One column per lane: two zeros as its first context, then room for its ids."""
-    lanes = max(1, -(-count // LANE_LENGTH))
-    return np.zeros((2 - -count // lanes, lanes), np.int32)
+def _shape(count: int) -> tuple[int, int]:
+    """The steps and lanes for so many ids. Odd sizes keep rows from sharing cache lines."""
+    lanes = -(-count // LANE_LENGTH) | 1
+    return -(-count // lanes) | 1, lanes
 
 
 def _periods(history: np.ndarray) -> pairwise:
-    """The ranges of rows that are coded under one model."""
+    """The ranges of rows that are coded under one model. The first two rows are only context."""
     return pairwise([2, *(2 + step for step in _UPDATES if 2 + step < len(history)), len(history)])
 
 
 def _learn(history: np.ndarray) -> list["_Order"]:
-    """The orders, highest first, learned from the rows that are coded already."""
-    before, last, ids = history[:-2].ravel(), history[1:-1].ravel(), history[2:].ravel()
+    """The orders, highest first, learned from as many of the latest ids as a count can hold."""
+    rows = history[:-2], history[1:-1], history[2:]
+    before, last, ids = (part.ravel()[1 - _MASK :] for part in rows)
     orders: list[_Order] = []
     for length in range(3 if len(ids) else 0):
-        orders.insert(0, _Order(length, before, last, ids, orders))
+        orders.insert(0, _Order(length, before, last, ids, orders[0] if orders else None))
     return orders
 
 
-def _run_starts(ordered: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-
-
 class _Order:
     """The predictions of all contexts of one length.
 
-    A context's ``totals`` slots are divided among its entries: one for each id that has followed
-    it more than once, and a last one for all others.
+    Each context has a run of slots. The first are left over for ids that it does not predict, and
+    the rest are divided among the ids that have followed it more than once. A context's row packs
+    its first slot, its total and what is left over; an entry packs its first slot, size and id.
     """
 
     def __init__(
@@ -116,40 +115,35 @@ class _Order:
         before: np.ndarray,
         last: np.ndarray,
         ids: np.ndarray,
-        shorter: list["_Order"],
+        shorter: "_Order | None",
     ):
         self._length = length
-        events = (self.contexts(before, last) << ID_BITS | ids) << ID_BITS
-        if length == 2:
-            events |= last
-        events.sort()
-        firsts = _run_starts(events >> ID_BITS)
-        events, counts = events.take(firsts), np.diff(firsts, append=len(events))
-        rows = _run_starts(events >> 2 * ID_BITS)
-        contexts, variety = events.take(rows) >> 2 * ID_BITS, np.diff(rows, append=len(events))
-        totals = np.add.reduceat(counts, rows) + 1
+        events, counts = self._count(before, last, ids)
+        firsts = _run_starts(events >> 2 * ID_BITS)
+        contexts, variety = events.take(firsts) >> 2 * ID_BITS, np.diff(firsts, append=len(events))
+        totals = np.diff(offsets_of(counts).take(firsts), append=len(ids)) + 1
 
         # Each id seen in a context gives up one count, and the shorter contexts share those out.
         kept = np.flatnonzero(counts > 1)
-        row_of, events = np.arange(len(rows)).repeat(variety).take(kept), events.take(kept)
-        shares = _shares(shorter, events & _ID_MASK, events >> ID_BITS & _ID_MASK)
-        ends = np.searchsorted(row_of, np.arange(len(rows)), side="right")
-        # Shares add up to more than one only where two contexts have the same number.
-        whole = np.maximum(np.diff(offsets_of(shares).take(ends), prepend=0), 1 << _SHARE_BITS)
-        sizes = counts.take(kept) - 1 + variety.take(row_of) * shares // whole.take(row_of)
-        left_over = totals - np.diff(offsets_of(sizes).take(ends), prepend=0)
-
-        # Entry 0, with a single slot, serves all contexts never seen; passing it costs nothing.
-        self._keys = np.r_[-1, np.insert(events >> ID_BITS, ends, contexts << ID_BITS | _OTHER)]
-        self.ids = (self._keys & _ID_MASK).astype(np.int32)
-        self.sizes = np.r_[1, np.insert(sizes, ends, left_over)].astype(np.uint32)
-        self.totals = np.ones(1 << _CONTEXT_BITS, np.uint32)
-        self.totals[contexts] = totals
-        self._bases, self._others = np.zeros((2, 1 << _CONTEXT_BITS), np.int32)
-        self._bases[contexts] = offsets_of(totals)[:-1] + 1
-        self._others[contexts] = ends + np.arange(len(rows)) + 1
-        starts = offsets_of(self.sizes)[1:-1] - self._bases.take(self._keys[1:] >> ID_BITS)
-        self.starts = np.r_[0, starts].astype(np.uint32)
+        row_of = np.arange(len(firsts)).repeat(variety).take(kept)
+        borders = offsets_of(np.bincount(row_of, minlength=len(firsts)))
+        (_, ids, last), sizes = _unpack(events.take(kept)), counts.take(kept) - 1
+        if shorter is not None:
+            wholes, _, parts, found = shorter.intervals(last, last, ids)
+            shares = (parts * found << _SHARE_BITS) // wholes
+            # Shares add up to more than one only where two contexts have the same number.
+            whole = np.maximum(np.diff(offsets_of(shares).take(borders)), 1 << _SHARE_BITS)
+            sizes += variety.take(row_of) * shares // whole.take(row_of)
+        running = offsets_of(sizes)
+        left_over = totals - np.diff(running.take(borders))
+
+        # Slot 0 alone serves all contexts never seen; passing it costs nothing.
+        self._bases = offsets_of(totals) + 1
+        self.rows = np.full(1 << _CONTEXT_BITS if length else 1, _pack(0, 1, 1))
+        self.rows[contexts] = _pack(self._bases[:-1], totals, left_over)
+        self._others = np.append(_pack(self._bases[:-1], left_over, _OTHER), _pack(0, 1, _OTHER))
+        self._entries = _pack(running[:-1] + np.cumsum(left_over).take(row_of) + 1, sizes, ids)
+        self._keys = events.take(kept) >> ID_BITS
         self._by_hash = self._by_slot = None
 
     def contexts(self, before: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -159,113 +153,149 @@ class _Order:
         mixed = before * np.int32(0x2545F491) + last * np.int32(0x61C88647)
         return (mixed.view(np.uint32) >> (32 - _CONTEXT_BITS)).astype(np.int64)
 
-    def entries_of_ids(self, contexts: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        """Each id's entry, or that for all others.
+    def intervals(self, before: np.ndarray, last: np.ndarray, ids: np.ndarray) -> tuple:
+        """Each context's total, the start and size of the id's slots, and whether it has its own.
 
         Of two entries with the same hash only the larger is found. That costs the smaller one a
-        few bits and nothing else, as any id may be coded among the others.
+        few bits and nothing else, as any id may be coded among those left over.
         """
         bits = len(self._keys).bit_length() + 2
         if self._by_hash is None:
-            ranked = np.zeros(1 << bits, np.int64)
-            by_size = self.sizes.astype(np.int64) << 32 | np.arange(len(self._keys))
-            np.maximum.at(ranked, _hash(self._keys, bits), by_size)
-            self._by_hash = ranked.astype(np.int32)
-        keys = contexts << ID_BITS | ids
-        entries, others = self._by_hash.take(_hash(keys, bits)), self._others.take(contexts)
-        return (others + (entries - others) * (self._keys.take(entries) == keys)).astype(np.int64)
-
-    def entries_of_slots(self, contexts: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        """The entry that holds each context's slot."""
+            places, sizes, own_ids = _unpack(self._entries)
+            self._by_hash = np.full(1 << bits, _OTHER, np.int64)
+            by_size = (sizes << 2 * ID_BITS + 1 | places << ID_BITS | own_ids).view(np.uint64)
+            np.maximum.at(self._by_hash.view(np.uint64), _hash(self._keys, bits), by_size)
+        contexts = self.contexts(before, last)
+        bases, totals, left_over = _unpack(self.rows.take(contexts))
+        entries = self._by_hash.take(_hash(contexts << ID_BITS | ids, bits))
+        starts = (entries >> ID_BITS & 2 * _MASK + 1) - bases
+        found = (entries & _MASK == ids) & (starts.view(np.uint64) < totals.view(np.uint64))
+        chosen = -found.astype(np.int64)
+        sizes = left_over + ((entries >> 2 * ID_BITS + 1 & _MASK) - left_over & chosen)
+        return totals, starts & chosen, sizes, found
+
+    def entries_at(self, slots: np.ndarray) -> np.ndarray:
+        """The entry that holds each slot.
+
+        For every 32 slots, one word has a bit for each entry that starts there and the number of
+        entries before. Unlike a table of all slots, that stays in the processor's cache.
+        """
         if self._by_slot is None:
-            self._by_slot = np.arange(len(self.sizes), dtype=np.int32).repeat(self.sizes)
-        return self._by_slot.take(self._bases.take(contexts) + slots).astype(np.int64)
+            entries = np.sort(np.concatenate([self._entries, self._others]).view(np.uint64))
+            starts = np.zeros(self._bases[-1] // 32 * 32 + 32, bool)
+            starts[(entries >> 2 * ID_BITS).view(np.int64)] = True
+            marks = np.packbits(starts, bitorder="little").view("<u4")
+            last_before = offsets_of(np.bitwise_count(marks))[:-1] - 1
+            self._by_slot = entries.view(np.int64), last_before << 32 | marks
+        entries, directory = self._by_slot
+        words = directory.take(slots >> 5)
+        marks_so_far = (words << 63 - (slots & 31)).view(np.uint64)
+        return entries.take((words >> 32) + np.bitwise_count(marks_so_far))
+
+    def _count(self, before: np.ndarray, last: np.ndarray, ids: np.ndarray) -> tuple:
+        """In order, each distinct context and id, packed with an id before it, and its count."""
+        if self._length == 0:
+            counts = np.bincount(ids)
+            return np.flatnonzero(counts) << ID_BITS, counts[counts > 0]
+        events = self.contexts(before, last)
+        for part in (ids, last):
+            events <<= ID_BITS
+            events |= part
+        events.sort()
+        firsts = _run_starts(events >> ID_BITS)
+        return events.take(firsts), np.diff(firsts, append=len(events))
+
+
+def _pack(place: np.ndarray | int, count: np.ndarray | int, low: np.ndarray | int) -> np.ndarray:
+    return place << 2 * ID_BITS | count << ID_BITS | low
 
 
-def _shares(orders: list[_Order], last: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """The mixed probability, in fixed point, with which the first order predicts each id."""
-    if not orders:
-        return np.zeros_like(ids)
-    order = orders[0]
-    contexts = order.contexts(last, last)
-    entries = order.entries_of_ids(contexts, ids)
-    sizes = order.sizes.take(entries).astype(np.int64) * (order.ids.take(entries) != _OTHER)
-    return (sizes << _SHARE_BITS) // order.totals.take(contexts)
+def _unpack(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    places = (words.view(np.uint64) >> 2 * ID_BITS).view(np.int64)
+    return places, words >> ID_BITS & _MASK, words & _MASK
 
 
 def _hash(keys: np.ndarray, bits: int) -> np.ndarray:
     return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> (64 - bits)).view(np.int64)
 
 
-class _Lanes:
-    """The 64-bit range of each lane, which is kept at 32 bits or more."""
+def _run_starts(ordered: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
 
-    def __init__(self, lanes: int):
-        self._range = ~np.zeros(lanes, np.uint64)
 
-    def units(self, lanes: np.ndarray, totals: np.ndarray | int) -> np.ndarray:
-        """How much of each lane's range one of its ``totals`` slots takes."""
-        return self._range.take(lanes) // totals
+def _among(lanes: _Lanes, chosen: np.ndarray) -> np.ndarray:
+    places = chosen.nonzero()[0]
+    return places if isinstance(lanes, slice) else lanes.take(places)
 
 
-class _Encoder(_Lanes):
+class _Encoder:
+    """A range of 64 bits per lane, which is kept at 32 bits or more by writing out words."""
+
     def __init__(self, steps: int, lanes: int):
-        super().__init__(lanes)
         self._low = np.zeros(lanes, np.uint64)
+        self._range = ~self._low
         # An id narrows the range four times at most, and each time writes at most one word.
-        self._words = np.zeros((lanes, 4 * steps), np.uint32)
-        self._starts = np.arange(lanes) * 4 * steps
-        self._next = self._starts.copy()
+        self._words = np.zeros((4 * steps, lanes), np.uint32)
+        self._next = np.arange(lanes)
 
     def narrow(
-        self, lanes: np.ndarray, units: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int
+        self, lanes: _Lanes, totals: np.ndarray, starts: np.ndarray, sizes: np.ndarray
     ) -> None:
-        skipped = units * starts
-        self._low[lanes] = low = self._low.take(lanes) + skipped
-        self._range[lanes] = ranges = units * sizes
-        words, carries = self._words.ravel(), self._next.take(lanes.compress(low < skipped)) - 1
+        """Keep of each lane's range ``sizes`` of ``totals`` slots, from ``starts`` on."""
+        units = self._range[lanes] // totals.view(np.uint64)
+        skipped = units * starts.view(np.uint64)
+        self._low[lanes] = low = self._low[lanes] + skipped
+        self._range[lanes] = ranges = units * sizes.view(np.uint64)
+        words, carries = self._words.ravel(), self._next.take(_among(lanes, low < skipped))
         while len(carries):
-            words[carries] += 1
-            carries = carries.compress(words.take(carries) == 0) - 1
-        self._shift(lanes.compress(ranges < _WORD))
+            carries -= len(self._low)
+            words[carries] = raised = words.take(carries) + 1
+            carries = carries[raised == 0]
+        self._shift(_among(lanes, ranges < _WORD))
 
     def finish(self) -> bytes:
-        """How many words each lane wrote, then the words lane by lane."""
+        """How many words each lane wrote, then all first words, all second words, and so on."""
         for _ in range(2):
             self._shift(np.arange(len(self._low)))
-        counts = self._next - self._starts
-        used = self._words[:, : counts.max()]
-        words = used[np.arange(used.shape[1]) < counts[:, None]]
+        counts = self._next // len(self._low)
+        words = self._words[: counts.max()][_written(counts)]
         return counts.astype("<u2").tobytes() + words.astype("<u4").tobytes()
 
     def _shift(self, lanes: np.ndarray) -> None:
         low, places = self._low.take(lanes), self._next.take(lanes)
-        self._words.ravel()[places] = low >> 32
-        self._next[lanes] = places + 1
+        self._words.ravel()[places] = (low >> 32).astype(np.uint32)
+        self._next[lanes] = places + len(self._low)
         self._low[lanes] = low << 32
         self._range[lanes] = self._range.take(lanes) << 32
 
 
-class _Decoder(_Lanes):
-    def __init__(self, code: bytes, lanes: int):
-        super().__init__(lanes)
-        self._words = np.frombuffer(code, "<u4", offset=2 * lanes).astype(np.uint32)
-        starts = offsets_of(np.frombuffer(code, "<u2", lanes))[:-1]
-        # How far each lane's code lies above the start of its range.
-        self._above = self._words[starts].astype(np.uint64) << 32 | self._words[starts + 1]
-        self._next = starts + 2
-
-    def slots(self, lanes: np.ndarray, units: np.ndarray) -> np.ndarray:
-        """The slot that each lane's code points at."""
-        return (self._above.take(lanes) // units).view(np.int64)
+class _Decoder:
+    """Follows :class:`_Encoder`, knowing how far each lane's code lies above its range's start."""
 
-    def narrow(
-        self, lanes: np.ndarray, units: np.ndarray, starts: np.ndarray, sizes: np.ndarray | int
-    ) -> None:
-        self._above[lanes] = self._above.take(lanes) - units * starts
-        self._range[lanes] = ranges = units * sizes
-        lanes = lanes.compress(ranges < _WORD)
+    def __init__(self, code: bytes, lanes: int):
+        written = _written(np.frombuffer(code, "<u2", lanes))
+        self._words = np.zeros(written.shape, np.uint32)
+        self._words[written] = np.frombuffer(code, "<u4", offset=2 * lanes)
+        self._above = self._words[0].astype(np.uint64) << 32 | self._words[1]
+        self._range = ~np.zeros(lanes, np.uint64)
+        self._next = np.arange(lanes) + 2 * lanes
+
+    def slots(self, lanes: _Lanes, totals: np.ndarray) -> np.ndarray:
+        """Divide each lane's range into ``totals`` slots, and tell which its code points at."""
+        self._units = self._range[lanes] // totals.view(np.uint64)
+        return (self._above[lanes] // self._units).view(np.int64)
+
+    def narrow(self, lanes: _Lanes, starts: np.ndarray, sizes: np.ndarray) -> None:
+        """Keep ``sizes`` of those slots, from ``starts`` on."""
+        self._above[lanes] -= self._units * starts.view(np.uint64)
+        self._range[lanes] = ranges = self._units * sizes.view(np.uint64)
+        lanes = _among(lanes, ranges < _WORD)
         places = self._next.take(lanes)
         self._above[lanes] = self._above.take(lanes) << 32 | self._words.take(places)
         self._range[lanes] = self._range.take(lanes) << 32
-        self._next[lanes] = places + 1
+        self._next[lanes] = places + len(self._range)
+
+
+def _written(counts: np.ndarray) -> np.ndarray:
+    """Which cells hold a word, in a table with one column per lane."""
+    return np.arange(counts.max())[:, None] < counts
