@@ -18,7 +18,8 @@ from tokenizers import Tokenizer
 
 from botsieve.llm.batches import byte_view, from_bytes, to_lists, to_objects
 
-CACHED_SEGMENTS = 600_000
+# About 150 bytes each, in every Python worker.
+CACHED_SEGMENTS = 1_200_000
 LONGEST_CACHED = 40
 
 # Latin, Greek and Cyrillic letters lie below this, and normalising never joins two of them.
@@ -123,10 +124,11 @@ class PreTokenizer:
 
 
 class SegmentCache:
-    """Remembers the bytes that ``compute`` gives for a segment."""
+    """Remembers the bytes that ``compute`` gives for up to about ``capacity`` segments."""
 
-    def __init__(self, compute: Callable[[str], bytes]):
+    def __init__(self, compute: Callable[[str], bytes], capacity: int):
         self._compute = compute
+        self._capacity = capacity
         self._known: dict[str, bytes] = {}
 
     def look_up(self, distinct: pa.Array) -> pa.Array:
@@ -135,7 +137,7 @@ class SegmentCache:
         results = list(map(known.get, segments))
         missing = [place for place, result in enumerate(results) if result is None]
         # Frequent segments were met first, so the newest entries are the ones to give way.
-        for _ in range(min(len(known), len(known) + len(missing) - CACHED_SEGMENTS)):
+        for _ in range(min(len(known), len(known) + len(missing) - self._capacity)):
             known.popitem()
         for place in missing:
             segment = segments[place]
@@ -152,7 +154,9 @@ class SegmentCache:
         return to_lists(offsets[per_text] // 4, data.view(np.int32))
 
 
-def cached_encoder(tokenizer: Tokenizer, encode: Callable[[str], Iterable[int]]) -> SegmentCache:
+def cached_encoder(
+    tokenizer: Tokenizer, encode: Callable[[str], Iterable[int]], capacity: int = CACHED_SEGMENTS
+) -> SegmentCache:
     """A cache of each segment's ids, where ``encode`` gives the ids of one pre-token."""
     split = PreTokenizer(tokenizer).split
 
@@ -162,4 +166,4 @@ def cached_encoder(tokenizer: Tokenizer, encode: Callable[[str], Iterable[int]])
             ids.extend([part] if isinstance(part, int) else encode(part))
         return ids.tobytes()
 
-    return SegmentCache(encode_segment)
+    return SegmentCache(encode_segment, capacity)

@@ -20,6 +20,7 @@ from botsieve.llm.segments import PreTokenizer, SegmentCache, read_tokenizer, sp
 
 BROADCAST_BYTES = 32 << 20
 _ROW_BYTES = 32
+_CACHED_SEGMENTS = 600_000
 # Two bytes that UTF-8 never uses: one separates pre-tokens, and one stands for any added token.
 _SEPARATOR = b"\xff"
 _ADDED = b"\xfe"
@@ -36,6 +37,7 @@ def count_tokens(
 
     A null text is empty and has no tokens; a long one is counted whole. Rows that are equal in
     id and text give one row, a null id is an id like any other, and other columns are ignored.
+    An empty table gives no rows.
     """
     definition = read_tokenizer(tokenizer_file)
     splitter = per_worker(docs.sparkSession, _cached_splitter, definition)
@@ -138,7 +140,7 @@ def _cached_splitter(definition: str) -> SegmentCache:
         parts = [_ADDED if isinstance(part, int) else part.encode() for part in split(segment)]
         return _SEPARATOR.join(parts)
 
-    return SegmentCache(split_segment)
+    return SegmentCache(split_segment, _CACHED_SEGMENTS)
 
 
 def _pre_tokens(texts: pa.Array, cache: SegmentCache) -> tuple[np.ndarray, np.ndarray, pa.Array]:

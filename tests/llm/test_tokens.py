@@ -80,8 +80,8 @@ def test_backtracking_equals_merging_under_random_merges(seed):
         assert backtracking.encode(word) == [token.id for token in merging.tokenize(word)]
 
 
-def test_a_full_cache_changes_no_result(library, encoder, monkeypatch):
-    monkeypatch.setattr("botsieve.llm.segments.CACHED_SEGMENTS", 50)
+def test_a_full_cache_changes_no_result(library):
+    encoder = cached_encoder(library, lambda word: [t.id for t in library.model.tokenize(word)], 50)
     for text in map(prose, [1, 2, 3, 1]):
         assert encoder.token_ids(pa.array([text])).to_pylist() == [library_ids(library, text)]
 
