@@ -7,12 +7,29 @@ from typing import Any, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Built = TypeVar("Built")
 
 # Working arrays are many times the size of their text, so tasks take this much text at a time.
 SLICE_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """``mapInArrow`` for bulky rows. Gives the session a small batch size unless it has its own.
+
+    A batch is held several times over outside the heap, by the executor and by its worker. At
+    Spark's default of 64 MB, that is most of the memory that a task has there.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, SLICE_BYTES)
+    return rows.mapInArrow(function, schema)
 
 
 def text_slices(

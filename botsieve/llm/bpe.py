@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from botsieve.llm.backtracking import BacktrackingEncoder
 from botsieve.llm.batches import (
     SLICE_BYTES,
+    map_batches,
     offsets_of,
     per_worker,
     text_slices,
@@ -46,7 +47,7 @@ def encode(docs: DataFrame, tokenizer_file: str, with_decoded: bool = False) ->
             yield pa.record_batch(columns)
 
     schema = "doc_id bigint, ids array<int>" + (", decoded string" if with_decoded else "")
-    return numbered_texts(docs).mapInArrow(encode_batches, schema)
+    return map_batches(numbered_texts(docs), encode_batches, schema)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -63,7 +64,7 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
                 yield pa.record_batch({"doc_id": batch["doc_id"][start:end], "decoded": decoded})
 
     typed = encoded.select(encoded["doc_id"].cast("bigint"), encoded["ids"].cast("array<int>"))
-    return typed.mapInArrow(decode_batches, "doc_id bigint, decoded string")
+    return map_batches(typed, decode_batches, "doc_id bigint, decoded string")
 
 
 class OffsetTable:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from botsieve.llm.batches import list_view, text_slices, to_lists
+from botsieve.llm.batches import list_view, map_batches, text_slices, to_lists
 from botsieve.llm.corpus import (
     BROADCAST_KEYS,
     KEY_TYPE,
@@ -173,7 +173,7 @@ def _excerpts(docs: DataFrame, seed_filter: np.ndarray, shortest: int) -> DataFr
             yield pa.record_batch(columns).filter(np.diff(hit_offsets) > 0)
 
     schema = f"key {KEY_TYPE}, excerpt array<bigint>, seeds array<bigint>"
-    return keyed_texts(docs).mapInArrow(reduce, schema)
+    return map_batches(keyed_texts(docs), reduce, schema)
 
 
 def _join_seeds(items: DataFrame, min_coverage: float, shortest: int) -> DataFrame:

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from botsieve.llm.batches import (
     byte_view,
     from_bytes,
+    map_batches,
     offsets_of,
     spread,
     text_slices,
@@ -146,7 +147,7 @@ def _nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     schema = f"key {KEY_TYPE}, fingerprint binary, n_shingles bigint, signature binary"
     return (
         docs.select(document_key(docs).alias("key"), _fingerprint(), whole_text().alias("text"))
-        .mapInArrow(sign, schema)
+        .transform(map_batches, sign, schema)
         .groupBy("fingerprint")
         .agg(
             _first_key().alias("key"),
@@ -269,7 +270,7 @@ def _pruned(tiles: DataFrame, similarity: Similarity) -> DataFrame:
         )
 
     tile_type = tiles.schema["tile"].dataType.simpleString()
-    return tiles.mapInArrow(prune_tiles, f"tile {tile_type}, nodes array<bigint>, pairs binary")
+    return map_batches(tiles, prune_tiles, f"tile {tile_type}, nodes array<bigint>, pairs binary")
 
 
 def _own_pairs(
@@ -334,4 +335,4 @@ def _verified(tiles: DataFrame, similarity: Similarity) -> DataFrame:
         report = {"node": nodes, "root": roots, "n_links": n_links.astype(np.int64)}
         return pa.record_batch(report).filter(n_links > 0)
 
-    return tiles.mapInArrow(verify_tiles, "node bigint, root bigint, n_links bigint")
+    return map_batches(tiles, verify_tiles, "node bigint, root bigint, n_links bigint")

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsieve.llm.batches import text_slices, to_lists
+from botsieve.llm.batches import map_batches, text_slices, to_lists
 from botsieve.llm.corpus import KEY_TYPE, keyed_texts, stored
 from botsieve.llm.pu_learning import fit_positive_unlabelled
 from botsieve.llm.quality_signals import SIGNALS, measure
@@ -60,7 +60,7 @@ def quality_signals(docs: DataFrame) -> DataFrame:
             yield pa.record_batch({"key": batch["key"], "features": features})
 
     schema = f"key {KEY_TYPE}, features array<float>"
-    return stored(keyed_texts(docs).mapInArrow(measure_batches, schema))
+    return stored(map_batches(keyed_texts(docs), measure_batches, schema))
 
 
 def fit_quality_model(signals: DataFrame, trusted: DataFrame) -> QualityModel:

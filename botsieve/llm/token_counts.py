@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from botsieve.llm.batches import list_view, per_worker, text_slices, to_lists, to_objects
+from botsieve.llm.batches import (
+    list_view,
+    map_batches,
+    per_worker,
+    text_slices,
+    to_lists,
+    to_objects,
+)
 from botsieve.llm.corpus import keyed_texts, stored
 from botsieve.llm.segments import PreTokenizer, SegmentCache, read_tokenizer, split_segments
 
@@ -81,7 +88,7 @@ def _corpus_frequencies(texts: DataFrame, splitter: Callable[[], SegmentCache])
             uses = np.bincount(codes, minlength=len(distinct))
             yield pa.record_batch({"pre_token": distinct, "uses": uses})
 
-    counts = texts.select("text").mapInArrow(count, "pre_token binary, uses bigint")
+    counts = map_batches(texts.select("text"), count, "pre_token binary, uses bigint")
     return counts.groupBy("pre_token").agg(F.floor(4 * F.log2(F.sum("uses"))).alias("use_class"))
 
 
@@ -107,7 +114,7 @@ def _document_frequencies(texts: DataFrame, splitter: Callable[[], SegmentCache]
             )
 
     schema = "doc_id bigint, text_hash bigint, pre_token binary, uses bigint, n_bytes bigint"
-    return texts.mapInArrow(count, schema)
+    return map_batches(texts, count, schema)
 
 
 def _with_piece_counts(pre_tokens: DataFrame, definition: str) -> DataFrame:

@@ -32,6 +32,7 @@ from tokenizers import Tokenizer
 from botsieve.llm.batches import (
     from_bytes,
     list_view,
+    map_batches,
     offsets_of,
     per_worker,
     text_slices,
@@ -91,7 +92,7 @@ def write_token_files(
     # The text's hash spreads the rows of a hot id over several ranges.
     order = ["doc_id", F.xxhash64("text")]
     ordered = numbered_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-    blocks = stored(ordered.mapInArrow(write_shard, _BLOCKS))
+    blocks = stored(map_batches(ordered, write_shard, _BLOCKS))
     placed = running_totals(
         blocks.withColumn("corpus", F.lit(0)),
         ["corpus"],
