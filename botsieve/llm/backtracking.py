@@ -12,7 +12,7 @@ from typing import Any
 import ahocorasick
 
 # The table of compatible pairs is filled as pairs are met, and starts anew at this size.
-PAIR_TABLE_SIZE = 500_000
+PAIR_TABLE_SIZE = 170_000
 # A word's last symbol moves up by this much, so that word-final tokens match only there.
 _FINAL_SHIFT = 0x10000
 _NONE = -1

@@ -27,6 +27,9 @@ from botsieve.llm.batches import (
 from botsieve.llm.corpus import numbered_texts
 from botsieve.llm.segments import SegmentCache, cached_encoder, read_tokenizer
 
+# Fewer than usual, as each worker also holds the encoder's own tables.
+_CACHED_SEGMENTS = 300_000
+
 
 def encode(docs: DataFrame, tokenizer_file: str, with_decoded: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` for each row, and ``with_decoded`` also the text those decode to.
@@ -97,7 +100,7 @@ class OffsetTable:
 
 def _backtracking_encoder(definition: str) -> SegmentCache:
     encoder = BacktrackingEncoder(json.loads(definition)["model"])
-    return cached_encoder(Tokenizer.from_str(definition), encoder.encode)
+    return cached_encoder(Tokenizer.from_str(definition), encoder.encode, _CACHED_SEGMENTS)
 
 
 def _byte_level_pieces(texts: dict[int, str]) -> dict[int, bytes]:
