@@ -17,7 +17,7 @@ from botsieve.models.account_model import AccountModel
 from botsieve.models.families import FAMILIES, FM, FOREST, LOGISTIC, TREE, Family
 from botsieve.models.logistic_weights import converged_weights
 from botsieve.models.options import TrainingOptions
-from botsieve.models.search import Trial, search, validation_scores
+from botsieve.models.search import Trial, search
 from botsieve.models.selection import held_out_predictions, prediction_areas
 from botsieve.operators.curves import curve_points
 from botsieve.operators.keyed import lookup
@@ -90,8 +90,8 @@ def log_validation_scores(
     ``classifier`` is ``logistic``, ``tree``, ``forest`` or ``fm``. Each setting is one model.
     """
     folder = output_folder(spark, output_dir, new=[_LOG])
-    trials = search(read_split(spark, data_dir), _family(classifier)).trials
-    return _log_scores(trials, classifier, folder)
+    scores = search(read_split(spark, data_dir), _family(classifier)).scores
+    return _log_scores(scores, classifier, folder)
 
 
 def tune_model(
@@ -114,7 +114,7 @@ def tune_model(
     split = read_split(spark, data_dir, options=TrainingOptions(as_of, folds, centre, scale))
     result = search(split, family)
     result.model.save(spark, f"{folder}/{MODEL}")
-    winning = [trial for trial in result.trials if trial.setting_no == result.best_setting_no]
+    winning = result.scores.where(F.col("setting_no") == result.best_setting_no)
     logged = _log_scores(winning, classifier, folder)
 
     model = AccountModel.load(spark, f"{folder}/{MODEL}")
@@ -163,8 +163,8 @@ def _family(classifier: str) -> Family:
     return FAMILIES[classifier]
 
 
-def _log_scores(trials: list[Trial], classifier: str, folder: str) -> DataFrame:
-    logged = validation_scores(trials).select(
+def _log_scores(scores: DataFrame, classifier: str, folder: str) -> DataFrame:
+    logged = scores.select(
         F.col("id").alias("account_id"),
         F.format_string(f"{classifier}_setting_%d", "setting_no").alias("model_name"),
         "fold",

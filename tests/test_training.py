@@ -153,7 +153,10 @@ def test_a_search_measures_each_fit_on_the_fold_it_has_not_seen(split):
         in_fold = F.col("fold") == trial.fold
         valid, others = split.train.where(in_fold), split.train.where(~in_fold)
         assert (trial.n_fit, trial.n_valid) == (others.count(), valid.count())
-        assert trial.roc_area == pytest.approx(pairwise_roc_area(trial.model.score(valid)))
+        alone = trial.model.score(valid)
+        assert trial.roc_area == pytest.approx(pairwise_roc_area(alone))
+        together = result.scores.where(in_fold & (F.col("setting_no") == trial.setting_no))
+        assert by_key(together, "id", "score") == by_key(alone, "id", "p_human")
         fitted_mean = trial.model.preprocessing.pipeline.stages[-1].mean[-1]
         assert fitted_mean == pytest.approx(others.agg(F.avg("avg_cosine")).first()[0])
     assert result.mean_areas[1] == fmean(trial.roc_area for trial in result.trials[:5])
