@@ -46,24 +46,33 @@ class Split:
         partitioned and sorted by id alone: on the same number of cores, the same train rows give
         the same model, whatever the order of the input and whatever the test rows are.
         """
-        tasks = task_count(train.sparkSession, self.n_train, rows_per_task, MAX_ROWS_PER_TASK)
-        return checkpoint(train.repartition(tasks, "id").sortWithinPartitions("id"))
+        return checkpoint(_by_id(train, self.n_train, rows_per_task))
 
 
 def split_rows(
     prepared: DataFrame, with_texts: bool = False, options: TrainingOptions = TrainingOptions()
 ) -> Split:
-    """Store and count prepared rows, by default without their bulky texts."""
+    """Store and count prepared rows, by default without their bulky texts.
+
+    Texts are stored only once. They are read a single time, to be tokenised, and are put in the
+    order of :meth:`Split.arranged` on their way there.
+    """
     stored = checkpoint(prepared if with_texts else prepared.drop(*TEXTS))
     sizes = dict(stored.groupBy("fold").count().collect())
     n_test = sizes.pop(None, 0)
     split = Split(stored.where(is_train()), stored.where(~is_train()), sizes, n_test, options)
     _log.info("%d train and %d test accounts", split.n_train, split.n_test)
-    rows_per_task = ROWS_PER_HEAVY_TASK if with_texts else ROWS_PER_LIGHT_TASK
-    return replace(split, train=split.arranged(split.train, rows_per_task))
+    if with_texts:
+        return replace(split, train=_by_id(split.train, split.n_train, ROWS_PER_HEAVY_TASK))
+    return replace(split, train=split.arranged(split.train, ROWS_PER_LIGHT_TASK))
 
 
 def task_count(spark: SparkSession, size: int, least_per_task: int, most_per_task: int) -> int:
     """One task per core, unless tasks would be too small to be worth starting or too large."""
     worthwhile = min(math.ceil(size / least_per_task), spark.sparkContext.defaultParallelism)
     return max(worthwhile, math.ceil(size / most_per_task), 1)
+
+
+def _by_id(train: DataFrame, n_rows: int, rows_per_task: int) -> DataFrame:
+    tasks = task_count(train.sparkSession, n_rows, rows_per_task, MAX_ROWS_PER_TASK)
+    return train.repartition(tasks, "id").sortWithinPartitions("id")
