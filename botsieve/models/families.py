@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.domain import HUMAN, LABEL, LABELS, SEED
+from botsieve.models.factorization import fit_machine
 from botsieve.models.preprocessing import COMBINED, INDEXED, MINMAX, STANDARDIZED, TEXT
 from botsieve.models.split import ROWS_PER_HEAVY_TASK, ROWS_PER_LIGHT_TASK
 from botsieve.models.tree_inputs import fit_trees
@@ -132,8 +133,8 @@ FM = Family(
     fixed={"factorSize": 8, "stepSize": 1.0, "maxIter": 100},
     numeric_input=MINMAX,
     grid={"step_size": (0.001, 0.002, 0.005, 0.01)},
-    rows_per_task=ROWS_PER_HEAVY_TASK,
-    fitter=Estimator.fit,
+    rows_per_task=ROWS_PER_LIGHT_TASK,
+    fitter=fit_machine,
 )
 FAMILIES = {family.name: family for family in (LOGISTIC, TREE, FOREST, FM)}
 
