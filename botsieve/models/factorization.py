@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.functions import machine_gradients
+from botsieve.functions.batches import in_small_batches
 from botsieve.functions.machine_gradients import gradient_sums, packed_blocks, split_weights
 
 _MEAN_DECAY = 0.9
@@ -44,7 +45,7 @@ def fit_machines(
     first = examples.select(F.size(inputs)).first()
     if first is None:
         raise ValueError("there are no examples to learn from")
-    rows = examples.select(F.array_append(inputs, F.col(estimator.getLabelCol())))
+    rows = in_small_batches(examples).select(F.array_append(inputs, F.col(estimator.getLabelCol())))
     blocks = rows.mapInArrow(packed_blocks, "block binary").rdd.map(lambda row: bytes(row.block))
     blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:

@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from botsieve.domain import SEED
 from botsieve.functions import mean_vectors, skip_gram
+from botsieve.functions.batches import in_small_batches
 from botsieve.functions.mean_vectors import MEAN_TYPE, as_lists, mean_of_known
 from botsieve.functions.skip_gram import start_vectors, train
 from botsieve.storage.folders import checkpoint
@@ -51,7 +52,7 @@ class WordVectors:
 
         That is the sum of those tokens' vectors, divided by the number of all tokens.
         """
-        shared = self._broadcast
+        rows, shared = in_small_batches(rows), self._broadcast
         if shared is None:
             return self._average_by_blocks(rows, tokens, output)
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from botsieve.domain import LABEL, LABELS
+from botsieve.functions.batches import in_small_batches
 from botsieve.functions.stemming import porter_stems
 from botsieve.functions.text import ascii_words, unicode_words, without_words
 
@@ -30,7 +31,7 @@ def with_tokens(
     rows: DataFrame, stop_words: Collection[str], stop_words_first: bool = False
 ) -> DataFrame:
     """Add ``description_tokens`` and ``post_tokens``."""
-    return rows.withColumns(
+    return in_small_batches(rows).withColumns(
         {
             tokens: text_tokens(text, stop_words, stop_words_first)
             for text, tokens in TOKEN_COLUMNS.items()
