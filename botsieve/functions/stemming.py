@@ -19,7 +19,8 @@ from botsieve.functions.lancaster import SuffixRule, lancaster_stem
 from botsieve.functions.porter import porter_stem
 from botsieve.functions.text import unicode_words
 
-CACHED_WORDS = 1 << 18
+# Room for the words that recur. Names and pieces of links would fill a cache of any size.
+CACHED_WORDS = 1 << 16
 
 # The stemmers travel inside the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(porter)

@@ -1,12 +1,26 @@
 """What keeps Python workers small, however large their partitions are. All texts are made up."""
 
+import tracemalloc
+from collections import deque
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from botsieve.functions.batches import BATCH_BYTES, BATCH_SETTING
+from botsieve.functions.stemming import porter_stems_udf
 from botsieve.operators.tokens import with_tokens
 
 
+def peak_megabytes(results) -> float:
+    """The most that Python and numpy hold while an iterator is used up."""
+    tracemalloc.start()
+    try:
+        deque(results, 0)
+        return tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
 def largest_batch(rows, column: str) -> int:
     """The bytes of the largest batch in which a column reaches Python."""
 
@@ -32,3 +46,8 @@ def test_a_session_keeps_its_own_batch_size(spark):
     session.conf.set(BATCH_SETTING, "5000000")
     with_tokens(long_texts(session), ["the"])
     assert session.conf.get(BATCH_SETTING) == "5000000"
+
+
+def test_words_that_never_recur_do_not_pile_up_in_the_stemmer():
+    batches = (pa.array([[f"{part}x{no}" for no in range(5000)]]) for part in range(40))
+    assert peak_megabytes(porter_stems_udf().func(batches)) < 20
