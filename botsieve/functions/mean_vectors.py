@@ -13,8 +13,8 @@ _TOKENS_AT_ONCE = 1 << 14
 
 def mean_of_known(lists: pa.Array, known: pa.Table) -> pa.Array:
     """Per list, how many tokens are ``known``, and their vectors' sum over the list's length."""
-    matrix = known["vector"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS)
-    places = pc.index_in(lists.flatten(), known["token"].combine_chunks())
+    matrix = _whole(known["vector"]).flatten().to_numpy().reshape(-1, DIMENSIONS)
+    places = pc.index_in(lists.flatten(), _whole(known["token"]))
     owners = pc.list_parent_indices(lists).filter(places.is_valid()).to_numpy()
     places, sums = places.drop_null().to_numpy(), np.zeros((len(lists), DIMENSIONS))
     for start in range(0, len(places), _TOKENS_AT_ONCE):
@@ -31,3 +31,8 @@ def as_lists(vectors: np.ndarray) -> pa.Array:
     """The rows of a matrix as Arrow lists."""
     offsets = np.arange(len(vectors) + 1, dtype=np.int32) * DIMENSIONS
     return pa.ListArray.from_arrays(offsets, vectors.ravel())
+
+
+def _whole(column: pa.ChunkedArray) -> pa.Array:
+    """``combine_chunks`` would copy even a column that is in one piece."""
+    return column.chunk(0) if column.num_chunks == 1 else column.combine_chunks()

@@ -75,7 +75,8 @@ class WordVectors:
     def _broadcast(self) -> Broadcast | None:
         if self.table.count() > BROADCAST_TOKENS:
             return None
-        return self.table.sparkSession.sparkContext.broadcast(self.table.toArrow())
+        known = self.table.select("token", "vector").toArrow().combine_chunks()
+        return self.table.sparkSession.sparkContext.broadcast(known)
 
     def _average_by_blocks(self, rows: DataFrame, tokens: str, output: str) -> DataFrame:
         """Each block of rows asks for a token once, so even the commonest is no hot key."""

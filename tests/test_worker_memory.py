@@ -3,10 +3,13 @@
 import tracemalloc
 from collections import deque
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from botsieve.functions.batches import BATCH_BYTES, BATCH_SETTING
+from botsieve.functions.mean_vectors import as_lists, mean_of_known
+from botsieve.functions.skip_gram import DIMENSIONS
 from botsieve.functions.stemming import porter_stems_udf
 from botsieve.operators.tokens import with_tokens
 
@@ -51,3 +54,12 @@ def test_a_session_keeps_its_own_batch_size(spark):
 def test_words_that_never_recur_do_not_pile_up_in_the_stemmer():
     batches = (pa.array([[f"{part}x{no}" for no in range(5000)]]) for part in range(40))
     assert peak_megabytes(porter_stems_udf().func(batches)) < 20
+
+
+def test_averaging_a_batch_does_not_copy_the_word_vectors():
+    vectors = np.ones((100_000, DIMENSIONS), np.float32)
+    known = pa.table({"token": [f"w{no}" for no in range(100_000)], "vector": as_lists(vectors)})
+    before = pa.default_memory_pool().total_bytes_allocated()
+    means = mean_of_known(pa.array([["w7", "unknown"]]), known)
+    assert pa.default_memory_pool().total_bytes_allocated() - before < vectors.nbytes / 2
+    assert means.to_pylist() == [{"n_known": 1, "vector": [0.5] * DIMENSIONS}]
