@@ -1,8 +1,12 @@
 """One pass of skip-gram with negative sampling (Mikolov et al., 2013) over one shard of texts."""
 
 import hashlib
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 DIMENSIONS = 100
 WINDOW = 5
@@ -14,6 +18,32 @@ _LEARNING_RATE = 0.5
 _STRETCHES = 32
 _STRETCH = 16
 _NOISE = 8
+# A whole number of steps. Vectors are started and handed out for so many tokens at a time.
+_TOKENS_AT_ONCE = 16 * _STRETCHES * _STRETCH
+
+
+class Shard(NamedTuple):
+    """Distinct ``tokens`` and their ``uses``, each use as a code, and where the texts end."""
+
+    tokens: pa.Array
+    uses: np.ndarray
+    codes: np.ndarray
+    ends: np.ndarray
+
+
+def read_shard(batches: Iterable[pa.Array]) -> Shard:
+    """Code batches of token lists as they come, so that four bytes remain of each use."""
+    code_of, coded, sizes = {}, bytearray(), bytearray()
+    for lists in batches:
+        words = lists.flatten().dictionary_encode()
+        own = [code_of.setdefault(token, len(code_of)) for token in words.dictionary.to_pylist()]
+        coded += np.array(own, np.int32)[words.indices.to_numpy()].tobytes()
+        sizes += pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int32).tobytes()
+    codes, uses = np.frombuffer(coded, np.int32), np.zeros(len(code_of), np.int64)
+    for piece in _pieces(codes, _TOKENS_AT_ONCE):
+        np.add.at(uses, piece, 1)
+    ends = np.cumsum(np.frombuffer(sizes, np.int32))
+    return Shard(pa.array(code_of.keys(), pa.string()), uses, codes, ends)
 
 
 def start_vectors(tokens: list[str], seed: int) -> np.ndarray:
@@ -23,23 +53,33 @@ def start_vectors(tokens: list[str], seed: int) -> np.ndarray:
     return (values + np.float32(0.5)) / np.float32(256 * DIMENSIONS**0.5)
 
 
-def train(vectors: np.ndarray, codes: np.ndarray, texts: np.ndarray, seed: int) -> None:
-    """Improve ``vectors`` in place. ``codes`` are their rows in reading order, from ``texts``."""
-    random, contexts = np.random.default_rng(seed), np.zeros_like(vectors)
-    history = np.ones((2, len(vectors)), np.float32)
-    noise_borders = np.cumsum(np.bincount(codes) ** 0.75)
+def train(shard: Shard, seed: int, shard_no: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield every code once with its learned vector, some at a time.
+
+    Most distinct tokens are used once, so their vector is final after one step. They take turns
+    in a few spare rows behind those of the repeated tokens.
+    """
+    tokens, uses, codes, ends = shard
+    random, repeated = np.random.default_rng(seed + shard_no), np.flatnonzero(uses > 1)
+    vectors = np.zeros((len(repeated) + _TOKENS_AT_ONCE, DIMENSIONS), np.float32)
+    contexts = np.zeros((len(uses), DIMENSIONS), np.float32)
+    history, context_history = np.ones(len(vectors), np.float32), np.ones(len(uses), np.float32)
+    row_of, noise_borders = np.zeros(len(uses), np.int64), np.cumsum(uses**0.75)
     around = np.arange(-WINDOW, _STRETCH + WINDOW)
     distance = np.abs(around - np.arange(_STRETCH)[:, None])
     # Nearer tokens weigh more, as if the window's width were drawn anew for each token.
     closeness = ((WINDOW + 1 - distance).clip(0) / WINDOW * (distance > 0)).astype(np.float32)
 
-    starts = random.permutation(np.arange(0, len(codes), _STRETCH))
-    for first in range(0, len(starts), _STRETCHES):
-        places = starts[first : first + _STRETCHES, None] + around
+    def admit(new: np.ndarray, rows: np.ndarray) -> None:
+        row_of[new], history[rows] = rows, 1
+        vectors[rows] = start_vectors(tokens.take(new).to_pylist(), seed)
+
+    def learn(starts: np.ndarray) -> None:
+        places = starts[:, None] + around
         near = codes.take(places, mode="clip")
         inside = (0 <= places) & (places < len(codes))
-        owners = np.where(inside, texts.take(places, mode="clip"), -1)
-        centres, own = near[:, WINDOW:-WINDOW], owners[:, WINDOW:-WINDOW, None]
+        owners = np.where(inside, ends.searchsorted(places, "right"), -1)
+        centres, own = row_of[near[:, WINDOW:-WINDOW]], owners[:, WINDOW:-WINDOW, None]
         pairs = closeness * ((own == owners[:, None]) & (own >= 0))
         noise = noise_borders.searchsorted(random.random((len(near), _NOISE)) * noise_borders[-1])
         others = np.concatenate([near, noise], axis=1)
@@ -48,8 +88,26 @@ def train(vectors: np.ndarray, codes: np.ndarray, texts: np.ndarray, seed: int)
         pulls = (np.tanh(inputs @ outputs.transpose(0, 2, 1) / -2) - 1) / 2
         pulls[:, :, :-_NOISE] = pairs * (1 + pulls[:, :, :-_NOISE])
         pulls[:, :, -_NOISE:] *= pairs.sum(axis=2, keepdims=True) * (_NEGATIVES / _NOISE)
-        _step(vectors, history[0], centres, pulls @ outputs)
-        _step(contexts, history[1], others, pulls.transpose(0, 2, 1) @ inputs)
+        _step(vectors, history, centres, pulls @ outputs)
+        _step(contexts, context_history, others, pulls.transpose(0, 2, 1) @ inputs)
+
+    for rows in _pieces(np.arange(len(repeated)), _TOKENS_AT_ONCE):
+        admit(repeated[rows], rows)
+    stretches = random.permutation(np.arange(0, len(codes), _STRETCH))
+    for turn in _pieces(stretches, _TOKENS_AT_ONCE // _STRETCH):
+        met = codes.take(turn[:, None] + np.arange(_STRETCH), mode="clip")
+        single = np.unique(met[uses[met] == 1])
+        admit(single, len(repeated) + np.arange(len(single)))
+        for starts in _pieces(turn, _STRETCHES):
+            learn(starts)
+        if len(single):
+            yield single, vectors[row_of[single]]
+    for piece in _pieces(repeated, _TOKENS_AT_ONCE):
+        yield piece, vectors[row_of[piece]]
+
+
+def _pieces(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    return (values[start : start + size] for start in range(0, len(values), size))
 
 
 def _step(matrix: np.ndarray, history: np.ndarray, rows: np.ndarray, slopes: np.ndarray) -> None:

@@ -7,13 +7,12 @@ give the same vectors on any cluster.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
+from pyspark import Broadcast, TaskContext, cloudpickle
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,7 @@ from botsieve.domain import SEED
 from botsieve.functions import mean_vectors, skip_gram
 from botsieve.functions.batches import in_small_batches
 from botsieve.functions.mean_vectors import MEAN_TYPE, as_lists, mean_of_known
-from botsieve.functions.skip_gram import start_vectors, train
+from botsieve.functions.skip_gram import read_shard, train
 from botsieve.storage.folders import checkpoint
 
 MIN_USES = 5
@@ -97,21 +96,20 @@ class WordVectors:
 def fit_word_vectors(rows: DataFrame, tokens: str, seed: int = SEED) -> WordVectors:
     """Learn vectors in one pass over stored rows that have a unique ``id``."""
 
-    def fit_shard(key: tuple, shard: pa.Table) -> pa.Table:
-        lists = shard.sort_by("id")[tokens].combine_chunks()
-        coded = lists.flatten().dictionary_encode()
-        codes, vectors = coded.indices.to_numpy(), start_vectors(coded.dictionary.to_pylist(), seed)
-        train(vectors, codes, pc.list_parent_indices(lists).to_numpy(), seed + key[0].as_py())
-        columns = [coded.dictionary, np.bincount(codes), as_lists(vectors)]
-        return pa.table(columns, ["token", "n_uses", "vector"])
+    def fit_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = read_shard(batch[tokens] for batch in batches)
+        for codes, vectors in train(shard, seed, TaskContext.get().partitionId()):
+            columns = [shard.tokens.take(codes), shard.uses[codes], as_lists(vectors)]
+            yield pa.record_batch(columns, ["token", "n_uses", "vector"])
 
     shards = max(_parts(rows, tokens, SHARD_TOKENS), MIN_SHARDS)
     mean = vector_to_array(Summarizer.mean(array_to_vector("vector"), F.col("n_uses") * 1.0))
     table = (
-        rows.select("id", tokens, F.pmod(F.xxhash64("id"), shards).alias("shard"))
-        .repartition(4 * shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(fit_shard, _TABLE_SCHEMA)
+        in_small_batches(rows)
+        .select("id", tokens)
+        .repartitionById(shards, F.pmod(F.xxhash64("id"), shards).cast("int"))
+        .sortWithinPartitions("id")
+        .mapInArrow(fit_shard, _TABLE_SCHEMA)
         .groupBy("token")
         .agg(F.sum("n_uses").alias("n_uses"), mean.alias("vector"))
         .where(F.col("n_uses") >= MIN_USES)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 
-from botsieve.functions.skip_gram import DIMENSIONS
+from botsieve.functions.skip_gram import DIMENSIONS, start_vectors
 from botsieve.models.preprocessing import TEXT, Preprocessing
 from botsieve.models.text_vectors import TextVectors
 from botsieve.models.word_vectors import WordVectors, fit_word_vectors
@@ -81,6 +81,13 @@ def test_words_that_go_together_get_closer_vectors(spark):
     assert np.dot(vectors["a1"], vectors["a2"]) > np.dot(vectors["a1"], vectors["b2"])
 
 
+def test_every_shard_starts_from_the_same_vectors(spark):
+    lonely = spark.range(40).selectExpr("id", "array('word') AS tokens")
+    learned = fit_word_vectors(lonely, "tokens", seed=7).table.first()
+    assert learned.n_uses == 40
+    assert learned.vector == pytest.approx(start_vectors(["word"], 7)[0], abs=1e-6)
+
+
 def test_text_vectors_are_means_of_the_saved_word_vectors(spark, medium_dir, tokenized, tmp_path):
     result = texts.account_text_vectors(spark, medium_dir, str(tmp_path)).collect()
     saved = TextVectors.load(spark, f"{tmp_path}/text_vectors").vectors

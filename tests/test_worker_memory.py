@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from botsieve.functions.batches import BATCH_BYTES, BATCH_SETTING
 from botsieve.functions.mean_vectors import as_lists, mean_of_known
-from botsieve.functions.skip_gram import DIMENSIONS
+from botsieve.functions.skip_gram import DIMENSIONS, read_shard, train
 from botsieve.functions.stemming import porter_stems_udf
 from botsieve.operators.tokens import with_tokens
 
@@ -63,3 +63,28 @@ def test_averaging_a_batch_does_not_copy_the_word_vectors():
     means = mean_of_known(pa.array([["w7", "unknown"]]), known)
     assert pa.default_memory_pool().total_bytes_allocated() - before < vectors.nbytes / 2
     assert means.to_pylist() == [{"n_known": 1, "vector": [0.5] * DIMENSIONS}]
+
+
+def token_batches(count: int):
+    """Batches of 10,000 tokens, of which every other one is used only once."""
+    for part in range(count):
+        tokens = [f"once{part}x{no}" if no % 2 else f"often{no % 90}" for no in range(10_000)]
+        yield pa.array([tokens[:7], None, [], tokens[7:]])
+
+
+def test_a_shard_holds_one_vector_for_a_token_used_once():
+    shard = read_shard(token_batches(20))
+    assert (shard.codes.nbytes, shard.uses.sum(), shard.ends[-1]) == (800_000, 200_000, 200_000)
+    one_vector_each = len(shard.tokens) * DIMENSIONS * 4 / 1e6
+    assert peak_megabytes(train(shard, 1, 0)) < 1.5 * one_vector_each
+
+
+def test_taking_turns_in_spare_rows_changes_no_vector(monkeypatch):
+    def learned() -> list[tuple[int, bytes]]:
+        pieces = train(read_shard(token_batches(2)), 1, 0)
+        return sorted((code, row.tobytes()) for piece in pieces for code, row in zip(*piece))
+
+    in_turns = learned()
+    monkeypatch.setattr("botsieve.functions.skip_gram._TOKENS_AT_ONCE", 1 << 15)
+    assert in_turns == learned()
+    assert [code for code, _ in in_turns] == list(range(10_045))
