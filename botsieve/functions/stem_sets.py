@@ -8,6 +8,7 @@ the rows were partitioned. Histories without a limit are in ``botsieve.operators
 import sys
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +21,10 @@ from pyspark.sql import functions as F
 from botsieve.functions.lancaster import Lexicon, lancaster_stem
 from botsieve.functions.stemming import CACHED_WORDS
 
+# Working arrays are many times the size of their texts, so a task takes this much at a time.
+_SLICE_BYTES = 1 << 20
+_BYTES_PER_TEXT = 8
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
@@ -47,7 +52,7 @@ def mean_cosine(timeline_texts: Column | str, lexicon: Lexicon) -> Column:
     @F.arrow_udf("n_pairs bigint, avg_cosine double")
     def mean_cosines(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         stem = _content_stemmer(lexicon)
-        for timelines in batches:
+        for timelines in _slices(batches):
             yield _mean_cosines(timelines, stem)
 
     return mean_cosines(timeline_texts)
@@ -63,7 +68,7 @@ def closest_pairs(timeline_texts: Column | str, lexicon: Lexicon, count: int) ->
     def top_pairs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         stem = _content_stemmer(lexicon)
         pair = pa.struct(dict.fromkeys(("a", "b", "n_shared", "size_a", "size_b"), pa.int32()))
-        for timelines in batches:
+        for timelines in _slices(batches):
             yield pa.array(_closest_pairs(timelines, stem, count), pa.list_(pair))
 
     return top_pairs(timeline_texts)
@@ -90,6 +95,16 @@ def _content_stemmer(lexicon: Lexicon) -> _Stemmer:
     return stem
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Cut batches of timelines into pieces with about ``_SLICE_BYTES``. Timelines stay whole."""
+    for timelines in batches:
+        sizes = pc.binary_length(timelines.flatten()).fill_null(0).to_numpy() + _BYTES_PER_TEXT
+        weights = np.bincount(pc.list_parent_indices(timelines).to_numpy(), sizes, len(timelines))
+        starts = np.flatnonzero(np.diff((weights.cumsum() - weights) // _SLICE_BYTES, prepend=-1))
+        for start, end in pairwise([*starts, len(timelines)]):
+            yield timelines.take(np.arange(start, end))
+
+
 def _find_stems(texts: pa.Array, stem: _Stemmer) -> _Occurrences:
     lists = pc.ascii_split_whitespace(texts)
     words = lists.flatten().dictionary_encode()

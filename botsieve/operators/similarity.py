@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from botsieve.functions.batches import in_small_batches
 from botsieve.functions.lancaster import Lexicon
 from botsieve.functions.stem_sets import closest_pairs, stem_set
 from botsieve.functions.values import share
@@ -53,7 +54,7 @@ def most_alike_pairs(timeline: DataFrame, lexicon: Lexicon, count: int) -> DataF
     """Each timeline's ``count`` most alike pairs of English posts. No other pair becomes a row."""
     by_id = F.sort_array(F.collect_list(F.struct("post_id", "text")))
     accounts = timeline.where("is_english").groupBy("account_id").agg(by_id.alias("posts"))
-    pairs = accounts.select(
+    pairs = in_small_batches(accounts).select(
         "account_id",
         F.col("posts.post_id").alias("post_ids"),
         F.posexplode(closest_pairs("posts.text", lexicon, count)).alias("place", "pair"),

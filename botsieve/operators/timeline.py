@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsieve.domain import ENGLISH, SEED
+from botsieve.functions.batches import in_small_batches
 from botsieve.functions.lancaster import Lexicon
 from botsieve.functions.stem_sets import mean_cosine
 from botsieve.functions.text import clean_post, squeeze
@@ -141,7 +142,7 @@ def with_post_text(summary: DataFrame) -> DataFrame:
 
 def with_similarity(summary: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add ``n_pairs`` and ``avg_cosine`` for the ``texts`` of a summarised timeline."""
-    measured = summary.withColumn("likeness", mean_cosine("texts", lexicon))
+    measured = in_small_batches(summary).withColumn("likeness", mean_cosine("texts", lexicon))
     return measured.select(*summary.columns, "likeness.*")
 
 

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from botsieve.functions.batches import BATCH_BYTES, BATCH_SETTING
 from botsieve.functions.mean_vectors import as_lists, mean_of_known
 from botsieve.functions.skip_gram import DIMENSIONS, read_shard, train
+from botsieve.functions.stem_sets import mean_cosine
 from botsieve.functions.stemming import porter_stems_udf
+from botsieve.operators.timeline import with_similarity
 from botsieve.operators.tokens import with_tokens
+from tests.rows import LEXICON
 
 
 def peak_megabytes(results) -> float:
@@ -88,3 +91,18 @@ def test_taking_turns_in_spare_rows_changes_no_vector(monkeypatch):
     monkeypatch.setattr("botsieve.functions.skip_gram._TOKENS_AT_ONCE", 1 << 15)
     assert in_turns == learned()
     assert [code for code, _ in in_turns] == list(range(10_045))
+
+
+def test_timelines_reach_python_in_small_batches(spark):
+    summary = long_texts(spark.newSession()).select(F.array("tweet_text").alias("texts"))
+    assert largest_batch(with_similarity(summary, LEXICON), "texts") < 1.1 * BATCH_BYTES
+
+
+def test_a_large_batch_of_timelines_is_measured_in_slices(monkeypatch):
+    monkeypatch.setattr(F, "arrow_udf", lambda _: lambda function: function)
+    words = " ".join(f"w{no}" for no in range(20))
+    timelines = [[f"{words} x{no}" for no in range(size)] for size in (0, 1, 200, 130)]
+    alone = next(mean_cosine([pa.array(timelines)], LEXICON)).to_pylist()
+    batch, found = pa.array(timelines * 500), []
+    assert peak_megabytes(map(found.append, mean_cosine([batch], LEXICON))) < 40
+    assert pa.concat_arrays(found).to_pylist() == alone * 500
