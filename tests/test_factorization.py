@@ -1,13 +1,18 @@
 """Factorization machines fitted in blocks, against Spark's own fit row by row."""
 
+from dataclasses import replace
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import FMClassifier
 from pyspark.ml.linalg import Vectors
 
 from botsieve.domain import LABEL, LABELS, SEED
+from botsieve.models import factorization
 from botsieve.models.families import FM, predict
-from tests.support import assert_same_rows
+from botsieve.models.joint_fits import fit_group, joint_groups
+from tests.support import assert_same_rows, by_key
 
 
 @pytest.fixture(scope="module")
@@ -30,3 +35,15 @@ def test_blocks_give_the_model_of_a_fit_row_by_row(examples, monkeypatch, settin
     model = FM.fit(examples, "inputs", setting)
     assert model.factors.toArray() == pytest.approx(by_row.factors.toArray(), abs=1e-9)
     assert_same_rows(*(predict(one, examples)["id", "p_human"] for one in (model, by_row)))
+
+
+def test_all_step_sizes_share_their_passes_and_score_as_alone(examples, monkeypatch):
+    family = replace(FM, fixed={**FM.fixed, "maxIter": 5})
+    passes = Mock(wraps=factorization._mean_gradients)
+    monkeypatch.setattr(factorization, "_mean_gradients", passes)
+    (group,) = joint_groups(family, family.settings())
+    together = fit_group(family, examples, "inputs", group, SEED).score(examples)
+    assert (len(group), passes.call_count) == (4, 5)
+    for no, setting in group.items():
+        alone = predict(family.fit(examples, "inputs", setting), examples)
+        assert by_key(together, "id", f"score_{no}") == by_key(alone, "id", "p_human")
