@@ -3,6 +3,7 @@
 import re
 from dataclasses import replace
 from statistics import fmean
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from botsieve.concurrency import map_concurrently
 from botsieve.domain import FLAGS, LABEL, NUMBERS
 from botsieve.models.account_model import AccountModel, train_model
 from botsieve.models.families import FAMILIES, FOREST, LOGISTIC, TREE
+from botsieve.models.options import TrainingOptions
 from botsieve.models.search import search
 from botsieve.models.selection import held_out_predictions
 from botsieve.models.split import split_rows
@@ -164,6 +166,18 @@ def test_a_search_measures_each_fit_on_the_fold_it_has_not_seen(split):
     assert result.best_setting_no == 1
 
 
+def test_a_search_grows_only_the_deepest_forest_and_scores_as_with_all(prepared):
+    rows = prepared.withColumn("fold", F.col("fold") % 2)
+    split = split_rows(rows, options=TrainingOptions(folds=2))
+    fitter = Mock(wraps=FOREST.fitter)
+    family = replace(FOREST, grid={"max_depth": (3, 5, 8), "n_trees": (10,)}, fitter=fitter)
+    together = search(split, family)
+    assert fitter.call_count == 2 + 1
+    alone = search(split, family, keep_fold_models=True)
+    assert [t.model.classifier.getMaxDepth() for t in alone.trials] == [3, 3, 5, 5, 8, 8]
+    assert_same_rows(together.scores, alone.scores, tolerance=0)
+
+
 def test_a_search_job_saves_its_winner_and_settings(spark, medium_dir, split, tmp_path):
     report = tuning.numeric_tree_search(spark, medium_dir, str(tmp_path), keep_folds=True).collect()
     best = max(report, key=lambda row: row.mean_roc_area)
