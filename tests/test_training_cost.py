@@ -1,7 +1,7 @@
 """What keeps the comparison of models cheap on large tables, without changing a model."""
 
 from dataclasses import replace
-from unittest.mock import patch
+from unittest.mock import Mock, patch
 
 import pytest
 
@@ -49,3 +49,16 @@ def test_families_with_the_same_layout_share_one_stored_table(prepared):
     with patch.object(Split, "arranged", autospec=True, side_effect=Split.arranged) as arranged:
         candidates = selection._text_candidates(split_rows(prepared, True), families, (), 1)
     assert (len(candidates), arranged.call_count) == (4, 1)
+
+
+def test_logistic_passes_take_no_more_tasks_than_their_rows_are_worth(split, monkeypatch):
+    def searched() -> tuple[set[int], float]:
+        family = replace(LOGISTIC, grid={"penalty": (0.1,)}, fitter=Mock(wraps=LOGISTIC.fitter))
+        result = search.search(replace(split, train=split.train.repartition(4, "id")), family)
+        fold_fits = family.fitter.call_args_list[:-1]
+        return {fit.args[1].rdd.getNumPartitions() for fit in fold_fits}, result.mean_areas[1]
+
+    tasks, area = searched()
+    assert tasks == {1}
+    monkeypatch.setattr(search, "ROWS_PER_LOGISTIC_TASK", 10)
+    assert searched() == ({4}, area)
