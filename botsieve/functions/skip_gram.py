@@ -84,7 +84,7 @@ def train(shard: Shard, seed: int, shard_no: int) -> Iterator[tuple[np.ndarray,
         noise = noise_borders.searchsorted(random.random((len(near), _NOISE)) * noise_borders[-1])
         others = np.concatenate([near, noise], axis=1)
 
-        inputs, outputs = vectors[centres], contexts[others]
+        inputs, outputs = vectors.take(centres, axis=0), contexts.take(others, axis=0)
         pulls = (np.tanh(inputs @ outputs.transpose(0, 2, 1) / -2) - 1) / 2
         pulls[:, :, :-_NOISE] = pairs * (1 + pulls[:, :, :-_NOISE])
         pulls[:, :, -_NOISE:] *= pairs.sum(axis=2, keepdims=True) * (_NEGATIVES / _NOISE)
@@ -112,9 +112,22 @@ def _pieces(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
 
 def _step(matrix: np.ndarray, history: np.ndarray, rows: np.ndarray, slopes: np.ndarray) -> None:
     """An AdaGrad step per row. It is never longer than the learning rate, however hot the token."""
-    distinct, slots = np.unique(rows.ravel(), return_inverse=True)
-    cells = slots[:, None] * DIMENSIONS + np.arange(DIMENSIONS)
-    sums = np.zeros((len(distinct), DIMENSIONS), np.float32)
-    np.add.at(sums.ravel(), cells.ravel(), slopes.ravel())
+    distinct, sums = _sums_by_row(rows.ravel(), slopes.reshape(-1, DIMENSIONS))
     history[distinct] += np.einsum("ij,ij->i", sums, sums)
-    matrix[distinct] += sums * (_LEARNING_RATE / np.sqrt(history[distinct]))[:, None]
+    sums *= (_LEARNING_RATE / np.sqrt(history[distinct]))[:, None]
+    sums += matrix.take(distinct, axis=0)
+    matrix[distinct] = sums
+
+
+def _sums_by_row(rows: np.ndarray, slopes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and the slopes of each added up in their order.
+
+    Scattered additions are slow. So a row's first slope is copied, and its others are added two
+    values at a time, as complex numbers.
+    """
+    distinct, firsts, slots = np.unique(rows, return_index=True, return_inverse=True)
+    sums, later = slopes.take(firsts, axis=0), np.flatnonzero(firsts[slots] < np.arange(len(rows)))
+    cells = slots[later, None] * (DIMENSIONS // 2) + np.arange(DIMENSIONS // 2)
+    others = slopes.take(later, axis=0).view(np.complex64)
+    np.add.at(sums.view(np.complex64).ravel(), cells.ravel(), others.ravel())
+    return distinct, sums
