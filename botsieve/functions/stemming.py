@@ -5,6 +5,7 @@ its dictionary is stemmed, behind a per-task cache. Joining a stem table instead
 every word of the corpus twice, on keys as skewed as word frequencies are.
 """
 
+import sys
 from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
@@ -25,24 +26,34 @@ CACHED_WORDS = 1 << 16
 # The stemmers travel inside the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(porter)
 cloudpickle.register_pickle_by_value(lancaster)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def porter_stems_udf() -> Callable[[Column | str], Column]:
-    """The function behind :func:`porter_stems`, in the form that SQL registration needs."""
+    """What :func:`porter_stems` does, in the form that SQL registration needs."""
 
     def stem_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         stem = lru_cache(CACHED_WORDS)(porter_stem)
         for lists in batches:
-            words = lists.values.dictionary_encode()
-            stems = pa.array(map(stem, words.dictionary.to_pylist()), pa.string())
-            yield pa.ListArray.from_arrays(lists.offsets, stems.take(words.indices))
+            yield _stem_lists(lists, stem)
 
     return F.arrow_udf(stem_words, ArrayType(StringType()))
 
 
 def porter_stems(words: Column | str) -> Column:
-    """The Porter stem of each word of an array."""
-    return porter_stems_udf()(words)
+    """The Porter stem of each word of an array.
+
+    Several columns share one Python worker. A function over an iterator would need one for each.
+    """
+    stem = None
+
+    @F.arrow_udf(ArrayType(StringType()))
+    def stem_words(lists: pa.Array) -> pa.Array:
+        nonlocal stem
+        stem = stem or lru_cache(CACHED_WORDS)(porter_stem)
+        return _stem_lists(lists, stem)
+
+    return stem_words(words)
 
 
 def stem_text(text: Column | str) -> Column:
@@ -59,3 +70,9 @@ def lancaster_entry(word: Column | str, rules: Sequence[SuffixRule]) -> Column:
         return pa.array(entries, pa.struct({"stem": pa.string(), "n_rules": pa.int32()}))
 
     return stem_word(word)
+
+
+def _stem_lists(lists: pa.Array, stem: Callable[[str], str]) -> pa.Array:
+    words = lists.values.dictionary_encode()
+    stems = pa.array(map(stem, words.dictionary.to_pylist()), pa.string())
+    return pa.ListArray.from_arrays(lists.offsets, stems.take(words.indices))

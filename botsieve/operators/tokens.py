@@ -1,6 +1,6 @@
 """The tokens of account texts, and counts of words."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,16 @@ from botsieve.functions.text import ascii_words, unicode_words, without_words
 # The token column of each text column.
 TOKEN_COLUMNS = {"description": "description_tokens", "tweet_text": "post_tokens"}
 
+# From an array of words to the array of their stems.
+Stemmer = Callable[[Column], Column]
 
-def text_tokens(text: str, stop_words: Collection[str], stop_words_first: bool = False) -> Column:
+
+def text_tokens(
+    text: str,
+    stop_words: Collection[str],
+    stop_words_first: bool = False,
+    stems: Stemmer = porter_stems,
+) -> Column:
     """The ASCII pieces of a text's Porter stems, in order, without stop words.
 
     Stop words are dropped after stemming, so one whose stem differs from it survives: ``this``
@@ -23,17 +31,20 @@ def text_tokens(text: str, stop_words: Collection[str], stop_words_first: bool =
     words = unicode_words(text)
     if stop_words_first:
         words = without_words(words, stop_words)
-    tokens = ascii_words(F.array_join(porter_stems(words), " "))
+    tokens = ascii_words(F.array_join(stems(words), " "))
     return tokens if stop_words_first else without_words(tokens, stop_words)
 
 
 def with_tokens(
-    rows: DataFrame, stop_words: Collection[str], stop_words_first: bool = False
+    rows: DataFrame,
+    stop_words: Collection[str],
+    stop_words_first: bool = False,
+    stems: Stemmer = porter_stems,
 ) -> DataFrame:
     """Add ``description_tokens`` and ``post_tokens``."""
     return in_small_batches(rows).withColumns(
         {
-            tokens: text_tokens(text, stop_words, stop_words_first)
+            tokens: text_tokens(text, stop_words, stop_words_first, stems)
             for text, tokens in TOKEN_COLUMNS.items()
         }
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsieve.domain import TEXTS
-from botsieve.functions.stemming import porter_stems, stem_text
+from botsieve.functions.stemming import porter_stems, porter_stems_udf, stem_text
 from botsieve.functions.text import unicode_words
 from botsieve.models.text_vectors import TextVectors, fit_text_vectors
 from botsieve.operators.keyed import union_all
@@ -43,8 +43,8 @@ def account_text_tokens(
 
 def token_counts_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often, and by how many bots and humans, each token is used."""
-    prepared = read_prepared(spark, data_dir)
-    return label_token_counts(with_tokens(prepared, read_english_stop_words(spark, data_dir)))
+    prepared, stop_words = read_prepared(spark, data_dir), read_english_stop_words(spark, data_dir)
+    return label_token_counts(with_tokens(prepared, stop_words, stems=porter_stems_udf()))
 
 
 def word_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -15,6 +15,7 @@ from botsieve.functions.stemming import porter_stems_udf
 from botsieve.operators.timeline import with_similarity
 from botsieve.operators.tokens import with_tokens
 from tests.rows import LEXICON
+from tests.support import plan_of
 
 
 def peak_megabytes(results) -> float:
@@ -106,3 +107,10 @@ def test_a_large_batch_of_timelines_is_measured_in_slices(monkeypatch):
     batch, found = pa.array(timelines * 500), []
     assert peak_megabytes(map(found.append, mean_cosine([batch], LEXICON))) < 40
     assert pa.concat_arrays(found).to_pylist() == alone * 500
+
+
+def test_both_texts_are_stemmed_by_one_worker(spark):
+    texts = [("running dogs", "the cats jumped"), (None, "")]
+    tokenized = with_tokens(spark.createDataFrame(texts, ["description", "tweet_text"]), ["the"])
+    assert plan_of(tokenized).count("ArrowEvalPython") == 1
+    assert [row[2:] for row in tokenized.collect()] == [(["run", "dog"], ["cat", "jump"]), ([], [])]
