@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark import Broadcast, TaskContext, cloudpickle
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,7 +23,7 @@ from botsieve.domain import SEED
 from botsieve.functions import mean_vectors, skip_gram
 from botsieve.functions.batches import in_small_batches
 from botsieve.functions.mean_vectors import MEAN_TYPE, as_lists, mean_of_known
-from botsieve.functions.skip_gram import read_shard, train
+from botsieve.functions.skip_gram import DIMENSIONS, read_shard, train
 from botsieve.storage.folders import checkpoint
 
 MIN_USES = 5
@@ -33,6 +33,7 @@ MIN_SHARDS = 4
 BROADCAST_TOKENS = 250_000
 BLOCK_TOKENS = 4_000_000
 
+_BYTES_PER_TOKEN = 10
 _TABLE_SCHEMA = "token string, n_uses bigint, vector array<float>"
 
 # The kernels travel inside the tasks, so executors need not have this package installed.
@@ -85,7 +86,7 @@ class WordVectors:
             return block.drop_columns("_block").append_column(output, means)
 
         rows = checkpoint(rows)
-        blocks = _parts(rows, tokens, BLOCK_TOKENS)
+        blocks = _parts(rows, _room_in_block(rows), BLOCK_TOKENS)
         placed = rows.withColumn("_block", F.pmod(F.xxhash64(*rows.columns), blocks))
         asked = placed.select(F.col("_block").alias("asker"), F.explode(tokens).alias("token"))
         known = asked.distinct().join(self.table, "token")
@@ -102,7 +103,7 @@ def fit_word_vectors(rows: DataFrame, tokens: str, seed: int = SEED) -> WordVect
             columns = [shard.tokens.take(codes), shard.uses[codes], as_lists(vectors)]
             yield pa.record_batch(columns, ["token", "n_uses", "vector"])
 
-    shards = max(_parts(rows, tokens, SHARD_TOKENS), MIN_SHARDS)
+    shards = max(_parts(rows, F.size(tokens) + 1, SHARD_TOKENS), MIN_SHARDS)
     mean = vector_to_array(Summarizer.mean(array_to_vector("vector"), F.col("n_uses") * 1.0))
     table = (
         in_small_batches(rows)
@@ -119,6 +120,14 @@ def fit_word_vectors(rows: DataFrame, tokens: str, seed: int = SEED) -> WordVect
     return WordVectors(checkpoint(table))
 
 
-def _parts(rows: DataFrame, tokens: str, size: int) -> int:
-    """How many parts of ``size`` tokens the rows make. A row weighs one token more than it has."""
-    return math.ceil((rows.agg(F.sum(F.size(tokens) + 1)).first()[0] or 1) / size)
+def _room_in_block(rows: DataFrame) -> Column:
+    """A row's size in tokens. All its lists and texts travel along, and its mean is added."""
+    lists = [F.array_size(name) for name, kind in rows.dtypes if kind.startswith("array")]
+    texts = [F.octet_length(name) for name, kind in rows.dtypes if kind == "string"]
+    sizes = [*lists, *(length / _BYTES_PER_TOKEN for length in texts)]
+    return sum(map(F.zeroifnull, sizes), F.lit(DIMENSIONS))
+
+
+def _parts(rows: DataFrame, weight: Column, size: int) -> int:
+    """How many parts of ``size`` tokens the rows make, if each counts as ``weight`` tokens."""
+    return math.ceil((rows.agg(F.sum(weight)).first()[0] or 1) / size)

@@ -12,6 +12,7 @@ from botsieve.functions.mean_vectors import as_lists, mean_of_known
 from botsieve.functions.skip_gram import DIMENSIONS, read_shard, train
 from botsieve.functions.stem_sets import mean_cosine
 from botsieve.functions.stemming import porter_stems_udf
+from botsieve.models.word_vectors import WordVectors
 from botsieve.operators.timeline import with_similarity
 from botsieve.operators.tokens import with_tokens
 from tests.rows import LEXICON
@@ -114,3 +115,22 @@ def test_both_texts_are_stemmed_by_one_worker(spark):
     tokenized = with_tokens(spark.createDataFrame(texts, ["description", "tweet_text"]), ["the"])
     assert plan_of(tokenized).count("ArrowEvalPython") == 1
     assert [row[2:] for row in tokenized.collect()] == [(["run", "dog"], ["cat", "jump"]), ([], [])]
+
+
+def test_a_block_of_short_texts_leaves_room_for_means_and_other_columns(spark, monkeypatch):
+    def block_size(lists: pa.Array, _: pa.Table) -> pa.Array:
+        sizes = np.full(len(lists), len(lists), np.int32)
+        means = as_lists(np.zeros((len(lists), DIMENSIONS)))
+        return pa.StructArray.from_arrays([sizes, means], ["n_known", "vector"])
+
+    def largest_block(rows) -> int:
+        return vectors.average(rows, "tokens", "mean").select(F.max("mean.n_known")).first()[0]
+
+    monkeypatch.setattr("botsieve.models.word_vectors.BROADCAST_TOKENS", 0)
+    monkeypatch.setattr("botsieve.models.word_vectors.BLOCK_TOKENS", 20_000)
+    monkeypatch.setattr("botsieve.models.word_vectors.mean_of_known", block_size)
+    vectors = WordVectors(spark.range(1).select(F.lit("word").alias("token")))
+    rows = spark.range(1000).withColumn("tokens", F.lit(["word"]))
+    assert largest_block(rows) < 250
+    assert largest_block(rows.withColumn("others", F.array_repeat(F.lit("word"), 900))) < 50
+    assert largest_block(rows.withColumn("text", F.repeat(F.lit("word "), 1800))) < 50
