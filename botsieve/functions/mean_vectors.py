@@ -8,7 +8,8 @@ from botsieve.functions.skip_gram import DIMENSIONS
 
 MEAN_TYPE = "n_known int, vector array<double>"
 
-_TOKENS_AT_ONCE = 1 << 14
+# Few enough for their vectors to stay in the CPU's cache.
+_TOKENS_AT_ONCE = 1 << 10
 
 
 def mean_of_known(lists: pa.Array, known: pa.Table) -> pa.Array:
@@ -23,7 +24,7 @@ def mean_of_known(lists: pa.Array, known: pa.Table) -> pa.Array:
         sums[rows] += np.add.reduceat(matrix[places[some]].astype(np.float64), firsts)
     sizes = np.maximum(pc.list_value_length(lists).fill_null(0).to_numpy(), 1)
     n_known = np.bincount(owners, minlength=len(lists)).astype(np.int32)
-    columns = [n_known, as_lists(sums / sizes[:, None])]
+    columns = [n_known, as_lists(np.divide(sums, sizes[:, None], out=sums))]
     return pa.StructArray.from_arrays(columns, ["n_known", "vector"])
 
 

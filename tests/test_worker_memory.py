@@ -134,3 +134,10 @@ def test_a_block_of_short_texts_leaves_room_for_means_and_other_columns(spark, m
     assert largest_block(rows) < 250
     assert largest_block(rows.withColumn("others", F.array_repeat(F.lit("word"), 900))) < 50
     assert largest_block(rows.withColumn("text", F.repeat(F.lit("word "), 1800))) < 50
+
+
+def test_averaging_needs_little_more_room_than_its_means():
+    known = pa.table({"token": ["word"], "vector": as_lists(np.ones((1, DIMENSIONS), np.float32))})
+    lists = pa.array([["word"] * 10] * 10_000)
+    means = len(lists) * DIMENSIONS * 8 / 1e6
+    assert peak_megabytes(map(mean_of_known, [lists], [known])) < 1.5 * means
